@@ -144,11 +144,11 @@ class Star:
         """Sales totals per ``grain`` and matched dimension attributes, pre-aggregated.
 
         Lines are first summed per (customer id, product match key, grain) with
-        map-side partial aggregation, then joined to the dimension columns they
-        need. Because sums and counts distribute over the join, the result equals
-        aggregating the joined fact row by row, including dimension fan-out.
-        Returns the grain columns, ``c_*``/``p_*`` attributes, and ``lines``,
-        ``revenue`` and ``units``.
+        map-side partial aggregation, then joined to both dimensions. Because sums
+        and counts distribute over the join, the result equals aggregating the
+        fact row by row, including the fan-out of repeated dimension rows.
+        Returns the grain columns, the requested ``c_*``/``p_*`` attributes, and
+        ``lines``, ``revenue`` and ``units`` (NULL sums when every value is NULL).
         """
         pre = self.sales.groupBy(
             F.col("sls_cust_id").alias("_cust"), match_key("sls_prd_key").alias("_pk"), *grain
@@ -157,16 +157,13 @@ class Star:
             F.sum("sls_sales").alias("revenue"),
             F.sum("sls_quantity").alias("units"),
         )
-        rows = pre
-        if customer_cols:
-            cust = self.dim_customer.select(
-                F.col("customer_id").alias("_cid"), *[F.col(c).alias("c_" + c) for c in customer_cols])
-            rows = rows.join(cust, F.col("_cust") == F.col("_cid"), "left").drop("_cid")
-        if product_cols:
-            prod = self.dim_product.select(
-                match_key("product_number").alias("_ppk"), *[F.col(c).alias("p_" + c) for c in product_cols])
-            rows = rows.join(prod, F.col("_pk") == F.col("_ppk"), "left").drop("_ppk")
-        return rows
+        cust = self.dim_customer.select(
+            F.col("customer_id").alias("_cid"), *[F.col(c).alias("c_" + c) for c in customer_cols])
+        prod = self.dim_product.select(
+            match_key("product_number").alias("_ppk"), *[F.col(c).alias("p_" + c) for c in product_cols])
+        rows = pre.join(cust, F.col("_cust") == F.col("_cid"), "left")
+        rows = rows.join(prod, F.col("_pk") == F.col("_ppk"), "left")
+        return rows.drop("_cid", "_ppk")
 
 
 def build_star(customers: DataFrame, products: DataFrame, sales: DataFrame, demographics: DataFrame,
