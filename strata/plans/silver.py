@@ -7,6 +7,7 @@ codegen stage. The ``silver_*`` jobs read the feed tables from a folder.
 """
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +36,13 @@ SALES_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "s
                  "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"]
 
 
-def cleanse_customer_attributes(df: DataFrame) -> DataFrame:
-    """Trim names of spaces and decode marital status and gender codes."""
+def cleanse_customer_attributes(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Trim names of spaces and decode marital status and gender codes.
+
+    ``keep`` names extra columns passed through in front of the customer columns.
+    """
     return df.select(
-        "cst_id", "cst_key",
+        *keep, "cst_id", "cst_key",
         strip_spaces("cst_firstname").alias("cst_firstname"),
         strip_spaces("cst_lastname").alias("cst_lastname"),
         decode("cst_marital_status", MARITAL_STATUS_CODES).alias("cst_marital_status"),
