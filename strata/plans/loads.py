@@ -240,3 +240,78 @@ def merge_customer_changes(spark: SparkSession, source: str, warehouse: Warehous
     latest = scd.latest_changes(read_feed(spark, source, "crm_cust_changes"), ["cst_id"], "change_seq")
     images = silver.cleanse_customer_attributes(latest.where(F.col("op") != "D"))
     return _rewrite(warehouse, "customers_merged", scd.merge_changes(target, latest, ["cst_id"], images))
+
+
+# Reference SQL (DuckDB dialect) for the loads whose result is fixed by their inputs.
+
+_NEW_CUSTOMERS_SQL = silver.SILVER_CUSTOMERS_SQL.replace("FROM crm_cust_info WHERE", "FROM crm_cust_info_new WHERE")
+_CUSTOMER_COLS = ", ".join(silver.CUSTOMER_COLUMNS)
+_SNAPSHOTS = f"WITH old AS ({silver.SILVER_CUSTOMERS_SQL}), new AS ({_NEW_CUSTOMERS_SQL})"
+
+LOAD_SCD0_CUSTOMERS_SQL = _SNAPSHOTS + f"""
+SELECT {_CUSTOMER_COLS} FROM old
+UNION ALL SELECT {_CUSTOMER_COLS} FROM new WHERE cst_id NOT IN (SELECT cst_id FROM old)"""
+
+LOAD_UPSERT_CUSTOMERS_SQL = _SNAPSHOTS + f""",
+keyed AS (SELECT CAST(row_number() OVER (ORDER BY cst_id) AS BIGINT) AS customer_key, * FROM old),
+added AS (SELECT * FROM new WHERE cst_id NOT IN (SELECT cst_id FROM old))
+SELECT k.customer_key, k.cst_id, CASE WHEN n.cst_id IS NULL THEN k.cst_key ELSE n.cst_key END AS cst_key,
+       CASE WHEN n.cst_id IS NULL THEN k.cst_firstname ELSE n.cst_firstname END AS cst_firstname,
+       CASE WHEN n.cst_id IS NULL THEN k.cst_lastname ELSE n.cst_lastname END AS cst_lastname,
+       CASE WHEN n.cst_id IS NULL THEN k.cst_marital_status ELSE n.cst_marital_status END AS cst_marital_status,
+       CASE WHEN n.cst_id IS NULL THEN k.cst_gndr ELSE n.cst_gndr END AS cst_gndr,
+       CASE WHEN n.cst_id IS NULL THEN k.cst_create_date ELSE n.cst_create_date END AS cst_create_date
+FROM keyed k LEFT JOIN new n USING (cst_id)
+UNION ALL
+SELECT CAST((SELECT count(*) FROM old) + row_number() OVER (ORDER BY cst_id) AS BIGINT), {_CUSTOMER_COLS} FROM added"""
+
+LOAD_SCD2_CUSTOMERS_SQL = _SNAPSHOTS + f""",
+changed AS (
+    SELECT o.cst_id FROM old o JOIN new n USING (cst_id)
+    WHERE o.cst_firstname IS DISTINCT FROM n.cst_firstname OR o.cst_lastname IS DISTINCT FROM n.cst_lastname
+       OR o.cst_marital_status IS DISTINCT FROM n.cst_marital_status OR o.cst_gndr IS DISTINCT FROM n.cst_gndr),
+closing AS (SELECT cst_id FROM changed UNION SELECT cst_id FROM old WHERE cst_id NOT IN (SELECT cst_id FROM new))
+SELECT {_CUSTOMER_COLS}, DATE '2024-12-31' AS valid_from,
+       CASE WHEN cst_id IN (SELECT cst_id FROM closing) THEN DATE '2025-01-30' END AS valid_to,
+       cst_id NOT IN (SELECT cst_id FROM closing) AS is_current
+FROM old
+UNION ALL
+SELECT {_CUSTOMER_COLS}, DATE '2025-01-31', CAST(NULL AS DATE), TRUE FROM new
+WHERE cst_id IN (SELECT cst_id FROM changed) OR cst_id NOT IN (SELECT cst_id FROM old)"""
+
+CAPTURE_CUSTOMER_CHANGES_SQL = _SNAPSHOTS + """
+SELECT coalesce(n.cst_id, o.cst_id) AS cst_id,
+       CASE WHEN o.cst_id IS NULL THEN 'insert' WHEN n.cst_id IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+       n.cst_key, n.cst_firstname, n.cst_lastname, n.cst_marital_status, n.cst_gndr, n.cst_create_date
+FROM old o FULL OUTER JOIN new n ON o.cst_id = n.cst_id
+WHERE o.cst_id IS NULL OR n.cst_id IS NULL
+   OR o.cst_key IS DISTINCT FROM n.cst_key OR o.cst_firstname IS DISTINCT FROM n.cst_firstname
+   OR o.cst_lastname IS DISTINCT FROM n.cst_lastname OR o.cst_marital_status IS DISTINCT FROM n.cst_marital_status
+   OR o.cst_gndr IS DISTINCT FROM n.cst_gndr OR o.cst_create_date IS DISTINCT FROM n.cst_create_date"""
+
+MERGE_CUSTOMER_CHANGES_SQL = f"""WITH old AS ({silver.SILVER_CUSTOMERS_SQL}),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY change_seq DESC) AS rn
+                          FROM crm_cust_changes) WHERE rn = 1)
+SELECT {_CUSTOMER_COLS} FROM old WHERE cst_id NOT IN (SELECT cst_id FROM latest)
+UNION ALL
+SELECT cst_id, cst_key, trim(cst_firstname), trim(cst_lastname),
+       CASE upper(trim(cst_marital_status)) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single' ELSE 'n/a' END,
+       CASE upper(trim(cst_gndr)) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'n/a' END, cst_create_date
+FROM latest WHERE op != 'D'"""
+
+EXTRACT_INCREMENTAL_SALES_SQL = f"WITH {silver.SILVER_CTES} SELECT * FROM silver_sales WHERE sls_order_dt > DATE '2024-06-30'"
+
+LOAD_APPEND_SALES_SQL = f"""WITH {silver.SILVER_CTES}
+SELECT *, CAST(year(sls_order_dt) AS INTEGER) AS batch_id FROM silver_sales
+WHERE year(sls_order_dt) BETWEEN 2019 AND 2024"""
+
+LOAD_SILVER_ROWS_SQL = f"WITH {silver.SILVER_CTES} " + " UNION ALL ".join(
+    f"SELECT '{feed}' AS table_name, (SELECT count(*) FROM {table}) AS rows_written, 'ok' AS status"
+    for feed, table in (("crm_cust_info", "silver_customers"), ("crm_prd_info", "silver_products"),
+                        ("crm_sales_details", "silver_sales"), ("erp_cust_az12", "silver_demographics"),
+                        ("erp_loc_a101", "silver_locations"), ("erp_px_cat_g1v2", "silver_categories")))
+
+REFRESH_WAREHOUSE_SQL = gold.GOLD_CTES + """
+SELECT 'dim_customer' AS object_name, (SELECT count(*) FROM dim_customer) AS row_count
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product)
+UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM star_lines)"""
