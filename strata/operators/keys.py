@@ -2,10 +2,10 @@
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one task.
 These operators give the same results with the work spread over range partitions:
-rows are range-partitioned and sorted, each partition is materialised with a
-reliable checkpoint (which freezes the sampled range bounds, so recomputation
-after a lost executor yields identical numbers), and per-partition totals,
-one small row per partition, provide the offsets.
+rows are range-partitioned and sorted, tagged with their partition and position,
+and written once to the shared folder (which freezes the sampled range bounds,
+so every later read sees the same numbers, even after a lost executor); then
+per-partition totals, one small row per partition, provide the offsets.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.sources.storage import shared_dir
+from strata.sources.storage import materialize
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -38,11 +38,9 @@ def dense_key(df: DataFrame, order: Sequence[Column], key: str, start: int = 1,
     Equal to ``row_number() over (order by ...)`` without funnelling the table
     through one task. Rows tied under ``order`` get distinct, arbitrary keys.
     """
-    shared_dir(df.sparkSession)
     n = _partitions(df, partitions)
-    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_row_id", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                         .withColumn("_row_id", F.monotonically_increasing_id()), "dense_key")
     pid = F.shiftright(F.col("_row_id"), _POS_BITS)
     pos = F.col("_row_id").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
     counts = tagged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
@@ -59,12 +57,10 @@ def prefix_sum(df: DataFrame, order: Sequence[str], weight: str, out: str,
     ``order`` must identify rows uniquely (as in a histogram of distinct values),
     so "before" is well defined. With weight 1 this is ``rank() - 1``.
     """
-    shared_dir(df.sparkSession)
     n = _partitions(df, partitions)
     ordered = [F.col(c) for c in order]
-    ranged = (df.repartitionByRange(n, *ordered)
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = materialize(df.repartitionByRange(n, *ordered).withColumn("_pid", F.spark_partition_id()),
+                         "prefix_sum")
     local_before = Window.partitionBy("_pid").orderBy(*ordered).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(local_before), F.lit(0)))
     totals = ranged.groupBy("_pid").agg(F.sum(weight).alias("_total"))

@@ -4,7 +4,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _log = logging.getLogger(__name__)
 
@@ -36,3 +36,16 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/strata/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, survives lost executors,
+    and unlike a checkpoint leaves a columnar table with file statistics, so
+    later scans prune columns and the planner knows its size (for example to
+    broadcast it in a join).
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
