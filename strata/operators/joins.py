@@ -24,3 +24,51 @@ def loose_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
     joined = left.withColumn(lk, match_key(left_key)).join(
         right.withColumn(rk, match_key(right_key)), F.col(lk) == F.col(rk), "left")
     return joined.drop(lk, rk)
+
+
+def hot_keys(df: DataFrame, key: str, min_share: float | None = None, fraction: float = 0.02,
+             max_keys: int = 256, seed: int = 17) -> list:
+    """Keys holding at least ``min_share`` of ``df``'s rows, estimated from a sample.
+
+    By default a key is hot when it alone would fill twice an average shuffle
+    partition (and at least 1% of the rows). At most ``max_keys`` keys are
+    returned (the most frequent), so the list stays small however the data
+    grows; NULL keys never join and are not reported.
+    """
+    if min_share is None:
+        partitions = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        min_share = max(0.01, 2.0 / partitions)
+    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
+    total = sample.count()
+    if total == 0:
+        return []
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_share * total)
+    return [r[0] for r in counts.orderBy(F.col("_n").desc()).limit(max_keys).collect()]
+
+
+def salted_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                     hot: list | None = None, buckets: int | None = None, extra=None,
+                     null_safe: bool = False, how: str = "left") -> DataFrame:
+    """Left outer equi-join that spreads hot keys of ``big`` over ``buckets`` tasks.
+
+    Rows of ``big`` with a hot key get a salt from a hash of the whole row
+    (deterministic, so retried tasks route rows identically); the ``small`` rows
+    of hot keys are repeated once per salt. Other keys use salt 0 and join as
+    usual. Each ``big`` row still meets every matching ``small`` row exactly once.
+    ``extra`` adds a condition to the join; ``null_safe`` makes NULL keys match.
+    """
+    hot = hot_keys(big, big_key) if hot is None else hot
+    keys_match = (F.col(big_key).eqNullSafe(F.col(small_key)) if null_safe
+                  else F.col(big_key) == F.col(small_key))
+    if extra is not None:
+        keys_match = keys_match & extra
+    if not hot:
+        return big.join(small, keys_match, how)
+    spark = big.sparkSession
+    buckets = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    salt = F.when(F.col(big_key).isin(hot), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets)))
+    salted_big = big.withColumn("_salt", salt.otherwise(F.lit(0)).cast("int"))
+    spread = F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.withColumn("_small_salt", F.explode(spread))
+    cond = keys_match & (F.col("_salt") == F.col("_small_salt"))
+    return salted_big.join(salted_small, cond, how).drop("_salt", "_small_salt")

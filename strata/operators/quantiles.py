@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.joins import salted_left_join
+
 #: Sketch accuracy for approximate quantiles: rank error at most n / accuracy.
 APPROX_ACCURACY = 10_000
 
@@ -54,7 +56,7 @@ def iqr_outliers(lines: DataFrame, quartiles: DataFrame, group: str, value: str,
     """Lines whose ``value`` lies more than ``k`` interquartile ranges outside the
     quartiles ``q1``/``q3`` of their group (NULL groups matched as one group)."""
     q = quartiles.withColumnRenamed(group, "_g")
-    joined = lines.join(q, F.col(group).eqNullSafe(F.col("_g")))
+    joined = salted_left_join(lines, q, group, "_g", null_safe=True, how="inner")
     iqr = F.col("q3") - F.col("q1")
     v = F.col(value)
     return joined.where((v < F.col("q1") - k * iqr) | (v > F.col("q3") + k * iqr)).drop("_g")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strata import DEFAULT_AS_OF
 from strata.functions import match_key
+from strata.operators.joins import salted_left_join
 from strata.plans import silver
 from strata.sources.schemas import BRONZE_SCHEMAS, FEEDS, TEXT_LIMIT
 from strata.sources.tables import read_feed
@@ -86,15 +87,15 @@ def sales_at_product_version(spark: SparkSession, source: str) -> DataFrame:
     """Each sales line with the product version valid on its order date, its cost and the margin.
 
     An equi-join on the product key with the validity range as a join condition,
-    so versions pair with lines inside the join rather than after an expansion.
+    so versions pair with lines inside the join rather than after an expansion;
+    products with a large share of lines are salted over several tasks.
     """
     s = silver.silver_sales(spark, source).withColumn("_k", match_key("sls_prd_key"))
     v = silver.silver_products(spark, source).select(
         match_key("prd_key").alias("_vk"), "prd_id", "prd_cost", "prd_start_dt", "prd_end_dt")
     d = F.col("sls_order_dt")
-    cond = ((F.col("_k") == F.col("_vk")) & (F.col("prd_start_dt") <= d)
-            & (F.col("prd_end_dt").isNull() | (F.col("prd_end_dt") >= d)))
-    rows = s.join(v, cond, "left")
+    in_range = (F.col("prd_start_dt") <= d) & (F.col("prd_end_dt").isNull() | (F.col("prd_end_dt") >= d))
+    rows = salted_left_join(s, v, "_k", "_vk", extra=in_range)
     margin = F.col("sls_sales").cast("long") - F.col("sls_quantity").cast("long") * F.col("prd_cost")
     return rows.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity",
                        "prd_id", "prd_cost", margin.alias("margin"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata import DEFAULT_AS_OF
 from strata.functions import NOT_AVAILABLE, match_key
-from strata.operators.joins import bounded_broadcast, loose_left_join
+from strata.operators.joins import bounded_broadcast, loose_left_join, salted_left_join
 from strata.operators.keys import dense_key
 from strata.operators.validity import current_versions
 from strata.plans import silver
@@ -109,7 +109,8 @@ class Star:
         """
         cust = self.dim_customer.select([F.col(c).alias("c_" + c) for c in DIM_CUSTOMER_COLUMNS])
         prod = self.dim_product.select([F.col(c).alias("p_" + c) for c in DIM_PRODUCT_COLUMNS])
-        rows = self.sales.join(cust, F.col("sls_cust_id") == F.col("c_customer_id"), "left")
+        # Customer ids can be heavily skewed (a wholesale account), so hot ids are salted.
+        rows = salted_left_join(self.sales, cust, "sls_cust_id", "c_customer_id")
         return loose_left_join(rows, prod, "sls_prd_key", "p_product_number")
 
     def fact_sales(self) -> DataFrame:

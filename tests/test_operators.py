@@ -126,3 +126,15 @@ def test_dense_key_plan_has_no_python_and_keys_are_unique(spark):
     plan = keyed._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert keyed.agg(F.countDistinct("key"), F.min("key"), F.max("key")).first() == (100, 1, 100)
+
+
+def test_salted_join_equals_plain_join(spark):
+    rng = random.Random(21)
+    big_rows = [(7 if rng.random() < 0.4 else rng.choice([1, 2, 3, None]), i) for i in range(4000)]
+    big = spark.createDataFrame(big_rows, "k int, v int")
+    small = spark.createDataFrame([(7, "a"), (7, "b"), (2, "c"), (None, "d")], "sk int, label string")
+    from strata.operators.joins import hot_keys, salted_left_join
+    assert 7 in hot_keys(big, "k", min_share=0.1, fraction=0.5)
+    salted = salted_left_join(big, small, "k", "sk", hot=[7], buckets=5)
+    plain = big.join(small, F.col("k") == F.col("sk"), "left")
+    assert nsorted(salted.select("k", "v", "label").collect()) == nsorted(plain.select("k", "v", "label").collect())
