@@ -42,7 +42,7 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     """Silver customers enriched with ERP birth date, gender fallback and country.
 
     Every matching ERP row yields a row, so repeated ERP customer numbers
-    multiply customers, as the source model does.
+    multiply customers; the fan-out check reports them.
     """
     demo = demographics.select(F.col("cid").alias("_demo_cid"), "bdate", "gen")
     loc = locations.select(F.col("cid").alias("_loc_cid"), "cntry")

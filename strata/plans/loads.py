@@ -52,12 +52,17 @@ def stamped_silver(bronze: Mapping[str, DataFrame], as_of: _dt.datetime) -> dict
     return {name: silver.SILVER_TRANSFORMS[name](bronze[name], as_of.date()).select("*", stamp) for name in FEEDS}
 
 
-def load_silver_tables(warehouse: Warehouse, bronze: Mapping[str, DataFrame],
-                       as_of: _dt.datetime) -> list[StepResult]:
-    """Cleanse and publish the six silver tables, stopping at the first failure."""
+def load_silver_tables(warehouse: Warehouse, bronze: Mapping[str, DataFrame], as_of: _dt.datetime,
+                       text_limit: int | None = None) -> list[StepResult]:
+    """Cleanse and publish the six silver tables, stopping at the first failure.
+
+    With ``text_limit`` (such as :data:`TEXT_LIMIT`), a table holding a longer
+    text value fails its write and keeps its previous version.
+    """
     results = []
     for name, df in stamped_silver(bronze, as_of).items():
-        results.append(warehouse.run_step("silver", name, lambda df=df, name=name: warehouse.publish(df, "silver", name)))
+        results.append(warehouse.run_step(
+            "silver", name, lambda df=df, name=name: warehouse.publish(df, "silver", name, text_limit)))
     return results
 
 

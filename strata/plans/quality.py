@@ -19,7 +19,6 @@ from strata.sources.tables import read_feed
 #: Oldest plausible birth date.
 EARLIEST_BIRTHDATE = _dt.date(1924, 1, 1)
 
-_SALES_COLUMNS = silver.SALES_COLUMNS
 
 
 def check_customer_id_keys(spark: SparkSession, source: str) -> DataFrame:

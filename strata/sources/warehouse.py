@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.limits import refuse_over_length
+
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("layer", T.StringType()),
@@ -94,22 +96,33 @@ class Warehouse:
 
     def register(self, layer: str, name: str, path: str) -> None:
         """Point the catalog table ``layer.name`` at ``path``."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root.rstrip('/')}/{layer}'")
+        self.create_layers((layer,))
         if self.spark.catalog.tableExists(f"{layer}.{name}"):
             self.spark.sql(f"ALTER TABLE {layer}.{name} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {layer}.{name}")
         else:
             self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{path}'")
 
-    def publish(self, df: DataFrame, layer: str, name: str) -> int:
-        """Write a new version, then repoint the catalog table to it. Returns rows written."""
+    def create_layers(self, layers=("bronze", "silver", "gold")) -> None:
+        """Create one catalog database per layer, located under the warehouse root."""
+        for layer in layers:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root.rstrip('/')}/{layer}'")
+
+    def publish(self, df: DataFrame, layer: str, name: str, text_limit: int | None = None) -> int:
+        """Write a new version, then repoint the catalog table to it. Returns rows written.
+
+        With ``text_limit``, a text value longer than the limit fails the write
+        (the previous version stays current) instead of being stored.
+        """
+        if text_limit is not None:
+            df = refuse_over_length(df, text_limit)
         path, rows = self.write(df, layer, name)
         self.register(layer, name, path)
         return rows
 
     def publish_view(self, name: str, sql: str, layer: str = "gold") -> None:
         """Create or replace a catalog view, so readers always see the current tables."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root.rstrip('/')}/{layer}'")
+        self.create_layers((layer,))
         self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {sql}")
 
     # -- audit -----------------------------------------------------------------------

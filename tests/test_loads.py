@@ -85,3 +85,21 @@ def test_merge_reapplied_changes_nothing(spark, small, warehouse):
     rows = sorted(map(tuple, once.collect()), key=str)
     again = loads.merge_customer_changes(spark, folder, warehouse=warehouse)
     assert sorted(map(tuple, again.collect()), key=str) == rows
+
+
+def test_text_limit_refuses_and_keeps_previous_version(spark, warehouse):
+    ok = spark.createDataFrame([("short",)], "name string")
+    warehouse.publish(ok, "silver", "names", text_limit=10)
+    # Made-up over-length value for the test.
+    long = spark.createDataFrame([("short",), ("x" * 11,)], "name string")
+    with pytest.raises(Exception, match="longer than 10"):
+        warehouse.publish(long, "silver", "names", text_limit=10)
+    assert [r.name for r in warehouse.read("silver", "names").collect()] == ["short"]
+
+
+def test_quarantine_over_length(spark):
+    from strata.operators.limits import quarantine_over_length
+    df = spark.createDataFrame([("a", "b"), ("a" * 60, None), (None, "é" * 50)], "x string, y string")
+    good, bad = quarantine_over_length(df, 50)
+    assert sorted(map(tuple, good.collect()), key=str) == sorted([("a", "b"), (None, "é" * 50)], key=str)
+    assert [r.x for r in bad.collect()] == ["a" * 60]
