@@ -120,6 +120,19 @@ def fact_reference_violations(star: gold.Star) -> DataFrame:
     )
 
 
+def fact_reference_count(star: gold.Star) -> DataFrame:
+    """The number of keyed fact rows with a missing customer or product key.
+
+    Counted from lines pre-aggregated per (customer, product): keys come from the
+    dimensions themselves, so a row violates exactly when a key is NULL, and the
+    join fan-out is carried by the summed line counts.
+    """
+    totals = star.line_totals(customer_cols=["customer_key"], product_cols=["product_key"])
+    missing = F.col("c_customer_key").isNull() | F.col("p_product_key").isNull()
+    return totals.agg(F.coalesce(F.sum(F.when(missing, F.col("lines"))), F.lit(0)).alias("violations")).select(
+        F.lit("check_fact_references").alias("check_name"), "violations")
+
+
 def check_fact_references(spark: SparkSession, source: str) -> DataFrame:
     """Keyed fact rows whose customer or product is missing from its dimension."""
     return fact_reference_violations(gold.star_from_feeds(spark, source))
@@ -164,7 +177,7 @@ def quality_report_from(bronze_sales: DataFrame, customers: DataFrame, products:
         _row_count("maintenance_domain", q.profile_domain(categories, "maintenance")),
         _row_count("check_customer_key_unique", q.check_unique(star.dim_customer, "customer_key")),
         _row_count("check_product_key_unique", q.check_unique(star.dim_product, "product_key")),
-        _row_count("check_fact_references", fact_reference_violations(star)),
+        fact_reference_count(star),
         _row_count("check_customer_fanout", q.check_unique(star.dim_customer, "customer_id")),
         _row_count("check_product_number_unique", q.check_unique(star.dim_product, "product_number")),
     ]

@@ -237,27 +237,43 @@ def rfm_table(sales: DataFrame, as_of: _dt.date) -> DataFrame:
         _sum_long("sls_sales", zero_if_empty=True).alias("monetary"))
 
 
-def _worse_counts(values: DataFrame, col: str, worse_is_larger: bool) -> DataFrame:
-    """Per distinct value of ``col``: how many rows hold a strictly worse value."""
-    hist = values.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    hist = hist.withColumn("_order", -F.col(col) if worse_is_larger else F.col(col))
-    return prefix_sum(hist, ["_order"], "_n", "_worse").select(col, "_worse")
+#: RFM metrics: (column, True when a larger value is worse, score column).
+RFM_METRICS = (("recency_days", True, "r_score"), ("frequency", False, "f_score"), ("monetary", False, "m_score"))
+
+
+def _worse_counts(rfm: DataFrame) -> DataFrame:
+    """Per metric and distinct value: how many customers hold a strictly worse value.
+
+    The three value histograms are stacked into one table ordered by (metric,
+    value) and summed in a single distributed prefix-sum pass; each metric's
+    offset (the rows of the metrics before it) is then subtracted.
+    """
+    hists = None
+    for i, (col, larger_is_worse, _) in enumerate(RFM_METRICS):
+        h = rfm.groupBy(F.col(col).cast("long").alias("value")).agg(F.count(F.lit(1)).alias("_n")).select(
+            F.lit(i).alias("metric"), "value", "_n",
+            (-F.col("value") if larger_is_worse else F.col("value")).alias("_order"))
+        hists = h if hists is None else hists.unionByName(h)
+    summed = prefix_sum(hists, ["metric", "_order"], "_n", "_before")
+    metric_start = summed.groupBy("metric").agg(F.min("_before").alias("_start"))
+    return summed.join(F.broadcast(metric_start), "metric").select(
+        "metric", "value", (F.col("_before") - F.col("_start")).alias("_worse"))
 
 
 def rfm_segments(spark: SparkSession, source: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Score customers 1..5 on recency, frequency and monetary value by their standing among all customers.
 
     A score is ``1 + floor(5 * w / n)`` with ``w`` the customers holding a strictly
-    worse value; ``w`` comes from distributed prefix sums over value histograms.
+    worse value; ``w`` comes from one distributed prefix sum over value histograms.
     """
     rfm = rfm_table(silver.silver_sales(spark, source), as_of)
     n = rfm.agg(F.count(F.lit(1)).alias("_total"))
     scored = rfm.crossJoin(F.broadcast(n))  # a single-row aggregate
-    for col, larger_is_worse, score in (("recency_days", True, "r_score"), ("frequency", False, "f_score"),
-                                        ("monetary", False, "m_score")):
-        worse = _worse_counts(rfm, col, larger_is_worse).withColumnRenamed("_worse", "_w_" + col)
-        scored = scored.join(worse, col, "left")
-        scored = scored.withColumn(score, (F.lit(1) + F.floor(F.col("_w_" + col) * 5 / F.col("_total"))).cast("int"))
+    worse = _worse_counts(rfm)
+    for i, (col, _, score) in enumerate(RFM_METRICS):
+        w = worse.where(F.col("metric") == i).select(F.col("value").alias("_v" + col), F.col("_worse").alias("_w" + col))
+        scored = scored.join(w, F.col(col).cast("long") == F.col("_v" + col), "left")
+        scored = scored.withColumn(score, (F.lit(1) + F.floor(F.col("_w" + col) * 5 / F.col("_total"))).cast("int"))
     return scored.select("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
