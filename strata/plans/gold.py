@@ -107,8 +107,8 @@ class Star:
         Columns: the silver line, plus ``c_*`` and ``p_*`` dimension columns that
         are NULL when nothing matched.
         """
-        cust = self.dim_customer.select([F.col(c).alias("c_" + c) for c in DIM_CUSTOMER_COLUMNS])
-        prod = self.dim_product.select([F.col(c).alias("p_" + c) for c in DIM_PRODUCT_COLUMNS])
+        cust = self.dim_customer.select([F.col(c).alias("c_" + c) for c in self.dim_customer.columns])
+        prod = self.dim_product.select([F.col(c).alias("p_" + c) for c in self.dim_product.columns])
         # Customer ids can be heavily skewed (a wholesale account), so hot ids are salted.
         rows = salted_left_join(self.sales, cust, "sls_cust_id", "c_customer_id")
         return loose_left_join(rows, prod, "sls_prd_key", "p_product_number")
@@ -168,14 +168,22 @@ class Star:
 
 
 def build_star(customers: DataFrame, products: DataFrame, sales: DataFrame, demographics: DataFrame,
-               locations: DataFrame, categories: DataFrame) -> Star:
-    """Build both dimensions (materialised with their keys) over silver inputs."""
-    dim_customer = key_customers(customer_rows(customers, demographics, locations))
-    dim_product = key_products(product_rows(products, categories))
+               locations: DataFrame, categories: DataFrame, keyed: bool = True) -> Star:
+    """Build both dimensions over silver inputs.
+
+    With ``keyed`` the dimensions carry surrogate keys and are materialised.
+    Without, they are lazy rows with natural keys only: enough for the natural
+    key fact and for reports on dimension attributes, whose rows (including
+    fan-out) do not depend on the keys, and the whole report stays one plan.
+    """
+    dim_customer = customer_rows(customers, demographics, locations)
+    dim_product = product_rows(products, categories)
+    if keyed:
+        dim_customer, dim_product = key_customers(dim_customer), key_products(dim_product)
     return Star(dim_customer, dim_product, sales)
 
 
-def star_from_feeds(spark: SparkSession, source: str, as_of: _dt.date = DEFAULT_AS_OF) -> Star:
+def star_from_feeds(spark: SparkSession, source: str, as_of: _dt.date = DEFAULT_AS_OF, keyed: bool = True) -> Star:
     """The star schema computed from the feed tables in ``source``."""
     return build_star(
         silver.silver_customers(spark, source),
@@ -184,25 +192,34 @@ def star_from_feeds(spark: SparkSession, source: str, as_of: _dt.date = DEFAULT_
         silver.silver_demographics(spark, source, as_of),
         silver.silver_locations(spark, source),
         silver.silver_categories(spark, source),
+        keyed=keyed,
     )
 
 
+def customer_dimension_rows(spark: SparkSession, source: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The customer dimension's rows without surrogate keys (a lazy plan)."""
+    return customer_rows(silver.silver_customers(spark, source), silver.silver_demographics(spark, source, as_of),
+                         silver.silver_locations(spark, source))
+
+
+def product_dimension_rows(spark: SparkSession, source: str) -> DataFrame:
+    """The product dimension's rows without surrogate keys (a lazy plan)."""
+    return product_rows(silver.silver_products(spark, source), silver.silver_categories(spark, source))
+
+
 def dim_customer(spark: SparkSession, source: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Customer dimension over the feeds in ``source``."""
-    return key_customers(customer_rows(silver.silver_customers(spark, source),
-                                       silver.silver_demographics(spark, source, as_of),
-                                       silver.silver_locations(spark, source)))
+    return key_customers(customer_dimension_rows(spark, source, as_of))
 
 
 def dim_product(spark: SparkSession, source: str) -> DataFrame:
     """Product dimension over the feeds in ``source``."""
-    return key_products(product_rows(silver.silver_products(spark, source),
-                                     silver.silver_categories(spark, source)))
+    return key_products(product_dimension_rows(spark, source))
 
 
 def fact_sales(spark: SparkSession, source: str) -> DataFrame:
     """Sales fact with natural keys over the feeds in ``source``."""
-    return star_from_feeds(spark, source).fact_sales()
+    return star_from_feeds(spark, source, keyed=False).fact_sales()
 
 
 def fact_sales_keyed(spark: SparkSession, source: str) -> DataFrame:
@@ -212,7 +229,8 @@ def fact_sales_keyed(spark: SparkSession, source: str) -> DataFrame:
 
 def revenue_by_category_country(spark: SparkSession, source: str) -> DataFrame:
     """Revenue, units and lines per product category and customer country."""
-    totals = star_from_feeds(spark, source).line_totals(customer_cols=["country"], product_cols=["category"])
+    totals = star_from_feeds(spark, source, keyed=False).line_totals(
+        customer_cols=["country"], product_cols=["category"])
     return totals.groupBy(F.col("p_category").alias("category"), F.col("c_country").alias("country")).agg(
         F.sum("revenue").cast("long").alias("revenue"),
         F.sum("units").cast("long").alias("units"),

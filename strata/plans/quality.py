@@ -140,12 +140,12 @@ def check_fact_references(spark: SparkSession, source: str) -> DataFrame:
 
 def check_customer_fanout(spark: SparkSession, source: str) -> DataFrame:
     """Customer ids on more than one dimension row because ERP rows repeat."""
-    return q.check_unique(gold.dim_customer(spark, source), "customer_id", "row_count")
+    return q.check_unique(gold.customer_dimension_rows(spark, source), "customer_id", "row_count")
 
 
 def check_product_number_unique(spark: SparkSession, source: str) -> DataFrame:
     """Product numbers with more than one current dimension row."""
-    return q.check_unique(gold.dim_product(spark, source), "product_number", "row_count")
+    return q.check_unique(gold.product_dimension_rows(spark, source), "product_number", "row_count")
 
 
 def _row_count(name: str, df: DataFrame) -> DataFrame:

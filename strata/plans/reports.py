@@ -57,7 +57,7 @@ def agg_customers(spark: SparkSession, source: str, as_of: _dt.date = DEFAULT_AS
 
 def agg_products(spark: SparkSession, source: str) -> DataFrame:
     """Per current product with sales: revenue, units, margin at current cost, dense revenue rank in category."""
-    rows = product_revenue(gold.dim_product(spark, source), silver.silver_sales(spark, source))
+    rows = product_revenue(gold.product_dimension_rows(spark, source), silver.silver_sales(spark, source))
     rank = F.dense_rank().over(Window.partitionBy("category").orderBy(F.col("revenue").desc_nulls_last()))
     return rows.select(
         "product_id", "product_number", "category",
@@ -69,7 +69,7 @@ def agg_products(spark: SparkSession, source: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, source: str, top: int = 5) -> DataFrame:
     """The ``top`` products by revenue in each category, ties included."""
-    rows = product_revenue(gold.dim_product(spark, source), silver.silver_sales(spark, source))
+    rows = product_revenue(gold.product_dimension_rows(spark, source), silver.silver_sales(spark, source))
     rank = F.rank().over(Window.partitionBy("category").orderBy(F.col("revenue").desc()))
     ranked = rows.where(F.col("revenue").isNotNull()).withColumn("revenue_rank", rank)
     return ranked.where(F.col("revenue_rank") <= top).select(
@@ -95,7 +95,7 @@ def agg_sales_monthly(spark: SparkSession, source: str) -> DataFrame:
 
 def sales_summary_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Revenue, units and lines by category, country and order year with prefix subtotals and a total."""
-    totals = gold.star_from_feeds(spark, source).line_totals(
+    totals = gold.star_from_feeds(spark, source, keyed=False).line_totals(
         F.year("sls_order_dt").alias("order_year"), customer_cols=["country"], product_cols=["category"])
     rolled = totals.rollup(F.col("p_category").alias("category"), F.col("c_country").alias("country"),
                            "order_year").agg(
@@ -107,7 +107,7 @@ def sales_summary_rollup(spark: SparkSession, source: str) -> DataFrame:
 
 def sales_by_country_month(spark: SparkSession, source: str) -> DataFrame:
     """Monthly revenue per customer country with the country's share of the month."""
-    totals = gold.star_from_feeds(spark, source).line_totals(
+    totals = gold.star_from_feeds(spark, source, keyed=False).line_totals(
         month_start("sls_order_dt").alias("month"), customer_cols=["country"])
     rows = totals.where(F.col("month").isNotNull()).groupBy(F.col("c_country").alias("country"), "month").agg(
         _sum_long("revenue", zero_if_empty=True).alias("revenue"), _sum_long("lines").alias("lines"))
@@ -116,7 +116,7 @@ def sales_by_country_month(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _category_periods(spark: SparkSession, source: str, period) -> DataFrame:
-    totals = gold.star_from_feeds(spark, source).line_totals(period.alias("period"), product_cols=["category"])
+    totals = gold.star_from_feeds(spark, source, keyed=False).line_totals(period.alias("period"), product_cols=["category"])
     return totals.where(F.col("period").isNotNull()).groupBy(F.col("p_category").alias("category"), "period").agg(
         _sum_long("revenue", zero_if_empty=True).alias("revenue"))
 
@@ -146,7 +146,7 @@ def category_sales_trend(spark: SparkSession, source: str) -> DataFrame:
     sum(y) and sum((t - mean t) * y), so months without sales need no rows.
     """
     t = month_index("sls_order_dt", TREND_START)
-    totals = gold.star_from_feeds(spark, source).line_totals(t.alias("t"), product_cols=["category"])
+    totals = gold.star_from_feeds(spark, source, keyed=False).line_totals(t.alias("t"), product_cols=["category"])
     in_range = totals.where((F.col("t") >= 0) & (F.col("t") < TREND_MONTHS))
     mean_t = (TREND_MONTHS - 1) / 2.0
     s_tt = sum((i - mean_t) ** 2 for i in range(TREND_MONTHS))
@@ -161,7 +161,7 @@ def category_sales_trend(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_demographics_cube(spark: SparkSession, source: str) -> DataFrame:
     """Distinct customers by country, gender and marital status with every subtotal."""
-    dim = gold.dim_customer(spark, source)
+    dim = gold.customer_dimension_rows(spark, source)
     return dim.cube("country", "gender", "marital_status").agg(
         F.grouping_id().cast("int").alias("grouping_id"), F.count_distinct("customer_id").alias("customers"))
 
@@ -172,7 +172,7 @@ AGE_BANDS = [("65+", 65), ("55-64", 55), ("45-54", 45), ("35-44", 35), ("25-34",
 
 def age_band_revenue(spark: SparkSession, source: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Revenue, lines and buying customers by customer age band on ``as_of``."""
-    totals = gold.star_from_feeds(spark, source, as_of).line_totals(customer_cols=["customer_id", "birthday"])
+    totals = gold.star_from_feeds(spark, source, as_of, keyed=False).line_totals(customer_cols=["customer_id", "birthday"])
     b = F.col("c_birthday")
     day = F.lit(as_of)
     birthday_not_reached = (F.month(day) < F.month(b)) | ((F.month(day) == F.month(b)) & (F.dayofmonth(day) < F.dayofmonth(b)))
