@@ -16,8 +16,13 @@ def parse_yyyymmdd(c, strict: bool = False) -> Column:
     gives NULL, or raises when ``strict`` is set.
     """
     c = _col(c)
-    text = c.cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
+    if strict:
+        parsed = F.to_date(c.cast("string"), "yyyyMMdd")
+    else:
+        # Built from the integer's parts: no string formatting or pattern parsing per row.
+        year, month, day = F.floor(c / 10000).cast("int"), (F.floor(c / 100) % 100).cast("int"), (c % 100).cast("int")
+        zero = F.lit(0)
+        parsed = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
     return F.when(c.between(10000000, 99999999), parsed)
 
 
