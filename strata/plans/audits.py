@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from strata import DEFAULT_AS_OF
 from strata.functions import match_key
 from strata.operators.joins import salted_left_join
-from strata.plans import silver
+from strata.functions import NOT_AVAILABLE
+from strata.plans import gold, silver
 from strata.sources.schemas import BRONZE_SCHEMAS, FEEDS, TEXT_LIMIT
 from strata.sources.tables import read_feed
 
@@ -101,6 +102,32 @@ def sales_at_product_version(spark: SparkSession, source: str) -> DataFrame:
                        "prd_id", "prd_cost", margin.alias("margin"))
 
 
+#: Customer dimension attributes profiled for completeness.
+PROFILED_CUSTOMER_ATTRIBUTES = ["firstname", "last_name", "country", "marital_status", "gender", "birthday"]
+
+
+def customer_profile_completeness(spark: SparkSession, source: str) -> DataFrame:
+    """Per customer-dimension attribute: rows whose value is unknown and their share.
+
+    A value is unknown when it is NULL, blank after trimming spaces, or ``n/a``.
+    All attributes are counted in one pass over the dimension rows.
+    """
+    dim = gold.customer_dimension_rows(spark, source)
+    types = dict(dim.dtypes)
+
+    def unknown(c: str):
+        if types[c] != "string":
+            return F.col(c).isNull()
+        return F.col(c).isNull() | (F.trim(c) == "") | (F.col(c) == NOT_AVAILABLE)
+
+    counts = dim.agg(F.count(F.lit(1)).alias("total_rows"),
+                     *[F.count_if(unknown(c)).alias(c) for c in PROFILED_CUSTOMER_ATTRIBUTES])
+    pairs = [F.struct(F.lit(c).alias("attribute"), F.col(c).alias("unknown_rows")) for c in PROFILED_CUSTOMER_ATTRIBUTES]
+    rows = counts.select("total_rows", F.explode(F.array(*pairs)).alias("p"))
+    return rows.select("p.attribute", "p.unknown_rows", "total_rows",
+                       F.when(F.col("total_rows") > 0, F.col("p.unknown_rows") / F.col("total_rows")).alias("unknown_share"))
+
+
 # Reference SQL (DuckDB dialect) over the raw feed tables and the silver CTEs.
 
 def _silver(body: str) -> str:
@@ -150,3 +177,9 @@ SELECT s.sls_ord_num, s.sls_prd_key, s.sls_order_dt, s.sls_sales, s.sls_quantity
 FROM silver_sales s
 LEFT JOIN silver_products p ON upper(rtrim(s.sls_prd_key)) = upper(rtrim(p.prd_key))
      AND p.prd_start_dt <= s.sls_order_dt AND (p.prd_end_dt IS NULL OR p.prd_end_dt >= s.sls_order_dt)""")
+
+CUSTOMER_PROFILE_COMPLETENESS_SQL = gold.GOLD_CTES + " SELECT attribute, unknown_rows, " \
+    "total_rows, CASE WHEN total_rows > 0 THEN unknown_rows / total_rows END AS unknown_share FROM (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS attribute, count(*) FILTER (WHERE {c} IS NULL"
+        + ("" if c == "birthday" else f" OR trim({c}) = '' OR {c} = 'n/a'")
+        + f") AS unknown_rows, count(*) AS total_rows FROM customer_rows" for c in PROFILED_CUSTOMER_ATTRIBUTES) + ")"

@@ -340,6 +340,22 @@ def customer_segments_learned(spark: SparkSession, source: str, segments: int =
                                           F.col("segment").cast("int").alias("segment"))
 
 
+def product_cost_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Each product version with the cost of the version before it and the change.
+
+    A product is its category id and product number, so a number filed under two
+    categories has two histories; versions are ordered by start date, ties by id.
+    """
+    versions = silver.silver_products(spark, source)
+    order = Window.partitionBy("cat_id", "prd_key").orderBy(
+        F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first(),
+        F.col("prd_nm").asc_nulls_first(), F.col("prd_cost").asc_nulls_first(), F.col("prd_end_dt").asc_nulls_first())
+    previous = F.lag("prd_cost").over(order)
+    return versions.select("cat_id", "prd_key", "prd_id", "prd_start_dt", "prd_end_dt", "prd_cost",
+                           previous.alias("previous_cost"),
+                           (F.col("prd_cost") - previous).alias("cost_change"))
+
+
 # Reference SQL (DuckDB dialect) over the silver and gold CTEs.
 
 _MONTH = "CAST(date_trunc('month', sls_order_dt) AS DATE)"
@@ -474,3 +490,10 @@ PRODUCT_PAIRS_SQL = gold.GOLD_CTES + """, baskets AS (
 SELECT x.product AS product_a, y.product AS product_b, count(*) AS orders
 FROM baskets x JOIN baskets y ON x.ord = y.ord AND x.product < y.product
 GROUP BY 1, 2 HAVING count(*) >= 10"""
+
+PRODUCT_COST_CHANGES_SQL = gold.GOLD_CTES + """
+SELECT cat_id, prd_key, prd_id, prd_start_dt, prd_end_dt, prd_cost,
+       lag(prd_cost) OVER w AS previous_cost, prd_cost - lag(prd_cost) OVER w AS cost_change
+FROM silver_products
+WINDOW w AS (PARTITION BY cat_id, prd_key ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST,
+             prd_nm ASC NULLS FIRST, prd_cost ASC NULLS FIRST, prd_end_dt ASC NULLS FIRST)"""
