@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import scd
 from strata.operators.keys import dense_key
-from strata.plans import gold, silver
+from strata.plans import gold, quality, silver
 from strata.sources.feeds import ingest_csv, ingest_csv_tolerant
 from strata.sources.schemas import BRONZE_SCHEMAS, FEEDS
 from strata.sources.storage import scratch_path
@@ -107,14 +107,30 @@ def publish_gold(warehouse: Warehouse) -> list[StepResult]:
     ]
 
 
+def publish_quality_report(warehouse: Warehouse, as_of: _dt.date) -> StepResult:
+    """Run every check over the current bronze, silver and gold tables and store the report."""
+    def current(layer: str, name: str) -> DataFrame:
+        return warehouse.read(layer, name).drop("dwh_create_date")
+
+    star = gold.Star(current("gold", "dim_customer"), current("gold", "dim_product"),
+                     current("silver", "crm_sales_details"))
+    report = quality.quality_report_from(
+        current("bronze", "crm_sales_details"), current("silver", "crm_cust_info"), current("silver", "crm_prd_info"),
+        star.sales, current("silver", "erp_cust_az12"), current("silver", "erp_loc_a101"),
+        current("silver", "erp_px_cat_g1v2"), star, as_of)
+    return warehouse.run_step("gold", "quality_report", lambda: warehouse.publish(report, "gold", "quality_report"))
+
+
 def refresh_warehouse(spark: SparkSession, feeds: Mapping[str, str], warehouse: Warehouse | None = None,
                       as_of: _dt.datetime = _dt.datetime(2025, 1, 1)) -> DataFrame:
-    """Run bronze, silver and gold in order and report the row count of each gold object."""
+    """Run bronze, silver and gold in order, store the quality report, and report the
+    row count of each gold object."""
     warehouse = warehouse or Warehouse(spark, scratch_path(spark, "warehouse"))
     load_bronze_feeds(warehouse, feeds)
     bronze = {name: warehouse.read("bronze", name) for name in FEEDS}
     load_silver_tables(warehouse, bronze, as_of)
     publish_gold(warehouse)
+    publish_quality_report(warehouse, as_of.date())
     parts = [spark.table(f"gold.{name}").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("object_name"), "row_count") for name in GOLD_OBJECTS]
     out = parts[0]
