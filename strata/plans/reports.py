@@ -298,22 +298,40 @@ def approx_sales_outliers(spark: SparkSession, source: str) -> DataFrame:
         "sls_ord_num", "sls_prd_key", "sls_sales", "q1", "q3")
 
 
-def product_pairs(spark: SparkSession, source: str, min_orders: int = 10) -> DataFrame:
+#: Orders with more distinct frequent products than this are split into chunks of about
+#: this many products, so pairs of one very wide order are formed by many tasks.
+PAIR_CHUNK_PRODUCTS = 64
+
+
+def product_pairs(spark: SparkSession, source: str, min_orders: int = 10,
+                  chunk_products: int = PAIR_CHUNK_PRODUCTS) -> DataFrame:
     """Pairs of products bought in at least ``min_orders`` common orders.
 
     Baskets are distinct (order, product) pairs. A pair can only reach the
     threshold when both products do, so products below it are pruned first
-    (exactly, as in Apriori) before the self-join that forms pairs per order.
+    (exactly, as in Apriori). Pairs are then formed per order by a self-join;
+    an order with more than ``chunk_products`` products is split into chunks by
+    a hash of the product, and each pair of chunks becomes its own join key, so
+    a very wide order is spread over many tasks while every pair is formed once.
     """
     s = silver.silver_sales(spark, source)
-    baskets = s.where(F.col("sls_prd_key").isNotNull()).select(
-        F.col("sls_ord_num").alias("order"), match_key("sls_prd_key").alias("product")).distinct()
+    # One shuffle by order: deduplication and order widths then need no further exchange.
+    baskets = (s.where(F.col("sls_prd_key").isNotNull())
+               .select(F.col("sls_ord_num").alias("order"), match_key("sls_prd_key").alias("product"))
+               .repartition("order").dropDuplicates(["order", "product"]))
     frequent = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("_orders")).where(
         F.col("_orders") >= min_orders).select("product")
     kept = baskets.join(frequent, "product", "left_semi")
-    a = kept.select("order", F.col("product").alias("product_a"))
-    b = kept.select("order", F.col("product").alias("product_b"))
-    pairs = a.join(b, "order").where(F.col("product_a") < F.col("product_b"))
+    width = F.count(F.lit(1)).over(Window.partitionBy("order"))
+    chunks = F.greatest(F.lit(1), F.ceil(width / chunk_products)).cast("int")
+    chunked = kept.select("order", "product", chunks.alias("_chunks")).withColumn(
+        "_chunk", F.pmod(F.xxhash64("product"), F.col("_chunks")).cast("int"))
+    every_chunk = F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))
+    a = chunked.select("order", F.col("product").alias("product_a"), F.col("_chunk").alias("_ca"),
+                       every_chunk.alias("_cb"))
+    b = chunked.select("order", F.col("product").alias("product_b"), every_chunk.alias("_ca"),
+                       F.col("_chunk").alias("_cb"))
+    pairs = a.join(b, ["order", "_ca", "_cb"]).where(F.col("product_a") < F.col("product_b"))
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).where(
         F.col("orders") >= min_orders)
 

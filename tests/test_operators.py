@@ -138,3 +138,12 @@ def test_salted_join_equals_plain_join(spark):
     salted = salted_left_join(big, small, "k", "sk", hot=[7], buckets=5)
     plain = big.join(small, F.col("k") == F.col("sk"), "left")
     assert nsorted(salted.select("k", "v", "label").collect()) == nsorted(plain.select("k", "v", "label").collect())
+
+
+def test_product_pairs_split_wide_orders_exactly(spark, data_root):
+    import os
+    from strata.plans import reports
+    folder = os.path.join(data_root, "odd")
+    whole = reports.product_pairs(spark, folder, min_orders=3, chunk_products=1000)
+    split = reports.product_pairs(spark, folder, min_orders=3, chunk_products=2)
+    assert nsorted(whole.collect()) == nsorted(split.collect())
