@@ -1,0 +1,48 @@
+"""The next row's value within a group, computed without putting a whole group in one task.
+
+``lead`` over ``Window.partitionBy(group)`` sorts each group inside a single
+task. When one group can hold a large share of all rows, this operator spreads
+it instead: rows are range-partitioned on (group, order), so a large group
+spans many partitions; each row takes its successor inside its partition, and
+the last row of a partition takes the first row of the next non-empty
+partition, found from a table of one row per partition.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from strata.sources.storage import materialize
+
+_POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
+
+
+def lead_within_group(df: DataFrame, group: str, order: Sequence[Column], value: str, out: str,
+                      partitions: int | None = None) -> DataFrame:
+    """Add ``out``: ``value`` of the next row of the same ``group`` under ``order``
+    (NULL for a group's last row). Same result as ``lead(value)`` over
+    ``partitionBy(group).orderBy(order)`` when ``order`` leaves no ties."""
+    spark = df.sparkSession
+    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    total_order = [F.col(group).asc_nulls_first(), *order]
+    tagged = materialize(
+        df.repartitionByRange(n, *total_order).sortWithinPartitions(*total_order)
+        .withColumn("_rid", F.monotonically_increasing_id()), "lead_within_group")
+    pid = F.shiftright(F.col("_rid"), _POS_BITS)
+    tagged = tagged.withColumn("_pid", pid)
+    point = F.struct(F.col(group).alias("g"), F.col(value).alias("v"))
+    in_partition = F.lead(point).over(Window.partitionBy("_pid").orderBy("_rid"))
+    firsts = tagged.groupBy("_pid").agg(F.min_by(point, F.col("_rid")).alias("_first"))
+    following = firsts.select(
+        "_pid", F.lead("_first").over(Window.orderBy("_pid")).alias("_next_first"))  # one row per partition
+    rows = tagged.withColumn("_next", in_partition).join(F.broadcast(following), "_pid")
+    nxt = F.coalesce(F.col("_next"), F.col("_next_first"))
+    same_group = nxt.getField("g").eqNullSafe(F.col(group))
+    return rows.select(*df.columns, F.when(nxt.isNotNull() & same_group, nxt.getField("v")).alias(out))
+
+
+def largest_group(df: DataFrame, group: str) -> int:
+    """Rows in the largest group (0 for an empty frame), from one partially aggregated pass."""
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    return sizes.agg(F.max("_n")).first()[0] or 0

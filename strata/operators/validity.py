@@ -5,17 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.neighbours import largest_group, lead_within_group
+
+
+#: Groups up to this many versions are dated with a window in one task each; a
+#: larger group is spread over many tasks by :func:`lead_within_group`.
+LARGE_GROUP_ROWS = 5_000_000
+
 
 def derive_validity(df: DataFrame, group: str, start: str, end: str,
-                    tie_break: Sequence[Column] = ()) -> DataFrame:
+                    tie_break: Sequence[Column] = (), large_group_rows: int | None = LARGE_GROUP_ROWS) -> DataFrame:
     """Date each version of ``group`` up to the day before the next version starts.
 
     Rows are ordered by ``start`` (then ``tie_break``) within their group; the last
     version gets a NULL ``end``, meaning it is current. Any end date the source
-    carried is replaced.
+    carried is replaced. When ``large_group_rows`` is set and some group exceeds
+    it (checked with one aggregation), the next start is found without placing
+    that group in a single task.
     """
-    w = Window.partitionBy(group).orderBy(F.col(start), *tie_break)
-    next_start = F.lead(F.col(start)).over(w)
+    order = [F.col(start).asc_nulls_first(), *tie_break]
+    if large_group_rows is not None and largest_group(df, group) > large_group_rows:
+        with_next = lead_within_group(df, group, order, start, "_next_start")
+        return with_next.withColumn(end, F.date_sub(F.col("_next_start").cast("date"), 1)).drop("_next_start")
+    next_start = F.lead(F.col(start)).over(Window.partitionBy(group).orderBy(*order))
     return df.withColumn(end, F.date_sub(next_start.cast("date"), 1))
 
 

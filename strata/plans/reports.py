@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from strata import DEFAULT_AS_OF
 from strata.functions import match_key, month_index, month_start
 from strata.operators.keys import prefix_sum
+from strata.operators.neighbours import largest_group, lead_within_group
+from strata.operators.validity import LARGE_GROUP_ROWS
 from strata.operators.quantiles import approx_quantiles, exact_quantiles, iqr_outliers
 from strata.plans import gold, silver
 
@@ -364,14 +366,17 @@ def product_cost_changes(spark: SparkSession, source: str) -> DataFrame:
     A product is its category id and product number, so a number filed under two
     categories has two histories; versions are ordered by start date, ties by id.
     """
-    versions = silver.silver_products(spark, source)
-    order = Window.partitionBy("cat_id", "prd_key").orderBy(
-        F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first(),
-        F.col("prd_nm").asc_nulls_first(), F.col("prd_cost").asc_nulls_first(), F.col("prd_end_dt").asc_nulls_first())
-    previous = F.lag("prd_cost").over(order)
-    return versions.select("cat_id", "prd_key", "prd_id", "prd_start_dt", "prd_end_dt", "prd_cost",
-                           previous.alias("previous_cost"),
-                           (F.col("prd_cost") - previous).alias("cost_change"))
+    versions = silver.silver_products(spark, source).withColumn("_product", F.struct("cat_id", "prd_key"))
+    cols = ["prd_start_dt", "prd_id", "prd_nm", "prd_cost", "prd_end_dt"]
+    if largest_group(versions, "_product") > LARGE_GROUP_ROWS:
+        # The previous version is the next one under the reversed order.
+        backwards = [F.col(c).desc_nulls_last() for c in cols]
+        versions = lead_within_group(versions, "_product", backwards, "prd_cost", "previous_cost")
+    else:
+        order = Window.partitionBy("_product").orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+        versions = versions.withColumn("previous_cost", F.lag("prd_cost").over(order))
+    return versions.select("cat_id", "prd_key", "prd_id", "prd_start_dt", "prd_end_dt", "prd_cost", "previous_cost",
+                           (F.col("prd_cost") - F.col("previous_cost")).alias("cost_change"))
 
 
 # Reference SQL (DuckDB dialect) over the silver and gold CTEs.

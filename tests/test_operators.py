@@ -147,3 +147,24 @@ def test_product_pairs_split_wide_orders_exactly(spark, data_root):
     whole = reports.product_pairs(spark, folder, min_orders=3, chunk_products=1000)
     split = reports.product_pairs(spark, folder, min_orders=3, chunk_products=2)
     assert nsorted(whole.collect()) == nsorted(split.collect())
+
+
+def test_lead_within_group_matches_window(spark):
+    from pyspark.sql import Window
+    from strata.operators.neighbours import lead_within_group
+    rng = random.Random(31)
+    # One group holds most rows, so it spans many range partitions.
+    rows = [("hot" if rng.random() < 0.7 else rng.choice(["a", "b", None]), i, rng.randint(0, 50)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, i int, v int")
+    order = [F.col("v").asc_nulls_first(), F.col("i").asc()]
+    got = lead_within_group(df, "g", order, "v", "nxt", partitions=9)
+    want = df.withColumn("nxt", F.lead("v").over(Window.partitionBy("g").orderBy(*order)))
+    assert nsorted(got.select("i", "nxt").collect()) == nsorted(want.select("i", "nxt").collect())
+
+
+def test_derive_validity_large_group_path_equals_window(spark):
+    rows = [("K" if i % 5 else "J", dt.datetime(2011, 1, 1) + dt.timedelta(days=i // 3), i) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, s timestamp_ntz, id int")
+    spread = derive_validity(df, "k", "s", "e", [F.col("id")], large_group_rows=10)
+    window = derive_validity(df, "k", "s", "e", [F.col("id")], large_group_rows=None)
+    assert nsorted(spread.select("id", "e").collect()) == nsorted(window.select("id", "e").collect())
