@@ -7,6 +7,7 @@ repeated rows and keys), so checks are exercised on data that violates them.
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import audits, gold, quality, reports, silver
 from tests.compare import assert_same_rows, duck_connection
@@ -43,3 +44,21 @@ def test_query_matches_reference_sql(spark, tables, name):
     folder, con = tables
     job, sql = CASES[name]
     assert_same_rows(job(spark, folder), con, sql)
+
+
+def test_cost_changes_large_group_path(spark, tables, monkeypatch):
+    folder, con = tables
+    monkeypatch.setattr(reports, "LARGE_GROUP_ROWS", 0)
+    assert_same_rows(reports.product_cost_changes(spark, folder), con, reports.PRODUCT_COST_CHANGES_SQL)
+
+
+def test_silver_products_large_group_path(spark, tables, monkeypatch):
+    from strata.operators import validity
+    folder, con = tables
+    monkeypatch.setattr(validity, "LARGE_GROUP_ROWS", 0)
+    from strata.sources.tables import read_feed
+    bronze = read_feed(spark, folder, "crm_prd_info")
+    tie = [F.col(c).asc_nulls_first() for c in ("prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")]
+    spread = validity.derive_validity(bronze, "prd_key", "prd_start_dt", "e", tie, large_group_rows=0)
+    window = validity.derive_validity(bronze, "prd_key", "prd_start_dt", "e", tie, large_group_rows=None)
+    assert spread.exceptAll(window).count() == 0 and window.exceptAll(spread).count() == 0
