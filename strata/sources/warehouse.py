@@ -9,6 +9,7 @@ the session catalog under one database per layer (``bronze``, ``silver``,
 """
 
 import datetime as _dt
+import json
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -130,13 +131,26 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/_audit"
 
     def record(self, layer: str, result: StepResult) -> None:
-        """Append one audit row (its own small Parquet file) for a finished step."""
-        row = (self.run_id, layer, result.table_name, result.rows, result.rejected, result.status, result.seconds,
-               result.error, _dt.datetime.now(_dt.timezone.utc))
-        self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path())
+        """Append one audit row for a finished step.
+
+        The row is a few hundred bytes, so it is written directly as its own
+        small JSON file under the audit folder rather than by a Spark job.
+        """
+        now = _dt.datetime.now(_dt.timezone.utc)
+        row = {"run_id": self.run_id, "layer": layer, "table_name": result.table_name, "rows": result.rows,
+               "rejected": result.rejected, "status": result.status, "seconds": result.seconds,
+               "error": result.error, "finished_at": now.strftime("%Y-%m-%dT%H:%M:%S.%fZ")}
+        name = f"{time.time_ns():020d}_{self.run_id}_{layer}_{result.table_name}.json"
+        path, fs = self._fs_path(f"{self.audit_path()}/{name}")
+        out = fs.create(path, False)
+        try:
+            out.write(bytearray((json.dumps(row) + "\n").encode("utf-8")))
+        finally:
+            out.close()
 
     def audit(self) -> DataFrame:
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path())
+        """Every audit row recorded under this warehouse root."""
+        return self.spark.read.schema(AUDIT_SCHEMA).json(self.audit_path())
 
     def run_step(self, layer: str, table_name: str, action) -> StepResult:
         """Run ``action() -> rows`` (or ``(rows, rejected)``), timing it and recording the outcome.
