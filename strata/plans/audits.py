@@ -67,10 +67,13 @@ def layer_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     for name in FEEDS:
         bronze = read_feed(spark, source, name)
         silver_df = silver.SILVER_TRANSFORMS[name](bronze, DEFAULT_AS_OF)
-        b = bronze.agg(F.count(F.lit(1)).alias("bronze_rows"))
-        s = silver_df.agg(F.count(F.lit(1)).alias("silver_rows"))
-        parts.append(b.crossJoin(s).select(F.lit(name).alias("table_name"), "bronze_rows", "silver_rows"))
-    rows = reduce(DataFrame.unionByName, parts)
+        for layer, df in (("bronze", bronze), ("silver", silver_df)):
+            parts.append(df.agg(F.count(F.lit(1)).alias("n")).select(
+                F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), "n"))
+    counts = reduce(DataFrame.unionByName, parts)
+    rows = counts.groupBy("table_name").agg(
+        F.sum(F.when(F.col("layer") == "bronze", F.col("n"))).alias("bronze_rows"),
+        F.sum(F.when(F.col("layer") == "silver", F.col("n"))).alias("silver_rows"))
     return rows.withColumn("removed_rows", F.col("bronze_rows") - F.col("silver_rows"))
 
 

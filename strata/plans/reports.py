@@ -257,9 +257,9 @@ def _worse_counts(rfm: DataFrame) -> DataFrame:
             (-F.col("value") if larger_is_worse else F.col("value")).alias("_order"))
         hists = h if hists is None else hists.unionByName(h)
     summed = prefix_sum(hists, ["metric", "_order"], "_n", "_before")
-    metric_start = summed.groupBy("metric").agg(F.min("_before").alias("_start"))
-    return summed.join(F.broadcast(metric_start), "metric").select(
-        "metric", "value", (F.col("_before") - F.col("_start")).alias("_worse"))
+    metric_start = summed.groupBy("metric").agg(F.min("_before").alias("_start"), F.sum("_n").alias("_total"))
+    return summed.join(F.broadcast(metric_start), "metric").select(  # one row per metric
+        "metric", "value", (F.col("_before") - F.col("_start")).alias("_worse"), "_total")
 
 
 def rfm_segments(spark: SparkSession, source: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -269,13 +269,13 @@ def rfm_segments(spark: SparkSession, source: str, as_of: _dt.date = DEFAULT_AS_
     worse value; ``w`` comes from one distributed prefix sum over value histograms.
     """
     rfm = rfm_table(silver.silver_sales(spark, source), as_of)
-    n = rfm.agg(F.count(F.lit(1)).alias("_total"))
-    scored = rfm.crossJoin(F.broadcast(n))  # a single-row aggregate
     worse = _worse_counts(rfm)
+    scored = rfm
     for i, (col, _, score) in enumerate(RFM_METRICS):
-        w = worse.where(F.col("metric") == i).select(F.col("value").alias("_v" + col), F.col("_worse").alias("_w" + col))
+        w = worse.where(F.col("metric") == i).select(
+            F.col("value").alias("_v" + col), F.col("_worse").alias("_w" + col), F.col("_total").alias("_n" + col))
         scored = scored.join(w, F.col(col).cast("long") == F.col("_v" + col), "left")
-        scored = scored.withColumn(score, (F.lit(1) + F.floor(F.col("_w" + col) * 5 / F.col("_total"))).cast("int"))
+        scored = scored.withColumn(score, (F.lit(1) + F.floor(F.col("_w" + col) * 5 / F.col("_n" + col))).cast("int"))
     return scored.select("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
