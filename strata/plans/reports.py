@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from strata import DEFAULT_AS_OF
 from strata.functions import match_key, month_index, month_start
 from strata.operators.keys import prefix_sum
-from strata.operators.neighbours import largest_group, lead_within_group
-from strata.operators.validity import LARGE_GROUP_ROWS
+from strata.operators.neighbours import lead_within_group
+from strata.operators.validity import LARGE_GROUP_ROWS, has_large_group
 from strata.operators.quantiles import approx_quantiles, exact_quantiles, iqr_outliers
 from strata.plans import gold, silver
 
@@ -368,7 +368,7 @@ def product_cost_changes(spark: SparkSession, source: str) -> DataFrame:
     """
     versions = silver.silver_products(spark, source).withColumn("_product", F.struct("cat_id", "prd_key"))
     cols = ["prd_start_dt", "prd_id", "prd_nm", "prd_cost", "prd_end_dt"]
-    if largest_group(versions, "_product") > LARGE_GROUP_ROWS:
+    if has_large_group(versions, "_product", LARGE_GROUP_ROWS):
         # The previous version is the next one under the reversed order.
         backwards = [F.col(c).desc_nulls_last() for c in cols]
         versions = lead_within_group(versions, "_product", backwards, "prd_cost", "previous_cost")

@@ -165,6 +165,6 @@ def test_lead_within_group_matches_window(spark):
 def test_derive_validity_large_group_path_equals_window(spark):
     rows = [("K" if i % 5 else "J", dt.datetime(2011, 1, 1) + dt.timedelta(days=i // 3), i) for i in range(600)]
     df = spark.createDataFrame(rows, "k string, s timestamp_ntz, id int")
-    spread = derive_validity(df, "k", "s", "e", [F.col("id")], large_group_rows=10)
+    spread = derive_validity(df, "k", "s", "e", [F.col("id")], large_group_rows=0)
     window = derive_validity(df, "k", "s", "e", [F.col("id")], large_group_rows=None)
     assert nsorted(spread.select("id", "e").collect()) == nsorted(window.select("id", "e").collect())
