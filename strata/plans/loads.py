@@ -331,8 +331,3 @@ LOAD_SILVER_ROWS_SQL = f"WITH {silver.SILVER_CTES} " + " UNION ALL ".join(
     for feed, table in (("crm_cust_info", "silver_customers"), ("crm_prd_info", "silver_products"),
                         ("crm_sales_details", "silver_sales"), ("erp_cust_az12", "silver_demographics"),
                         ("erp_loc_a101", "silver_locations"), ("erp_px_cat_g1v2", "silver_categories")))
-
-REFRESH_WAREHOUSE_SQL = gold.GOLD_CTES + """
-SELECT 'dim_customer' AS object_name, (SELECT count(*) FROM dim_customer) AS row_count
-UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product)
-UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM star_lines)"""

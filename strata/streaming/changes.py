@@ -39,14 +39,3 @@ def ingest_change_stream(spark: SparkSession, folder: str, target: str, files_pe
              .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(f"{target}/data").select(*stream.columns)
-
-
-# Reference SQL (DuckDB dialect): one cleansed row per distinct change.
-STREAM_CUSTOMER_CHANGES_SQL = """
-SELECT DISTINCT change_seq, op, change_ts, cst_id, cst_key, trim(cst_firstname) AS cst_firstname,
-       trim(cst_lastname) AS cst_lastname,
-       CASE upper(trim(cst_marital_status)) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single' ELSE 'n/a' END
-           AS cst_marital_status,
-       CASE upper(trim(cst_gndr)) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'n/a' END AS cst_gndr,
-       cst_create_date
-FROM crm_cust_changes"""

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import month_start
-from strata.plans.silver import SILVER_CTES as _SILVER_CTES
 from strata.plans.silver import cleanse_sales
 from strata.sources.feeds import CSV_OPTIONS
 from strata.sources.schemas import BRONZE_SCHEMAS
@@ -67,14 +66,3 @@ def latest_version(spark: SparkSession, folder: str) -> DataFrame:
     names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
     committed = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}/_SUCCESS"))]
     return spark.read.parquet(f"{folder}/{committed[-1]}")
-
-
-# Reference SQL (DuckDB dialect): the streams' final results equal these batch queries.
-
-
-STREAM_SALES_INGEST_SQL = f"WITH {_SILVER_CTES} SELECT * FROM silver_sales"
-
-STREAM_MONTHLY_REVENUE_SQL = f"""WITH {_SILVER_CTES}
-SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS month, CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue,
-       count(*) AS lines
-FROM silver_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1"""
