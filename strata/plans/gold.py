@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata import DEFAULT_AS_OF
 from strata.functions import NOT_AVAILABLE, match_key
+from strata.operators.columns import project_rename
 from strata.operators.joins import bounded_broadcast, loose_left_join, salted_left_join
 from strata.operators.keys import dense_key
 from strata.operators.validity import current_versions
@@ -34,6 +35,17 @@ FACT_KEYED_COLUMNS = ["order_number", "product_key", "customer_key", "order_date
                       "due_date", "sales_amount", "quantity", "price"]
 
 
+#: Source column -> business name of the customer dimension, in column order.
+CUSTOMER_NAMES = {"cst_id": "customer_id", "cst_key": "customer_number", "cst_firstname": "firstname",
+                  "cntry": "country", "cst_lastname": "last_name", "cst_marital_status": "marital_status",
+                  "_gender": "gender", "bdate": "birthday", "cst_create_date": "create_date"}
+
+#: Source column -> business name of the product dimension, in column order.
+PRODUCT_NAMES = {"prd_id": "product_id", "prd_key": "product_number", "prd_nm": "product_name",
+                 "cat_id": "category_id", "cat": "category", "subcat": "subcategory", "maintenance": "maintenance",
+                 "prd_cost": "cost", "prd_line": "product_line", "prd_start_dt": "start_date"}
+
+
 def _asc(cols) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
@@ -49,35 +61,14 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     rows = loose_left_join(customers, demo, "cst_key", "_demo_cid")
     rows = loose_left_join(rows, loc, "cst_key", "_loc_cid")
     gender = F.coalesce(F.nullif(F.col("cst_gndr"), F.lit(NOT_AVAILABLE)), F.col("gen"), F.lit(NOT_AVAILABLE))
-    return rows.select(
-        F.col("cst_id").alias("customer_id"),
-        F.col("cst_key").alias("customer_number"),
-        F.col("cst_firstname").alias("firstname"),
-        F.col("cntry").alias("country"),
-        F.col("cst_lastname").alias("last_name"),
-        F.col("cst_marital_status").alias("marital_status"),
-        gender.alias("gender"),
-        F.col("bdate").alias("birthday"),
-        F.col("cst_create_date").alias("create_date"),
-    )
+    return project_rename(rows.withColumn("_gender", gender), CUSTOMER_NAMES)
 
 
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with category, subcategory and maintenance flag."""
     cats = bounded_broadcast(categories, CATEGORY_BROADCAST_ROWS)
     rows = loose_left_join(current_versions(products, "prd_end_dt"), cats, "cat_id", "id")
-    return rows.select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("subcategory"),
-        "maintenance",
-        F.col("prd_cost").alias("cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"),
-    )
+    return project_rename(rows, PRODUCT_NAMES)
 
 
 def key_customers(rows: DataFrame) -> DataFrame:

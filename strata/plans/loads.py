@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import scd
+from strata.operators.columns import stamp_load_time
 from strata.operators.keys import dense_key
 from strata.plans import gold, quality, silver
 from strata.sources.feeds import ingest_csv, ingest_csv_tolerant
@@ -48,8 +49,8 @@ def load_bronze(spark: SparkSession, feeds: Mapping[str, str], warehouse: Wareho
 
 def stamped_silver(bronze: Mapping[str, DataFrame], as_of: _dt.datetime) -> dict[str, DataFrame]:
     """Silver tables from bronze tables, each stamped with the one load time ``as_of``."""
-    stamp = F.lit(as_of).cast("timestamp").alias("dwh_create_date")
-    return {name: silver.SILVER_TRANSFORMS[name](bronze[name], as_of.date()).select("*", stamp) for name in FEEDS}
+    return {name: stamp_load_time(silver.SILVER_TRANSFORMS[name](bronze[name], as_of.date()), as_of)
+            for name in FEEDS}
 
 
 def load_silver_tables(warehouse: Warehouse, bronze: Mapping[str, DataFrame], as_of: _dt.datetime,

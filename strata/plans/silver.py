@@ -26,6 +26,7 @@ from strata.functions import (
     repair_price,
     strip_spaces,
 )
+from strata.operators.columns import drop_null_keys, fill_missing
 from strata.operators.dedup import dedup_latest
 from strata.operators.validity import derive_validity
 from strata.sources.tables import read_feed
@@ -59,7 +60,7 @@ def cleanse_customers(bronze: DataFrame) -> DataFrame:
     """
     newest_first = [F.col("cst_create_date").desc_nulls_last()] + [
         F.col(c).desc_nulls_last() for c in CUSTOMER_COLUMNS[1:6]]
-    latest = dedup_latest(bronze.where(F.col("cst_id").isNotNull()), ["cst_id"], newest_first)
+    latest = dedup_latest(drop_null_keys(bronze, ["cst_id"]), ["cst_id"], newest_first)
     return cleanse_customer_attributes(latest)
 
 
@@ -71,13 +72,13 @@ def cleanse_products(bronze: DataFrame) -> DataFrame:
     number filed under two categories keeps two histories.
     """
     tie_break = [F.col(c).asc_nulls_first() for c in ("prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")]
-    dated = derive_validity(bronze, "prd_key", "prd_start_dt", "_end", tie_break)
+    dated = fill_missing(derive_validity(bronze, "prd_key", "prd_start_dt", "_end", tie_break), {"prd_cost": 0})
     return dated.select(
         "prd_id",
         F.replace(F.substring("prd_key", 1, 5), F.lit("-"), F.lit("_")).alias("cat_id"),
         F.substring("prd_key", 7, 1 << 30).alias("prd_key"),
         "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
+        "prd_cost",
         decode("prd_line", PRODUCT_LINE_CODES).alias("prd_line"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
         F.col("_end").alias("prd_end_dt"),
