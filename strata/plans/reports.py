@@ -338,26 +338,41 @@ def product_pairs(spark: SparkSession, source: str, min_orders: int = 10,
         F.col("orders") >= min_orders)
 
 
+def segment_model(rfm: DataFrame, segments: int = 4, seed: int = 7):
+    """Fit the segmentation: k-means on standardised log recency, frequency and spend.
+
+    Returns a fitted Spark ML pipeline whose ``transform`` adds ``segment``.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
+
+    logs = SQLTransformer(statement=(
+        "SELECT *, log1p(greatest(recency_days, 0)) AS _r, log1p(frequency) AS _f, "
+        "log1p(greatest(monetary, 0)) AS _m FROM __THIS__"))
+    stages = [logs, VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
+              StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
+              KMeans(k=segments, seed=seed, featuresCol="_x", predictionCol="segment")]
+    return Pipeline(stages=stages).fit(rfm)
+
+
+def segment_customers(rfm: DataFrame, segments: int = 4, seed: int = 7) -> DataFrame:
+    """Assign each row of a recency/frequency/monetary table to a learned segment."""
+    scored = segment_model(rfm, segments, seed).transform(rfm)
+    return scored.select("customer_id", "recency_days", "frequency", "monetary",
+                         F.col("segment").cast("int").alias("segment"))
+
+
 def customer_segments_learned(spark: SparkSession, source: str, segments: int = 4, seed: int = 7,
                               as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Behaviour segments learned by k-means on standardised log recency, frequency and spend.
+    """Behaviour segments learned from recency, frequency and spend of CRM customers.
 
     Only customers known to the CRM are segmented. Spark ML trains the model
     with distributed passes over the customer table.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-
     rfm = rfm_table(silver.silver_sales(spark, source), as_of)
     known = silver.silver_customers(spark, source).select(F.col("cst_id").alias("customer_id"))
-    rfm = rfm.join(known, "customer_id", "left_semi")
-    feats = rfm.select("*", F.log1p(F.greatest(F.col("recency_days"), F.lit(0))).alias("_r"),
-                       F.log1p("frequency").alias("_f"), F.log1p(F.greatest(F.col("monetary"), F.lit(0))).alias("_m"))
-    vec = VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw").transform(feats)
-    scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(vec).transform(vec)
-    model = KMeans(k=segments, seed=seed, featuresCol="_x", predictionCol="segment").fit(scaled)
-    return model.transform(scaled).select("customer_id", "recency_days", "frequency", "monetary",
-                                          F.col("segment").cast("int").alias("segment"))
+    return segment_customers(rfm.join(known, "customer_id", "left_semi"), segments, seed)
 
 
 def product_cost_changes(spark: SparkSession, source: str) -> DataFrame:

@@ -88,3 +88,25 @@ def test_segments_cover_known_customers_once(spark, tables):
     ids = [r.customer_id for r in rows]
     assert len(ids) == len(set(ids)) and set(ids) == want
     assert {r.segment for r in rows} <= {0, 1, 2, 3}
+
+
+def test_segments_recover_separated_groups_on_held_out_customers(spark):
+    import random
+    rng = random.Random(41)
+    # Made-up customers in three well separated behaviour groups.
+    groups = {0: (5, 40, 50_000), 1: (300, 3, 2_000), 2: (1500, 1, 50)}
+    rows = []
+    for i in range(600):
+        g = i % 3
+        r, f, m = groups[g]
+        rows.append((i, int(r * rng.uniform(0.8, 1.2)), max(1, int(f * rng.uniform(0.8, 1.2))),
+                     int(m * rng.uniform(0.8, 1.2)), g))
+    df = spark.createDataFrame(rows, "customer_id long, recency_days int, frequency long, monetary long, truth int")
+    train, held_out = df.where("customer_id % 5 != 0"), df.where("customer_id % 5 = 0")
+    model = reports.segment_model(train.drop("truth"), segments=3, seed=3)
+    predicted = model.transform(held_out).select("truth", "segment").collect()
+    by_truth = {}
+    for r in predicted:
+        by_truth.setdefault(r.truth, set()).add(r.segment)
+    assert all(len(s) == 1 for s in by_truth.values())
+    assert len({next(iter(s)) for s in by_truth.values()}) == 3
