@@ -34,11 +34,11 @@ def load_bronze_feeds(warehouse: Warehouse, feeds: Mapping[str, str]) -> list[St
     ``feeds`` maps a feed name to the path of its file (or folder of files).
     Each table is replaced by a new version; rows are counted during the write.
     """
-    results = []
+    steps = []
     for name in FEEDS:
         df = ingest_csv(warehouse.spark, feeds[name], BRONZE_SCHEMAS[name])
-        results.append(warehouse.run_step("bronze", name, lambda df=df, name=name: warehouse.publish(df, "bronze", name)))
-    return results
+        steps.append((name, lambda df=df, name=name: warehouse.publish(df, "bronze", name)))
+    return warehouse.run_batch("bronze", steps)
 
 
 def load_bronze(spark: SparkSession, feeds: Mapping[str, str], warehouse: Warehouse | None = None) -> DataFrame:
@@ -60,11 +60,9 @@ def load_silver_tables(warehouse: Warehouse, bronze: Mapping[str, DataFrame], as
     With ``text_limit`` (such as :data:`TEXT_LIMIT`), a table holding a longer
     text value fails its write and keeps its previous version.
     """
-    results = []
-    for name, df in stamped_silver(bronze, as_of).items():
-        results.append(warehouse.run_step(
-            "silver", name, lambda df=df, name=name: warehouse.publish(df, "silver", name, text_limit)))
-    return results
+    steps = [(name, lambda df=df, name=name: warehouse.publish(df, "silver", name, text_limit))
+             for name, df in stamped_silver(bronze, as_of).items()]
+    return warehouse.run_batch("silver", steps)
 
 
 def load_silver(spark: SparkSession, source: str, as_of: _dt.datetime = _dt.datetime(2025, 1, 1),
@@ -101,11 +99,11 @@ def publish_gold(warehouse: Warehouse) -> list[StepResult]:
         warehouse.publish_view("fact_sales", FACT_SALES_VIEW_SQL)
         return warehouse.spark.table("gold.fact_sales").count()
 
-    return [
-        warehouse.run_step("gold", "dim_customer", lambda: warehouse.publish(star.dim_customer, "gold", "dim_customer")),
-        warehouse.run_step("gold", "dim_product", lambda: warehouse.publish(star.dim_product, "gold", "dim_product")),
-        warehouse.run_step("gold", "fact_sales", fact_view),
-    ]
+    return warehouse.run_batch("gold", [
+        ("dim_customer", lambda: warehouse.publish(star.dim_customer, "gold", "dim_customer")),
+        ("dim_product", lambda: warehouse.publish(star.dim_product, "gold", "dim_product")),
+        ("fact_sales", fact_view),
+    ])
 
 
 def publish_quality_report(warehouse: Warehouse, as_of: _dt.date) -> StepResult:

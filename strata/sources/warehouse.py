@@ -29,9 +29,13 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("seconds", T.LongType()),
     T.StructField("error", T.StringType()),
+    T.StructField("error_class", T.StringType()),
     T.StructField("finished_at", T.TimestampType()),
 ])
 
+#: Table name of the audit row that summarises a whole batch of steps.
+BATCH = "(batch)"
+
 
 @dataclass
 class StepResult:
@@ -41,6 +45,7 @@ class StepResult:
     seconds: int
     rejected: int = 0
     error: str | None = None
+    error_class: str | None = None
 
 
 @dataclass
@@ -139,7 +144,8 @@ class Warehouse:
         now = _dt.datetime.now(_dt.timezone.utc)
         row = {"run_id": self.run_id, "layer": layer, "table_name": result.table_name, "rows": result.rows,
                "rejected": result.rejected, "status": result.status, "seconds": result.seconds,
-               "error": result.error, "finished_at": now.strftime("%Y-%m-%dT%H:%M:%S.%fZ")}
+               "error": result.error, "error_class": result.error_class,
+               "finished_at": now.strftime("%Y-%m-%dT%H:%M:%S.%fZ")}
         name = f"{time.time_ns():020d}_{self.run_id}_{layer}_{result.table_name}.json"
         path, fs = self._fs_path(f"{self.audit_path()}/{name}")
         out = fs.create(path, False)
@@ -163,13 +169,34 @@ class Warehouse:
             out = action()
         except Exception as exc:
             seconds = int(time.monotonic() - start)
-            self.record(layer, StepResult(table_name, 0, "failed", seconds, error=str(exc)[:2000]))
+            condition = exc.getCondition() if hasattr(exc, "getCondition") else type(exc).__name__
+            self.record(layer, StepResult(table_name, 0, "failed", seconds, error=str(exc)[:2000],
+                                          error_class=condition))
             raise
         rows, rejected = out if isinstance(out, tuple) else (out, 0)
         result = StepResult(table_name, rows, "ok", int(time.monotonic() - start), rejected)
         self.record(layer, result)
         return result
 
+    def run_batch(self, layer: str, steps) -> list[StepResult]:
+        """Run ``(table_name, action)`` steps in order, stopping at the first failure.
+
+        Each step is recorded by :meth:`run_step`; one more audit row named
+        ``(batch)`` records the batch's rows and whole seconds, or its failure.
+        Tables written by earlier steps stay published when a later one fails.
+        """
+        start = time.monotonic()
+        results = []
+        try:
+            for table_name, action in steps:
+                results.append(self.run_step(layer, table_name, action))
+        except Exception as exc:
+            self.record(layer, StepResult(BATCH, sum(r.rows for r in results), "failed",
+                                          int(time.monotonic() - start), error=str(exc)[:2000]))
+            raise
+        self.record(layer, StepResult(BATCH, sum(r.rows for r in results), "ok", int(time.monotonic() - start)))
+        return results
+
 
 def step_rows(spark: SparkSession, results: list[StepResult], count_name: str) -> DataFrame:
     """Audit results of one load as a small DataFrame: table_name, count, status, seconds."""
