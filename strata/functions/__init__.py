@@ -12,6 +12,7 @@ from strata.functions.codes import (
 )
 from strata.functions.dates import month_index, month_start, null_after, parse_yyyymmdd
 from strata.functions.amounts import repair_amount, repair_price
+from strata.functions.keys import category_id, prefer_source, product_number, strip_prefix, strip_separator
 from strata.functions.text import has_outer_spaces, match_key, strip_spaces
 
 __all__ = [
@@ -27,6 +28,11 @@ __all__ = [
     "month_start",
     "null_after",
     "parse_yyyymmdd",
+    "category_id",
+    "prefer_source",
+    "product_number",
+    "strip_prefix",
+    "strip_separator",
     "repair_amount",
     "repair_price",
     "has_outer_spaces",

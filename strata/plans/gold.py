@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import DEFAULT_AS_OF
-from strata.functions import NOT_AVAILABLE, match_key
+from strata.functions import NOT_AVAILABLE, match_key, prefer_source
 from strata.operators.columns import project_rename
 from strata.operators.joins import bounded_broadcast, loose_left_join, salted_left_join
 from strata.operators.keys import dense_key
@@ -60,7 +60,7 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     loc = locations.select(F.col("cid").alias("_loc_cid"), "cntry")
     rows = loose_left_join(customers, demo, "cst_key", "_demo_cid")
     rows = loose_left_join(rows, loc, "cst_key", "_loc_cid")
-    gender = F.coalesce(F.nullif(F.col("cst_gndr"), F.lit(NOT_AVAILABLE)), F.col("gen"), F.lit(NOT_AVAILABLE))
+    gender = prefer_source("cst_gndr", "gen", NOT_AVAILABLE)
     return project_rename(rows.withColumn("_gender", gender), CUSTOMER_NAMES)
 
 

@@ -18,12 +18,16 @@ from strata.functions import (
     GENDER_WORDS,
     MARITAL_STATUS_CODES,
     PRODUCT_LINE_CODES,
+    category_id,
     decode,
     normalize_country,
     null_after,
     parse_yyyymmdd,
+    product_number,
     repair_amount,
     repair_price,
+    strip_prefix,
+    strip_separator,
     strip_spaces,
 )
 from strata.operators.columns import drop_null_keys, fill_missing
@@ -31,6 +35,9 @@ from strata.operators.dedup import dedup_latest
 from strata.operators.validity import derive_validity
 from strata.sources.tables import read_feed
 
+#: Prefix of customer numbers from the legacy ERP system.
+LEGACY_CUSTOMER_PREFIX = "NAS"
+
 CUSTOMER_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname",
                     "cst_marital_status", "cst_gndr", "cst_create_date"]
 SALES_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
@@ -75,8 +82,8 @@ def cleanse_products(bronze: DataFrame) -> DataFrame:
     dated = fill_missing(derive_validity(bronze, "prd_key", "prd_start_dt", "_end", tie_break), {"prd_cost": 0})
     return dated.select(
         "prd_id",
-        F.replace(F.substring("prd_key", 1, 5), F.lit("-"), F.lit("_")).alias("cat_id"),
-        F.substring("prd_key", 7, 1 << 30).alias("prd_key"),
+        category_id("prd_key").alias("cat_id"),
+        product_number("prd_key").alias("prd_key"),
         "prd_nm",
         "prd_cost",
         decode("prd_line", PRODUCT_LINE_CODES).alias("prd_line"),
@@ -104,9 +111,8 @@ def cleanse_sales(bronze: DataFrame, strict_dates: bool = False) -> DataFrame:
 def cleanse_demographics(bronze: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """ERP demographics: legacy ``NAS`` prefix removed once, future birth dates
     cleared, gender spellings standardised. Repeats are kept."""
-    cid = F.col("cid")
     return bronze.select(
-        F.when(F.upper(cid).startswith("NAS"), F.substr(cid, F.lit(4))).otherwise(cid).alias("cid"),
+        strip_prefix("cid", LEGACY_CUSTOMER_PREFIX).alias("cid"),
         null_after("bdate", as_of).alias("bdate"),
         decode("gen", GENDER_WORDS).alias("gen"),
     )
@@ -115,7 +121,7 @@ def cleanse_demographics(bronze: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) ->
 def cleanse_locations(bronze: DataFrame) -> DataFrame:
     """ERP locations: separators removed from customer numbers, country codes named."""
     return bronze.select(
-        F.replace(F.col("cid"), F.lit("-"), F.lit("")).alias("cid"),
+        strip_separator("cid", "-").alias("cid"),
         normalize_country("cntry").alias("cntry"),
     )
 

@@ -98,3 +98,13 @@ def test_sales_repairs_read_raw_values(spark):
     df = spark.createDataFrame([r for r, _ in REPAIRS], "a int, q int, p int")
     got = df.select(repair_amount("a", "q", "p"), repair_price("a", "q", "p")).collect()
     assert [tuple(r) for r in got] == [want for _, want in REPAIRS]
+
+
+def test_key_derivations(spark):
+    from strata.functions import category_id, prefer_source, product_number, strip_prefix, strip_separator
+    df = spark.createDataFrame([("AB-CD-XY-100", "NASCU1"), ("AB", "NASNAS1"), (None, "CUNAS1")], "k string, c string")
+    got = [tuple(r) for r in df.select(category_id("k"), product_number("k"), strip_prefix("c", "NAS")).collect()]
+    assert got == [("AB_CD", "XY-100", "CU1"), ("AB", "", "NAS1"), (None, None, "CUNAS1")]
+    assert one_column(spark, ["CU-0-1"], "string", strip_separator) == ["CU01"]
+    pairs = spark.createDataFrame([("Male", "Female"), ("n/a", "Female"), ("n/a", None)], "a string, b string")
+    assert [r[0] for r in pairs.select(prefer_source("a", "b", "n/a")).collect()] == ["Male", "Female", "n/a"]
