@@ -38,8 +38,10 @@ def dense_key(df: DataFrame, order: Sequence[Column], key: str, start: int = 1,
     Equal to ``row_number() over (order by ...)`` without funnelling the table
     through one task. Rows tied under ``order`` get distinct, arbitrary keys.
     """
-    n = _partitions(df, partitions)
-    tagged = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution may merge small range partitions;
+    # it merges only neighbours, so partition order still follows the key order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    tagged = materialize(ranged.sortWithinPartitions(*order)
                          .withColumn("_row_id", F.monotonically_increasing_id()), "dense_key")
     pid = F.shiftright(F.col("_row_id"), _POS_BITS)
     pos = F.col("_row_id").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
