@@ -18,12 +18,6 @@ from strata.sources.storage import materialize
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _partition_offsets(per_partition: DataFrame, weight: str) -> DataFrame:
     # One row per partition: the window runs on a table bounded by the partition count.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -59,10 +53,9 @@ def prefix_sum(df: DataFrame, order: Sequence[str], weight: str, out: str,
     ``order`` must identify rows uniquely (as in a histogram of distinct values),
     so "before" is well defined. With weight 1 this is ``rank() - 1``.
     """
-    n = _partitions(df, partitions)
     ordered = [F.col(c) for c in order]
-    ranged = materialize(df.repartitionByRange(n, *ordered).withColumn("_pid", F.spark_partition_id()),
-                         "prefix_sum")
+    spread = df.repartitionByRange(partitions, *ordered) if partitions else df.repartitionByRange(*ordered)
+    ranged = materialize(spread.withColumn("_pid", F.spark_partition_id()), "prefix_sum")
     local_before = Window.partitionBy("_pid").orderBy(*ordered).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(local_before), F.lit(0)))
     totals = ranged.groupBy("_pid").agg(F.sum(weight).alias("_total"))
