@@ -23,12 +23,11 @@ def lead_within_group(df: DataFrame, group: str, order: Sequence[Column], value:
     """Add ``out``: ``value`` of the next row of the same ``group`` under ``order``
     (NULL for a group's last row). Same result as ``lead(value)`` over
     ``partitionBy(group).orderBy(order)`` when ``order`` leaves no ties."""
-    spark = df.sparkSession
-    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     total_order = [F.col(group).asc_nulls_first(), *order]
-    tagged = materialize(
-        df.repartitionByRange(n, *total_order).sortWithinPartitions(*total_order)
-        .withColumn("_rid", F.monotonically_increasing_id()), "lead_within_group")
+    ranged = (df.repartitionByRange(partitions, *total_order) if partitions
+              else df.repartitionByRange(*total_order))
+    tagged = materialize(ranged.sortWithinPartitions(*total_order)
+                         .withColumn("_rid", F.monotonically_increasing_id()), "lead_within_group")
     pid = F.shiftright(F.col("_rid"), _POS_BITS)
     tagged = tagged.withColumn("_pid", pid)
     point = F.struct(F.col(group).alias("g"), F.col(value).alias("v"))
