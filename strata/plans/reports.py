@@ -144,21 +144,22 @@ def category_moving_average(spark: SparkSession, source: str) -> DataFrame:
 def category_sales_trend(spark: SparkSession, source: str) -> DataFrame:
     """Least-squares slope and intercept of monthly revenue per category over 2019..2024.
 
-    With months t = 0..71 fixed, the fit needs only two sums per category,
-    sum(y) and sum((t - mean t) * y), so months without sales need no rows.
+    With months t = 0..71 fixed, the fit needs only sum(y) and sum(t * y), so months
+    without sales need no rows. Both sums are exact integers, so the result does not
+    depend on the order in which partial sums are combined.
     """
     t = month_index("sls_order_dt", TREND_START)
     totals = gold.star_from_feeds(spark, source, keyed=False).line_totals(t.alias("t"), product_cols=["category"])
     in_range = totals.where((F.col("t") >= 0) & (F.col("t") < TREND_MONTHS))
+    y = F.coalesce(F.col("revenue"), F.lit(0)).cast("long")
+    sums = in_range.groupBy(F.col("p_category").alias("category")).agg(
+        F.sum(F.col("t").cast("long") * y).alias("_sty"), F.sum(y).alias("_sy"))
     mean_t = (TREND_MONTHS - 1) / 2.0
     s_tt = sum((i - mean_t) ** 2 for i in range(TREND_MONTHS))
-    y = F.coalesce(F.col("revenue"), F.lit(0)).cast("double")
-    fit = in_range.groupBy(F.col("p_category").alias("category")).agg(
-        F.sum((F.col("t") - mean_t) * y).alias("_sty"), F.sum(y).alias("_sy"))
-    slope = F.col("_sty") / s_tt
-    mean_y = F.col("_sy") / TREND_MONTHS
-    return fit.select("category", slope.alias("slope"), (mean_y - slope * mean_t).alias("intercept"),
-                      mean_y.alias("mean_revenue"))
+    slope = (F.col("_sty").cast("double") - F.lit(mean_t) * F.col("_sy").cast("double")) / F.lit(s_tt)
+    mean_y = F.col("_sy").cast("double") / F.lit(float(TREND_MONTHS))
+    return sums.select("category", slope.alias("slope"), (mean_y - slope * F.lit(mean_t)).alias("intercept"),
+                       mean_y.alias("mean_revenue"))
 
 
 def customer_demographics_cube(spark: SparkSession, source: str) -> DataFrame:
@@ -463,9 +464,20 @@ SELECT a.category, a.month, a.revenue,
           AND b.month BETWEEN a.month - INTERVAL 2 MONTH AND a.month) / 3.0 AS moving_avg_3m
 FROM m a"""
 
-CATEGORY_SALES_TREND_SQL = gold.GOLD_CTES + """, lines AS (
+_TREND_LINES = """, lines AS (
     SELECT p_category AS category, (year(sls_order_dt) - 2019) * 12 + month(sls_order_dt) - 1 AS t, sls_sales
-    FROM star_lines WHERE sls_order_dt BETWEEN DATE '2019-01-01' AND DATE '2024-12-31'),
+    FROM star_lines WHERE sls_order_dt BETWEEN DATE '2019-01-01' AND DATE '2024-12-31')"""
+
+CATEGORY_SALES_TREND_SQL = gold.GOLD_CTES + _TREND_LINES + """,
+sums AS (SELECT category, sum(CAST(t AS BIGINT) * coalesce(sls_sales, 0)) AS sty, sum(coalesce(sls_sales, 0)) AS sy
+         FROM lines GROUP BY category)
+SELECT category, (CAST(sty AS DOUBLE) - 35.5 * CAST(sy AS DOUBLE)) / 31098.0 AS slope,
+       CAST(sy AS DOUBLE) / 72.0 - ((CAST(sty AS DOUBLE) - 35.5 * CAST(sy AS DOUBLE)) / 31098.0) * 35.5 AS intercept,
+       CAST(sy AS DOUBLE) / 72.0 AS mean_revenue
+FROM sums"""
+
+#: The same fit stated as a regression over all 72 months, zero-filled.
+CATEGORY_SALES_TREND_REGRESSION = gold.GOLD_CTES + _TREND_LINES + """,
 cats AS (SELECT DISTINCT category FROM lines),
 grid AS (SELECT category, t FROM cats, range(72) r(t)),
 y AS (SELECT g.category, g.t, CAST(coalesce(sum(l.sls_sales), 0) AS DOUBLE) AS y
