@@ -168,3 +168,17 @@ def test_derive_validity_large_group_path_equals_window(spark):
     spread = derive_validity(df, "k", "s", "e", [F.col("id")], large_group_rows=0)
     window = derive_validity(df, "k", "s", "e", [F.col("id")], large_group_rows=None)
     assert nsorted(spread.select("id", "e").collect()) == nsorted(window.select("id", "e").collect())
+
+
+def test_salted_fact_join_on_real_tables(spark, data_root):
+    import os
+    from strata.operators.joins import hot_keys, salted_left_join
+    from strata.plans import gold, silver
+    folder = os.path.join(data_root, "odd")
+    sales = silver.silver_sales(spark, folder).select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_sales")
+    dim = gold.customer_dimension_rows(spark, folder).select("customer_id", "country")
+    hot = hot_keys(sales, "sls_cust_id", min_share=0.05, fraction=0.5)
+    assert hot, "the wholesale customer should be found"
+    salted = salted_left_join(sales, dim, "sls_cust_id", "customer_id", hot=hot, buckets=8)
+    plain = sales.join(dim, F.col("sls_cust_id") == F.col("customer_id"), "left")
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
