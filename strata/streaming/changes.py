@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.plans.silver import cleanse_customer_attributes
 from strata.sources.schemas import CHANGE_LOG_SCHEMA
+from strata.streaming import start_query
 
 #: How late a change may arrive, in event time, and still be deduplicated.
 WATERMARK_DELAY = "7 days"
@@ -27,15 +28,18 @@ def change_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
     return cleanse_customer_attributes(unique, keep=CHANGE_COLUMNS)
 
 
-def ingest_change_stream(spark: SparkSession, folder: str, target: str, files_per_batch: int = 1) -> DataFrame:
+def ingest_change_stream(spark: SparkSession, folder: str, target: str, files_per_batch: int = 1,
+                         state_partitions: int | None = None) -> DataFrame:
     """Append cleansed, deduplicated changes to the table at ``target`` and return it.
 
     Runs until the files present at start are processed; the checkpoint lets a
     later call (or a restart) continue without loss or duplicates.
+    ``state_partitions`` sets the deduplication state's partitions at first start.
     """
     stream = change_stream(spark, folder, files_per_batch)
-    query = (stream.writeStream.format("parquet")
-             .option("path", f"{target}/data").option("checkpointLocation", f"{target}/_checkpoint")
-             .outputMode("append").trigger(availableNow=True).start())
+    writer = (stream.writeStream.format("parquet")
+              .option("path", f"{target}/data").option("checkpointLocation", f"{target}/_checkpoint")
+              .outputMode("append").trigger(availableNow=True))
+    query = start_query(spark, writer, state_partitions)
     query.awaitTermination()
     return spark.read.parquet(f"{target}/data").select(*stream.columns)

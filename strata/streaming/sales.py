@@ -12,6 +12,7 @@ from strata.functions import month_start
 from strata.plans.silver import cleanse_sales
 from strata.sources.feeds import CSV_OPTIONS
 from strata.sources.schemas import BRONZE_SCHEMAS
+from strata.streaming import start_query
 
 SALES_SCHEMA = BRONZE_SCHEMAS["crm_sales_details"]
 
@@ -36,14 +37,16 @@ def ingest_sales_stream(spark: SparkSession, folder: str, target: str, files_per
     return spark.read.parquet(f"{target}/data")
 
 
-def monthly_revenue_stream(spark: SparkSession, folder: str, target: str, files_per_batch: int = 8) -> DataFrame:
+def monthly_revenue_stream(spark: SparkSession, folder: str, target: str, files_per_batch: int = 8,
+                           state_partitions: int | None = None) -> DataFrame:
     """Maintain revenue and line counts per order month over arriving sales files.
 
     A streaming aggregation with no watermark, so late lines still update old
     months; its state holds one row per calendar month. After every batch the
     complete totals are written as a new version keyed by batch id (rewriting
     the same version if a batch is replayed after a restart); the newest
-    committed version is the current table.
+    committed version is the current table. ``state_partitions`` sets the
+    state's partitions at first start.
     """
     lines = sales_stream(spark, folder, files_per_batch).where(F.col("sls_order_dt").isNotNull())
     totals = lines.groupBy(month_start("sls_order_dt").alias("month")).agg(
@@ -52,8 +55,9 @@ def monthly_revenue_stream(spark: SparkSession, folder: str, target: str, files_
     def write_version(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/totals/batch={batch_id:012d}")
 
-    query = (totals.writeStream.outputMode("complete").foreachBatch(write_version)
-             .option("checkpointLocation", f"{target}/_checkpoint").trigger(availableNow=True).start())
+    writer = (totals.writeStream.outputMode("complete").foreachBatch(write_version)
+              .option("checkpointLocation", f"{target}/_checkpoint").trigger(availableNow=True))
+    query = start_query(spark, writer, state_partitions)
     query.awaitTermination()
     return latest_version(spark, f"{target}/totals")
 
