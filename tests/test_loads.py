@@ -103,3 +103,18 @@ def test_quarantine_over_length(spark):
     good, bad = quarantine_over_length(df, 50)
     assert sorted(map(tuple, good.collect()), key=str) == sorted([("a", "b"), (None, "é" * 50)], key=str)
     assert [r.x for r in bad.collect()] == ["a" * 60]
+
+
+def test_silver_load_with_text_limit_refuses_long_values(spark, data_root, warehouse):
+    from strata.sources.schemas import FEEDS, TEXT_LIMIT
+    from strata.sources.tables import read_feed
+    folder = os.path.join(data_root, "odd")
+    bronze = {name: read_feed(spark, folder, name) for name in FEEDS}
+    as_of = dt.datetime(2025, 1, 1)
+    loads.load_silver_tables(warehouse, bronze, as_of)
+    before = warehouse.read("silver", "crm_cust_info").count()
+    with pytest.raises(Exception, match="longer than 50"):
+        loads.load_silver_tables(warehouse, bronze, as_of, text_limit=TEXT_LIMIT)
+    assert warehouse.read("silver", "crm_cust_info").count() == before
+    failed = warehouse.audit().where(F.col("status") == "failed").select("table_name").collect()
+    assert {r.table_name for r in failed} >= {"(batch)"}
