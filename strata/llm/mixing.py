@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from strata.llm.expressions import words
 from strata.sources.storage import materialize
 
-#: Words in a block on average. Only one block per source and pass is cut, by a window over its rows.
+#: Words in a block on average, unless a source would have more than so many blocks. One block per
+#: source is cut, by a window over its rows; another window runs over the blocks of a source.
 BLOCK_WORDS = 200_000
+MOST_BLOCKS = 100_000
 _STEPS = 60
 
 
@@ -44,19 +46,20 @@ def find_exponent(shares: Mapping[str | None, float], target_entropy: float | No
     if (target_entropy is None) == (most_repeats is None):
         raise ValueError("give one of target_entropy and most_repeats")
 
-    def flat_enough(exponent: float) -> bool:
+    def too_flat(exponent: float) -> bool:
+        """Whether the exponent must rise to meet the target."""
         weights = tempered(shares, exponent)
-        if target_entropy is not None:
+        if most_repeats is None:
             return entropy(weights) >= target_entropy
         return max((growth * w / shares[s] for s, w in weights.items() if w), default=0) > most_repeats
 
-    if flat_enough(1.0):
+    if too_flat(1.0):
         return 1.0
-    low, high = 0.0, 1.0  # flat enough at low, if anywhere
+    low, high = 0.0, 1.0
     for _ in range(_STEPS):
         middle = (low + high) / 2
-        low, high = (middle, high) if flat_enough(middle) else (low, middle)
-    return low if target_entropy is not None else high
+        low, high = (middle, high) if too_flat(middle) else (low, middle)
+    return low if most_repeats is None else high
 
 
 def _order(*parts: Column) -> Column:
@@ -92,28 +95,23 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     exponent = find_exponent(shares, target_entropy, most_repeats, budget / corpus)
     weights = tempered(shares, exponent)
     plan = docs.sparkSession.createDataFrame(
-        [(s, weights[s], n, round(weights[s] * budget), max(1, round(n / BLOCK_WORDS)))
+        [(s, weights[s], n, round(weights[s] * budget), min(MOST_BLOCKS, max(1, round(n / BLOCK_WORDS))))
          for s, n in totals.items() if n],
         "source string, weight double, held long, budget long, blocks int")
 
-    same_source = lambda a, b: a["source"].eqNullSafe(b["source"])
     # Sources are few and documents many, so the plan is broadcast: a source of any size stays spread.
-    planned = sized.join(F.broadcast(plan), same_source(sized, plan)).drop(plan["source"])
+    planned = sized.join(F.broadcast(plan), sized["source"].eqNullSafe(plan["source"])).drop(plan["source"])
     blocked = planned.withColumn("block", F.pmod(_order("key", F.lit(0)), "blocks").cast("int"))
     passes = F.sequence(F.lit(0), F.ceil(F.col("budget") / F.col("held")).cast("int") - 1)
     blocks = blocked.groupBy("source", "block", "weight", "held", "budget").agg(F.sum("n_words").alias("block_words"))
     read = blocks.filter("budget > 0").withColumn("pass", F.explode(passes))
     before = Window.partitionBy("source", "pass").orderBy(_order("block", "pass"), "block") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    started = materialize(read.select(
-        "source", "block", "pass", "block_words",
-        (F.col("pass") * F.col("held") + F.coalesce(F.sum("block_words").over(before), F.lit(0))).alias("start"))
-        .join(F.broadcast(plan.select(F.col("source").alias("s"), F.col("budget"))), F.col("source").eqNullSafe(F.col("s")))
-        .filter("start < budget").drop("s", "budget"), "mixing")
-
-    taken = blocked.join(started.withColumnRenamed("source", "s"),
-                         F.col("source").eqNullSafe(F.col("s")) & (blocked["block"] == started["block"])) \
-        .drop("s", started["block"])
+    start = F.col("pass") * F.col("held") + F.coalesce(F.sum("block_words").over(before), F.lit(0))
+    started = materialize(read.withColumn("start", start).filter("start < budget").select(
+        F.col("source").alias("s"), F.col("block").alias("b"), "pass", "block_words", "start"), "mixing")
+
+    taken = blocked.join(started, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
     whole = taken.filter("start + block_words <= budget").withColumn(
         "at", F.col("start") + F.col("block_words") * _fraction("key", "pass"))
     within = Window.partitionBy("source", "pass", "block").orderBy(_fraction("key", "pass"), "key", "n_words") \
