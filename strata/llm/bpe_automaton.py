@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.decoders import ByteLevel
 
-from strata.llm.pieces import PieceTable, frequent_pieces
+from strata.llm.pieces import PieceTable, default_tokenizer, frequent_pieces
 
 _WORD_END = "\ue000"  # stands for the suffix of word ends; byte-level alphabets don't use it
 #: Arcs kept compiled; a full table starts anew.
@@ -187,8 +187,9 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, key: str = "doc_id",
             .mapInPandas(run, f"key {kind}, ids binary, decoded string").withColumnRenamed("key", key))
 
 
-def document_ids(spark: SparkSession, folder: str, tokenizer_file: str) -> DataFrame:
+def document_ids(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Digests of the token ids of every document and of the text decoded from them."""
-    coded = encode_and_decode(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file)
+    coded = encode_and_decode(spark.read.parquet(f"{folder}/documents.parquet"),
+                              tokenizer_file or default_tokenizer("word_bpe_49k.json"))
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -7,6 +7,7 @@ tokenizing the text.
 """
 
 import json
+import os
 import re
 from collections.abc import Callable, Mapping
 from typing import Any
@@ -22,6 +23,11 @@ LONGEST_CACHED = 64
 _TIGHT_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
+def default_tokenizer(name: str) -> str:
+    """The path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 class _LooseSpace(Exception):
     """A piece is empty or has white space at an edge, so the cut beside it isn't safe."""
 

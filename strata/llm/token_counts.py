@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.pieces import TextEncoder, frequent_pieces
+from strata.llm.pieces import TextEncoder, default_tokenizer, frequent_pieces
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text",
@@ -44,6 +44,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
                           (F.col("n_tokens") > limit).alias("over_limit"))
 
 
-def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str) -> DataFrame:
+def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and which ones exceed a context of 512 tokens."""
-    return count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file)
+    return count_tokens(spark.read.parquet(f"{folder}/documents.parquet"),
+                        tokenizer_file or default_tokenizer("byte_bpe_50k.json"))

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.pieces import TextEncoder, frequent_pieces
+from strata.llm.pieces import TextEncoder, default_tokenizer, frequent_pieces
 from strata.sources.storage import materialize, scratch_path
 
 _TABLE_MAGIC, _FOOTER_MAGIC = 0x184D2A5E, 0x8F92EAB1
@@ -167,10 +167,12 @@ def _slices(rows: pd.DataFrame, size: int) -> Iterable[pd.DataFrame]:
     return (rows.iloc[at:at + size] for at in range(0, len(rows), size))
 
 
-def document_token_files(spark: SparkSession, folder: str, tokenizer_file: str, end_id: int = 2) -> DataFrame:
+def document_token_files(spark: SparkSession, folder: str, tokenizer_file: str | None = None,
+                         end_id: int = 2) -> DataFrame:
     """Write every document's token ids to files in the shared folder; report what the files hold."""
     out = scratch_path(spark, "token_files")
-    index = write_token_files(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file, out, end_id)
+    index = write_token_files(spark.read.parquet(f"{folder}/documents.parquet"),
+                              tokenizer_file or default_tokenizer("byte_bpe_50k.json"), out, end_id)
     stored = read_token_files(index.select("doc_id", "file", "position", "n_tokens", "start"), out)
     return stored.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                          F.crc32("ids").alias("ids_crc32"))
