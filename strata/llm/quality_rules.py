@@ -77,15 +77,8 @@ def _words_in_repeats(hashes: Column) -> Column:
     return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(covered)
 
 
-def with_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``_text`` (a null text is empty) and its ``_words``, which the measures read."""
-    held = docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
-    return held.withColumn("_words", words(F.col("_text")))
-
-
-def measures() -> dict[str, Column]:
-    """What the rules look at, as expressions over the columns that :func:`with_words` adds."""
-    text, word_list = F.col("_text"), F.col("_words")
+def measures(text: Column, word_list: Column) -> dict[str, Column]:
+    """What the rules look at. ``text`` is not null, and ``word_list`` holds its words."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return {
         "n_words": F.size(word_list).cast("long"),
@@ -95,11 +88,19 @@ def measures() -> dict[str, Column]:
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long"),
         # Words that only say the one before them again.
-        "n_stutters": F.size(F.filter(word_list, lambda w, i: (i > 0) & (w == F.get(word_list, i - 1)))).cast("long"),
+        "n_stutters": let(word_list, lambda held: F.size(F.filter(
+            held, lambda w, i: (i > 0) & (w == F.get(held, i - 1))))).cast("long"),
         "n_repeat_words": let(_window_hashes(word_list), _words_in_repeats).cast("long"),
     }
 
 
+def _judge(text: str, verdict: Callable[[dict[str, Column]], Column]) -> Column:
+    """``verdict`` over the measures of column ``text``, whose words are split once."""
+    whole = F.coalesce(F.col(text), F.lit(""))
+    return let(F.struct(whole.alias("text"), words(whole).alias("words")),
+               lambda held: verdict(measures(held["text"], held["words"])))
+
+
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text",
                 sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """``rules`` by rejected documents per second on a sample of about ``sample_rows`` rows."""
@@ -108,18 +109,17 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "tex
         return list(rules)
     sample = materialize(
         docs.select(text).sample(fraction=min(1.0, sample_rows / total), seed=1), "rule_sample")
-    found = measures()
 
-    def timed(condition: Column) -> tuple[int, float]:
+    def timed(condition: Callable[[dict[str, Column]], Column]) -> tuple[int, float]:
         began = time.perf_counter()
-        rejected = with_words(sample, text).agg(F.count_if(condition)).first()[0]
+        rejected = sample.agg(F.count_if(_judge(text, condition))).first()[0]
         return rejected, time.perf_counter() - began
 
-    timed(F.size("_words") < 0)  # the first run also compiles code
-    _, idle = timed(F.size("_words") < 0)
+    timed(lambda m: m["n_words"] < 0)  # the first run also compiles code
+    _, idle = timed(lambda m: m["n_words"] < 0)
     gain = {}
     for rule in rules:
-        rejected, seconds = timed(rule.rejects(found))
+        rejected, seconds = timed(rule.rejects)
         gain[rule.name] = rejected / max(seconds - idle, 0.001)
     return sorted(rules, key=lambda rule: -gain[rule.name])
 
@@ -136,19 +136,21 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text"
     """The documents that pass every rule, with their own columns.
 
     A null or empty text has no words and is rejected as too short. Repeated rows are judged
-    alike. An empty table stays empty. Columns named ``_text`` or ``_words`` are not allowed.
+    alike. An empty table stays empty.
     """
     ordered = order_rules(docs, rules, text)
-    return with_words(docs, text).filter(passes(ordered, measures())).select(*[docs[c] for c in docs.columns])
+    return docs.filter(_judge(text, lambda found: passes(ordered, found)))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document: what the rules saw and whether it is kept."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     ordered = order_rules(docs)
-    found = measures()
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    split = texts.withColumn("words", words(F.col("text")))
+    found = measures(F.col("text"), F.col("words"))
     shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
-    measured = with_words(docs).select("doc_id", "_text", "_words", *[found[name].alias(name) for name in shown])
+    measured = split.select("*", *[found[name].alias(name) for name in shown])
     values = {**found, **{name: F.col(name) for name in shown}}
     base_failed = ~passes([rule for rule in ordered if rule.base], values)
     judged = measured.withColumn("base_failed", base_failed)
