@@ -160,11 +160,13 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", s
                      radius: int = 2) -> DataFrame:
     """One document of each near-copy group, the one with the smallest key, with its own columns.
 
-    Of rows that repeat this key, one stays. Rows with a null key stay only if the whole group has none.
+    Of rows that repeat this key, one stays. Rows with a null key can't be told apart and all stay.
     """
-    named = group_near_copies(docs, key, text, shingle, radius)
-    first = named.filter(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_first")).distinct()
-    return docs.join(first, docs[key].eqNullSafe(first["_first"]), "left_semi").dropDuplicates([key])
+    keyed = docs.filter(F.col(key).isNotNull())
+    named = group_near_copies(keyed, key, text, shingle, radius)
+    first = named.filter(F.col(key) == F.col("component_id")).select(key)
+    # The join leaves rows dealt out and sorted by key, which is what dropping repeats needs.
+    return keyed.join(first, key, "left_semi").dropDuplicates([key]).unionByName(docs.filter(F.col(key).isNull()))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
