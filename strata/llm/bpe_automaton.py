@@ -173,11 +173,11 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, key: str = "doc_id",
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = AutomatonTokenizer(shared.value[0])
-        pieces = PieceTable(lambda piece: pack(coder.encode(piece)), shared.value[1], tight=False)
+        pieces = PieceTable(lambda pieces: [pack(coder.encode(p)) for p in pieces], shared.value[1], tight=False)
         for batch in batches:
             for at in range(0, len(batch), 256):  # decoded texts are longer than their sources
                 part = batch.iloc[at:at + 256]
-                ids = [b"".join(map(pieces.__getitem__, t.replace("\n", " ").split(" "))) if by_piece
+                ids = [b"".join(pieces.values_of(t.replace("\n", " ").split(" "))) if by_piece
                        else pack(coder.encode(t)) for t in part["text"]]
                 decoded = [coder.decode(np.frombuffer(i, "<u4").tolist()) for i in ids]
                 yield pd.DataFrame({"key": part["key"], "ids": ids, "decoded": decoded})

@@ -9,14 +9,14 @@ tokenizing the text.
 import json
 import os
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Pieces that a worker keeps besides the frequent ones; a full table starts anew.
+#: Pieces that a task keeps, besides those of the text at hand; a full table starts anew.
 CACHED_PIECES = 500_000
 #: Longer pieces are encoded each time, so that a table's size in bytes is bounded too.
 LONGEST_CACHED = 64
@@ -32,24 +32,31 @@ class _LooseSpace(Exception):
     """A piece is empty or has white space at an edge, so the cut beside it isn't safe."""
 
 
-class PieceTable(dict):
-    """``piece -> encode(piece)``: frequent pieces always, others as they come up."""
+class PieceTable:
+    """Values of pieces: frequent ones always, others as they come up.
 
-    def __init__(self, encode: Callable[[str], Any], frequent: Mapping[str, Any], limit: int = CACHED_PIECES,
-                 tight: bool = True):
-        super().__init__(frequent)
-        self._encode, self._frequent, self._limit, self._tight = encode, frequent, limit, tight
+    ``encode_all`` gives the values of a list of pieces. ``tight`` refuses pieces with white space
+    at an edge, and empty ones.
+    """
 
-    def __missing__(self, piece: str) -> Any:
-        if self._tight and (not piece or piece[0].isspace() or piece[-1].isspace()):
-            raise _LooseSpace
-        value = self._encode(piece)
-        if len(piece) <= LONGEST_CACHED:
-            if len(self) >= self._limit + len(self._frequent):
-                self.clear()
-                self.update(self._frequent)
-            self[piece] = value
-        return value
+    def __init__(self, encode_all: Callable[[list[str]], Iterable[Any]], frequent: Mapping[str, Any],
+                 tight: bool = True, limit: int = CACHED_PIECES):
+        self._held = dict(frequent)
+        self._encode_all, self._frequent, self._tight, self._limit = encode_all, frequent, tight, limit
+
+    def values_of(self, pieces: list[str]) -> list[Any]:
+        if len(self._held) > self._limit:
+            self._held = dict(self._frequent)
+        missing = list(set(pieces).difference(self._held))
+        if missing:
+            if self._tight and any(not p or p[0].isspace() or p[-1].isspace() for p in missing):
+                raise _LooseSpace
+            self._held.update(zip(missing, self._encode_all(missing)))
+        found = list(map(self._held.__getitem__, pieces))
+        for piece in missing:
+            if len(piece) > LONGEST_CACHED:
+                del self._held[piece]
+        return found
 
 
 def splits_at_spaces(tokenizer_json: str) -> bool:
@@ -67,30 +74,34 @@ class TextEncoder:
 
     def __init__(self, tokenizer_json: str, value: Callable[[list[int]], Any],
                  frequent: Mapping[str, Any] | None = None):
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._encode = lambda text: value(tokenizer.encode(text, add_special_tokens=False).ids)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        self._tokenizer, self._value = Tokenizer.from_str(tokenizer_json), value
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._cut = splits_at_spaces(tokenizer_json)
-        self._after_space = PieceTable(lambda piece: self._encode(" " + piece), frequent or {})
-        self._first = PieceTable(self._encode, {}, CACHED_PIECES // 10)
+        self._after_space = PieceTable(lambda pieces: self._encode([" " + p for p in pieces]), frequent or {})
+
+    def _encode(self, texts: list[str]) -> list[Any]:
+        return [self._value(e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def after_space(self, piece: str) -> Any:
-        """The value of ``piece`` where a single space comes before it."""
-        return self._after_space[piece]
+    def after_space(self, pieces: list[str]) -> dict[str, Any]:
+        """The value of each piece where a single space comes before it."""
+        return dict(zip(pieces, self._after_space.values_of(pieces)))
 
     def values(self, text: str) -> list[Any]:
         """Values of the pieces of ``text`` in order; none for an empty text."""
         if not text:
             return []
         if not self._cut:
-            return [self._encode(text)]
+            return self._encode([text])
         first, *rest = text.split(" ")
-        try:
-            return [self._first[first], *map(self._after_space.__getitem__, rest)]
-        except _LooseSpace:
-            first, *rest = _TIGHT_SPACE.split(text)
-            return [self._encode(first), *(self._encode(" " + piece) for piece in rest)]
+        if first and not first[-1].isspace():
+            try:
+                return self._encode([first]) + self._after_space.values_of(rest)
+            except _LooseSpace:
+                pass
+        first, *rest = _TIGHT_SPACE.split(text)
+        return self._encode([first, *(" " + piece for piece in rest)])
 
 
 def frequent_pieces(docs: DataFrame, text: str, pieces: int = 50_000, sample_rows: int = 5_000) -> list[str]:

@@ -25,8 +25,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     """
     spec = Path(tokenizer_file).read_text(encoding="utf-8")
     spark = docs.sparkSession
-    warm = TextEncoder(spec, len)
-    counts = {piece: warm.after_space(piece) for piece in frequent_pieces(docs, text)}
+    counts = TextEncoder(spec, len).after_space(frequent_pieces(docs, text))
     shared = spark.sparkContext.broadcast((spec, counts))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -105,13 +105,13 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     table has an empty index.
     """
     spec = Path(tokenizer_file).read_text(encoding="utf-8")
-    pack = lambda ids: np.array(ids, "<u4").tobytes()
-    warm = TextEncoder(spec, pack)
-    frequent = {piece: warm.after_space(piece) for piece in frequent_pieces(docs, text)}
+    pack = lambda ids: struct.pack(f"<{len(ids)}I", *ids)
+    frequent = TextEncoder(spec, pack).after_space(frequent_pieces(docs, text))
     shared = docs.sparkSession.sparkContext.broadcast((spec, frequent))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = TextEncoder(shared.value[0], pack, shared.value[1]), pack([end_id])
+        encoder = TextEncoder(shared.value[0], pack, shared.value[1])
+        end = pack([end_id])
         part, out, at = TaskContext.get().partitionId(), None, 0
         for batch in batches:
             if out is None:
