@@ -12,11 +12,12 @@ def repair_amount(amount: str, quantity: str, price: str) -> Column:
     """Line amount: ``quantity * |price|`` when the amount is missing, not positive, or
     known to differ from that product; otherwise the amount as delivered.
 
-    A positive amount with an unknown price stays, because the comparison is unknown.
+    A positive amount with an unknown price stays, because the comparison is unknown. A
+    product too large for the amount's type is stored as NULL.
     """
     a, q, p = F.col(amount), F.col(quantity), F.col(price)
-    expected = q * F.abs(p)
-    return F.when(a.isNull() | (a <= 0) | (a != expected), expected).otherwise(a)
+    expected = q.cast("long") * F.abs(p.cast("long"))
+    return F.when(a.isNull() | (a <= 0) | (a != expected), expected.try_cast("int")).otherwise(a)
 
 
 def repair_price(amount: str, quantity: str, price: str) -> Column:

@@ -27,5 +27,8 @@ def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 
 
 def stamp_load_time(df: DataFrame, as_of: _dt.datetime, column: str = "dwh_create_date") -> DataFrame:
-    """Add the load time of the run as a timestamp column on every row."""
-    return df.withColumn(column, F.lit(as_of).cast("timestamp"))
+    """Add the load time of the run as a timestamp column on every row.
+
+    A time without a zone is in the session's time zone, whatever the machine's own is.
+    """
+    return df.withColumn(column, F.lit(as_of.isoformat(sep=" ")).cast("timestamp"))

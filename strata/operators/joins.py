@@ -6,17 +6,6 @@ from pyspark.sql import functions as F
 from strata.functions.text import match_key
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unmarked and joins by shuffle, so broadcast size never grows with the data.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def loose_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Left outer equi-join on business keys compared ignoring letter case and
     trailing spaces. Every matching right row yields a row; NULL keys never match."""
@@ -26,24 +15,26 @@ def loose_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
     return joined.drop(lk, rk)
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float | None = None, fraction: float = 0.02,
-             max_keys: int = 256, seed: int = 17) -> list:
+def hot_keys(df: DataFrame, key: str, min_share: float | None = None, fraction: float = 0.02, seed: int = 17) -> list:
     """Keys holding at least ``min_share`` of ``df``'s rows, estimated from a sample.
 
-    By default a key is hot when it alone would fill twice an average shuffle
-    partition (and at least 1% of the rows). At most ``max_keys`` keys are
-    returned (the most frequent), so the list stays small however the data
-    grows; NULL keys never join and are not reported.
+    By default a key is hot when it alone would fill twice an average shuffle partition, so there
+    are at most half as many hot keys as partitions. NULL keys are not reported.
     """
     if min_share is None:
-        partitions = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        min_share = max(0.01, 2.0 / partitions)
+        min_share = 2.0 / max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
     total = sample.count()
     if total == 0:
         return []
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_share * total)
-    return [r[0] for r in counts.orderBy(F.col("_n").desc()).limit(max_keys).collect()]
+    return [r[0] for r in counts.collect()]
+
+
+def salted_loose_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str) -> DataFrame:
+    """:func:`loose_left_join` that spreads hot and NULL keys of ``big`` over many tasks."""
+    return salted_left_join(big.withColumn("_lk", match_key(big_key)), small.withColumn("_rk", match_key(small_key)),
+                            "_lk", "_rk").drop("_lk", "_rk")
 
 
 def salted_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
@@ -55,6 +46,7 @@ def salted_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key:
     (deterministic, so retried tasks route rows identically); the ``small`` rows
     of hot keys are repeated once per salt. Other keys use salt 0 and join as
     usual. Each ``big`` row still meets every matching ``small`` row exactly once.
+    NULL keys match nothing and are spread too, unless ``null_safe`` makes them keys.
     ``extra`` adds a condition to the join; ``null_safe`` makes NULL keys match.
     """
     hot = hot_keys(big, big_key) if hot is None else hot
@@ -62,11 +54,12 @@ def salted_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key:
                   else F.col(big_key) == F.col(small_key))
     if extra is not None:
         keys_match = keys_match & extra
-    if not hot:
+    if null_safe and not hot:
         return big.join(small, keys_match, how)
     spark = big.sparkSession
     buckets = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    salt = F.when(F.col(big_key).isin(hot), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets)))
+    spread_out = F.col(big_key).isin(hot) if null_safe else F.col(big_key).isin(hot) | F.col(big_key).isNull()
+    salt = F.when(spread_out, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets)))
     salted_big = big.withColumn("_salt", salt.otherwise(F.lit(0)).cast("int"))
     spread = F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     salted_small = small.withColumn("_small_salt", F.explode(spread))

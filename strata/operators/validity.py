@@ -5,47 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.neighbours import largest_group, lead_within_group
-from strata.sources.storage import input_bytes
-
-
-#: Groups up to this many versions are dated with a window in one task each; a
-#: larger group is spread over many tasks by :func:`lead_within_group`.
-LARGE_GROUP_ROWS = 5_000_000
-
-#: Inputs smaller than this are sorted comfortably by one task whatever their
-#: groups, so their group sizes are not checked.
-LARGE_INPUT_BYTES = 256 * 1024 * 1024
-
-
-def has_large_group(df: DataFrame, group: str, limit: int | None) -> bool:
-    """Whether some group of ``df`` exceeds ``limit`` rows.
-
-    File sizes are checked first from metadata; only a large input pays for the
-    aggregation that finds the largest group. A ``limit`` of 0 treats any
-    non-empty input as large; ``None`` never does.
-    """
-    if limit is None:
-        return False
-    if limit > 0 and input_bytes(df) < LARGE_INPUT_BYTES:
-        return False
-    return largest_group(df, group) > limit
-
 
 def derive_validity(df: DataFrame, group: str, start: str, end: str,
-                    tie_break: Sequence[Column] = (), large_group_rows: int | None = LARGE_GROUP_ROWS) -> DataFrame:
+                    tie_break: Sequence[Column] = ()) -> DataFrame:
     """Date each version of ``group`` up to the day before the next version starts.
 
     Rows are ordered by ``start`` (then ``tie_break``) within their group; the last
     version gets a NULL ``end``, meaning it is current. Any end date the source
-    carried is replaced. When ``large_group_rows`` is set and some group exceeds
-    it (checked with one aggregation), the next start is found without placing
-    that group in a single task.
+    carried is replaced. A group holds the versions of one thing, so it is small.
     """
     order = [F.col(start).asc_nulls_first(), *tie_break]
-    if has_large_group(df, group, large_group_rows):
-        with_next = lead_within_group(df, group, order, start, "_next_start")
-        return with_next.withColumn(end, F.date_sub(F.col("_next_start").cast("date"), 1)).drop("_next_start")
     next_start = F.lead(F.col(start)).over(Window.partitionBy(group).orderBy(*order))
     return df.withColumn(end, F.date_sub(next_start.cast("date"), 1))
 

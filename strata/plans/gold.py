@@ -17,14 +17,11 @@ from pyspark.sql import functions as F
 from strata import DEFAULT_AS_OF
 from strata.functions import NOT_AVAILABLE, match_key, prefer_source
 from strata.operators.columns import project_rename
-from strata.operators.joins import bounded_broadcast, loose_left_join, salted_left_join
+from strata.operators.joins import loose_left_join, salted_left_join, salted_loose_left_join
 from strata.operators.keys import dense_key
 from strata.operators.validity import current_versions
 from strata.plans import silver
 
-#: The category lookup is broadcast when it has at most this many rows.
-CATEGORY_BROADCAST_ROWS = 100_000
-
 DIM_CUSTOMER_COLUMNS = ["customer_key", "customer_id", "customer_number", "firstname", "country",
                         "last_name", "marital_status", "gender", "birthday", "create_date"]
 DIM_PRODUCT_COLUMNS = ["product_key", "product_id", "product_number", "product_name", "category_id",
@@ -66,8 +63,7 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
 
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with category, subcategory and maintenance flag."""
-    cats = bounded_broadcast(categories, CATEGORY_BROADCAST_ROWS)
-    rows = loose_left_join(current_versions(products, "prd_end_dt"), cats, "cat_id", "id")
+    rows = loose_left_join(current_versions(products, "prd_end_dt"), categories, "cat_id", "id")
     return project_rename(rows, PRODUCT_NAMES)
 
 
@@ -100,9 +96,9 @@ class Star:
         """
         cust = self.dim_customer.select([F.col(c).alias("c_" + c) for c in self.dim_customer.columns])
         prod = self.dim_product.select([F.col(c).alias("p_" + c) for c in self.dim_product.columns])
-        # Customer ids can be heavily skewed (a wholesale account), so hot ids are salted.
+        # A wholesale customer or a best-seller may hold a large part of all lines, so hot keys are salted.
         rows = salted_left_join(self.sales, cust, "sls_cust_id", "c_customer_id")
-        return loose_left_join(rows, prod, "sls_prd_key", "p_product_number")
+        return salted_loose_left_join(rows, prod, "sls_prd_key", "p_product_number")
 
     def fact_sales(self) -> DataFrame:
         """Order-line fact with natural keys taken from the matched dimension rows."""

@@ -26,6 +26,11 @@ from strata.sources.warehouse import StepResult, Warehouse, step_rows
 TRACKED_CUSTOMER_COLUMNS = ["cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
 
 
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """A new warehouse that leaves the session catalog alone."""
+    return Warehouse(spark, scratch_path(spark, "warehouse"), in_catalog=False)
+
+
 # -- bronze, silver, gold --------------------------------------------------------------
 
 def load_bronze_feeds(warehouse: Warehouse, feeds: Mapping[str, str]) -> list[StepResult]:
@@ -43,7 +48,7 @@ def load_bronze_feeds(warehouse: Warehouse, feeds: Mapping[str, str]) -> list[St
 
 def load_bronze(spark: SparkSession, feeds: Mapping[str, str], warehouse: Warehouse | None = None) -> DataFrame:
     """Load the six feed files into bronze; one audit row per feed (table_name, rows_loaded, status, seconds)."""
-    warehouse = warehouse or Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse = warehouse or scratch_warehouse(spark)
     return step_rows(spark, load_bronze_feeds(warehouse, feeds), "rows_loaded")
 
 
@@ -68,10 +73,14 @@ def load_silver_tables(warehouse: Warehouse, bronze: Mapping[str, DataFrame], as
 def load_silver(spark: SparkSession, source: str, as_of: _dt.datetime = _dt.datetime(2025, 1, 1),
                 warehouse: Warehouse | None = None) -> DataFrame:
     """Cleanse the bronze tables in ``source`` into silver; one audit row per table
-    (table_name, rows_written, status, seconds)."""
-    warehouse = warehouse or Warehouse(spark, scratch_path(spark, "warehouse"))
+    (table_name, rows_written, status, seconds). A warehouse that has gold objects gets
+    them rebuilt from the new silver tables."""
+    warehouse = warehouse or scratch_warehouse(spark)
     bronze = {name: read_feed(spark, source, name) for name in FEEDS}
-    return step_rows(spark, load_silver_tables(warehouse, bronze, as_of), "rows_written")
+    loaded = load_silver_tables(warehouse, bronze, as_of)
+    if warehouse.current_path("gold", "dim_customer"):
+        publish_gold(warehouse)
+    return step_rows(spark, loaded, "rows_written")
 
 
 #: The gold fact as a catalog view over the current silver sales and gold dimensions.
@@ -92,18 +101,20 @@ def publish_gold(warehouse: Warehouse) -> list[StepResult]:
     def current(name: str) -> DataFrame:
         return warehouse.read("silver", name).drop("dwh_create_date")
 
-    star = gold.build_star(current("crm_cust_info"), current("crm_prd_info"), current("crm_sales_details"),
-                           current("erp_cust_az12"), current("erp_loc_a101"), current("erp_px_cat_g1v2"))
+    def customers() -> int:
+        rows = gold.customer_rows(current("crm_cust_info"), current("erp_cust_az12"), current("erp_loc_a101"))
+        return warehouse.publish(gold.key_customers(rows), "gold", "dim_customer")
+
+    def products() -> int:
+        rows = gold.product_rows(current("crm_prd_info"), current("erp_px_cat_g1v2"))
+        return warehouse.publish(gold.key_products(rows), "gold", "dim_product")
 
     def fact_view() -> int:
         warehouse.publish_view("fact_sales", FACT_SALES_VIEW_SQL)
         return warehouse.spark.table("gold.fact_sales").count()
 
     return warehouse.run_batch("gold", [
-        ("dim_customer", lambda: warehouse.publish(star.dim_customer, "gold", "dim_customer")),
-        ("dim_product", lambda: warehouse.publish(star.dim_product, "gold", "dim_product")),
-        ("fact_sales", fact_view),
-    ])
+        ("dim_customer", customers), ("dim_product", products), ("fact_sales", fact_view)])
 
 
 def publish_quality_report(warehouse: Warehouse, as_of: _dt.date) -> StepResult:
@@ -141,7 +152,7 @@ def refresh_warehouse(spark: SparkSession, feeds: Mapping[str, str], warehouse:
 def ingest_sales_tolerant(spark: SparkSession, path: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load a sales feed file tolerantly: good lines to bronze, malformed lines to
     ``bronze.crm_sales_details_rejects``; returns the rejects."""
-    warehouse = warehouse or Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse = warehouse or scratch_warehouse(spark)
     rows, rejects = ingest_csv_tolerant(spark, path, BRONZE_SCHEMAS["crm_sales_details"])
 
     def write():
@@ -155,6 +166,13 @@ def ingest_sales_tolerant(spark: SparkSession, path: str, warehouse: Warehouse |
 
 # -- incremental and batch loads --------------------------------------------------------
 
+def stored_mark(warehouse: Warehouse, name: str, initial_mark: _dt.date) -> _dt.date:
+    """The high-water mark of extract ``name``, or ``initial_mark`` before its first run."""
+    if warehouse.current_path("state", f"{name}_mark") is None:
+        return initial_mark
+    return warehouse.read("state", f"{name}_mark").first()["mark"]
+
+
 def extract_incremental(warehouse: Warehouse, df: DataFrame, column: str, name: str,
                         initial_mark: _dt.date) -> DataFrame:
     """Extract rows with ``column`` past the stored high-water mark, then advance the mark.
@@ -164,9 +182,7 @@ def extract_incremental(warehouse: Warehouse, df: DataFrame, column: str, name:
     nothing was extracted). A run that fails earlier leaves the mark as it was.
     """
     spark = warehouse.spark
-    mark = initial_mark
-    if warehouse.current_path("state", f"{name}_mark") is not None:
-        mark = warehouse.read("state", f"{name}_mark").first()["mark"]
+    mark = stored_mark(warehouse, name, initial_mark)
     path, _ = warehouse.write(df.where(F.col(column) > F.lit(mark)), "extracts", name)
     extracted = spark.read.parquet(path)
     latest = extracted.agg(F.max(column).alias("m")).first()["m"]
@@ -178,18 +194,20 @@ def extract_incremental(warehouse: Warehouse, df: DataFrame, column: str, name:
 def extract_incremental_sales(spark: SparkSession, source: str, initial_mark: _dt.date = _dt.date(2024, 6, 30),
                               warehouse: Warehouse | None = None) -> DataFrame:
     """Silver sales lines ordered after the stored mark (first run: ``initial_mark``)."""
-    warehouse = warehouse or Warehouse(spark, scratch_path(spark, "warehouse"))
-    return extract_incremental(warehouse, silver.silver_sales(spark, source), "sls_order_dt", "sales", initial_mark)
+    warehouse = warehouse or scratch_warehouse(spark)
+    mark = stored_mark(warehouse, "sales", initial_mark)
+    # The integer date filters the Parquet scan; the parsed date is the exact rule.
+    recent = read_feed(spark, source, "crm_sales_details").where(F.col("sls_order_dt") > int(mark.strftime("%Y%m%d")))
+    return extract_incremental(warehouse, silver.cleanse_sales(recent), "sls_order_dt", "sales", initial_mark)
 
 
 def load_batch(df: DataFrame, target: str, batch_col: str, batch_id: int) -> None:
     """Write ``df`` as batch ``batch_id`` of a target partitioned by ``batch_col``.
 
-    Dynamic partition overwrite replaces only that batch's partition, so replaying
-    a batch replaces it instead of appending it twice.
+    The batch's own folder is overwritten, so replaying a batch replaces it, also if it has
+    become empty.
     """
-    (df.withColumn(batch_col, F.lit(batch_id)).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(batch_col).parquet(target))
+    df.write.mode("overwrite").parquet(f"{target}/{batch_col}={batch_id}")
 
 
 def load_append_sales(spark: SparkSession, source: str, years=range(2019, 2025), replay=(2023,),
@@ -219,7 +237,7 @@ def _rewrite(warehouse: Warehouse, name: str, df: DataFrame) -> DataFrame:
 
 def load_scd0_customers(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Add customers new in the later extract; existing customers never change."""
-    warehouse = warehouse or Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse = warehouse or scratch_warehouse(spark)
     old, new = _customer_snapshots(spark, source)
     target = _rewrite(warehouse, "customers_scd0", old)
     return _rewrite(warehouse, "customers_scd0", scd.insert_new(target, new, ["cst_id"]))
@@ -227,7 +245,7 @@ def load_scd0_customers(spark: SparkSession, source: str, warehouse: Warehouse |
 
 def load_upsert_customers(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The later extract overwrites and adds customers; surrogate keys are kept."""
-    warehouse = warehouse or Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse = warehouse or scratch_warehouse(spark)
     old, new = _customer_snapshots(spark, source)
     target = _rewrite(warehouse, "customers_scd1", dense_key(old, [F.col("cst_id").asc()], "customer_key"))
     merged = scd.upsert(target, new, ["cst_id"], "customer_key")
@@ -238,7 +256,7 @@ def load_scd2_customers(spark: SparkSession, source: str, first_load: _dt.date =
                         second_load: _dt.date = _dt.date(2025, 1, 31),
                         warehouse: Warehouse | None = None) -> DataFrame:
     """Type 2 history over two customer extracts loaded on two dates."""
-    warehouse = warehouse or Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse = warehouse or scratch_warehouse(spark)
     old, new = _customer_snapshots(spark, source)
     history = _rewrite(warehouse, "customers_scd2", scd.open_versions(old, first_load))
     updated = scd.apply_scd2(history, new, ["cst_id"], TRACKED_CUSTOMER_COLUMNS, second_load)
@@ -255,7 +273,7 @@ def capture_customer_changes(spark: SparkSession, source: str) -> DataFrame:
 
 def merge_customer_changes(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Apply the customer change log to silver customers: last change per customer wins."""
-    warehouse = warehouse or Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse = warehouse or scratch_warehouse(spark)
     target = _rewrite(warehouse, "customers_merged", silver.silver_customers(spark, source))
     latest = scd.latest_changes(read_feed(spark, source, "crm_cust_changes"), ["cst_id"], "change_seq")
     images = silver.cleanse_customer_attributes(latest.where(F.col("op") != "D"))

@@ -50,11 +50,15 @@ class StepResult:
 
 @dataclass
 class Warehouse:
-    """Tables of one warehouse under ``root`` (a folder every executor can reach)."""
+    """Tables of one warehouse under ``root`` (a folder every executor can reach).
+
+    ``in_catalog`` tells whether published tables appear in the session catalog.
+    """
 
     spark: SparkSession
     root: str
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
+    in_catalog: bool = True
 
     # -- file system -----------------------------------------------------------------
     def _fs_path(self, path: str):
@@ -103,7 +107,11 @@ class Warehouse:
     def register(self, layer: str, name: str, path: str) -> None:
         """Point the catalog table ``layer.name`` at ``path``."""
         self.create_layers((layer,))
-        if self.spark.catalog.tableExists(f"{layer}.{name}"):
+        exists = self.spark.catalog.tableExists(f"{layer}.{name}")
+        if exists and self.spark.table(f"{layer}.{name}").schema != self.spark.read.parquet(path).schema:
+            self.spark.sql(f"DROP TABLE {layer}.{name}")  # the catalog entry only; its files stay
+            exists = False
+        if exists:
             self.spark.sql(f"ALTER TABLE {layer}.{name} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {layer}.{name}")
         else:
@@ -123,7 +131,8 @@ class Warehouse:
         if text_limit is not None:
             df = refuse_over_length(df, text_limit)
         path, rows = self.write(df, layer, name)
-        self.register(layer, name, path)
+        if self.in_catalog:
+            self.register(layer, name, path)
         return rows
 
     def publish_view(self, name: str, sql: str, layer: str = "gold") -> None:
@@ -170,7 +179,7 @@ class Warehouse:
         except Exception as exc:
             seconds = int(time.monotonic() - start)
             condition = exc.getCondition() if hasattr(exc, "getCondition") else type(exc).__name__
-            self.record(layer, StepResult(table_name, 0, "failed", seconds, error=str(exc)[:2000],
+            self.record(layer, StepResult(table_name, 0, "failed", seconds, error=str(exc),
                                           error_class=condition))
             raise
         rows, rejected = out if isinstance(out, tuple) else (out, 0)
@@ -192,7 +201,7 @@ class Warehouse:
                 results.append(self.run_step(layer, table_name, action))
         except Exception as exc:
             self.record(layer, StepResult(BATCH, sum(r.rows for r in results), "failed",
-                                          int(time.monotonic() - start), error=str(exc)[:2000]))
+                                          int(time.monotonic() - start), error=str(exc)))
             raise
         self.record(layer, StepResult(BATCH, sum(r.rows for r in results), "ok", int(time.monotonic() - start)))
         return results

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.plans.silver import cleanse_customer_attributes
 from strata.sources.schemas import CHANGE_LOG_SCHEMA
+from strata.sources.warehouse import StepResult, Warehouse
 from strata.streaming import start_query
 
 #: How late a change may arrive, in event time, and still be deduplicated.
@@ -35,6 +36,9 @@ def ingest_change_stream(spark: SparkSession, folder: str, target: str, files_pe
     Runs until the files present at start are processed; the checkpoint lets a
     later call (or a restart) continue without loss or duplicates.
     ``state_partitions`` sets the deduplication state's partitions at first start.
+    Files are read by modification time. A change that arrives later than the watermark
+    allows is left out; the audit under ``target`` counts such rows as rejected (of the
+    batches whose progress the session keeps, 100 by default).
     """
     stream = change_stream(spark, folder, files_per_batch)
     writer = (stream.writeStream.format("parquet")
@@ -42,4 +46,8 @@ def ingest_change_stream(spark: SparkSession, folder: str, target: str, files_pe
               .outputMode("append").trigger(availableNow=True))
     query = start_query(spark, writer, state_partitions)
     query.awaitTermination()
+    progress = query.recentProgress
+    late = sum(op.numRowsDroppedByWatermark for batch in progress for op in batch.stateOperators)
+    read = sum(batch.numInputRows for batch in progress)
+    Warehouse(spark, target).record("silver", StepResult("crm_cust_changes", read - late, "ok", 0, rejected=late))
     return spark.read.parquet(f"{target}/data").select(*stream.columns)

@@ -149,25 +149,30 @@ def test_product_pairs_split_wide_orders_exactly(spark, data_root):
     assert nsorted(whole.collect()) == nsorted(split.collect())
 
 
-def test_lead_within_group_matches_window(spark):
-    from pyspark.sql import Window
-    from strata.operators.neighbours import lead_within_group
-    rng = random.Random(31)
-    # One group holds most rows, so it spans many range partitions.
-    rows = [("hot" if rng.random() < 0.7 else rng.choice(["a", "b", None]), i, rng.randint(0, 50)) for i in range(3000)]
-    df = spark.createDataFrame(rows, "g string, i int, v int")
-    order = [F.col("v").asc_nulls_first(), F.col("i").asc()]
-    got = lead_within_group(df, "g", order, "v", "nxt", partitions=9)
-    want = df.withColumn("nxt", F.lead("v").over(Window.partitionBy("g").orderBy(*order)))
-    assert nsorted(got.select("i", "nxt").collect()) == nsorted(want.select("i", "nxt").collect())
-
-
-def test_derive_validity_large_group_path_equals_window(spark):
-    rows = [("K" if i % 5 else "J", dt.datetime(2011, 1, 1) + dt.timedelta(days=i // 3), i) for i in range(600)]
-    df = spark.createDataFrame(rows, "k string, s timestamp_ntz, id int")
-    spread = derive_validity(df, "k", "s", "e", [F.col("id")], large_group_rows=0)
-    window = derive_validity(df, "k", "s", "e", [F.col("id")], large_group_rows=None)
-    assert nsorted(spread.select("id", "e").collect()) == nsorted(window.select("id", "e").collect())
+def test_salted_loose_join_equals_the_plain_join(spark):
+    from strata.operators.joins import loose_left_join, salted_loose_left_join
+    rows = [("HOT " if i % 3 else (None if i % 2 else f"k{i}"), i) for i in range(6000)]
+    big = spark.createDataFrame(rows, "k string, v int")
+    small = spark.createDataFrame([("hot", 1), ("K3", 2), (None, 3)], "s string, label int")
+    salted = salted_loose_left_join(big, small, "k", "s")
+    assert nsorted(salted.collect()) == nsorted(loose_left_join(big, small, "k", "s").collect())
+
+
+def test_load_stamp_is_in_the_session_zone(spark):
+    from strata.operators.columns import stamp_load_time
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        stamped = stamp_load_time(spark.range(1), dt.datetime(2025, 1, 1)).select(F.col("dwh_create_date").cast("string"))
+        assert stamped.first()[0] == "2025-01-01 00:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_amount_of_an_oversized_line(spark):
+    from strata.functions.amounts import repair_amount
+    df = spark.createDataFrame([(5, 100_000, 30_000), (10, 2, -5), (None, 2, 7)], "a int, q int, p int")
+    assert [r[0] for r in df.select(repair_amount("a", "q", "p")).collect()] == [None, 10, 14]
 
 
 def test_salted_fact_join_on_real_tables(spark, data_root):

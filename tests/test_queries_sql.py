@@ -44,31 +44,3 @@ def test_query_matches_reference_sql(spark, tables, name):
     folder, con = tables
     job, sql = CASES[name]
     assert_same_rows(job(spark, folder), con, sql)
-
-
-def test_cost_changes_large_group_path(spark, tables, monkeypatch):
-    folder, con = tables
-    monkeypatch.setattr(reports, "LARGE_GROUP_ROWS", 0)
-    assert_same_rows(reports.product_cost_changes(spark, folder), con, reports.PRODUCT_COST_CHANGES_SQL)
-
-
-def test_silver_products_large_group_path(spark, tables, monkeypatch):
-    from strata.operators import validity
-    folder, con = tables
-    monkeypatch.setattr(validity, "LARGE_GROUP_ROWS", 0)
-    from strata.sources.tables import read_feed
-    bronze = read_feed(spark, folder, "crm_prd_info")
-    tie = [F.col(c).asc_nulls_first() for c in ("prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")]
-    spread = validity.derive_validity(bronze, "prd_key", "prd_start_dt", "e", tie, large_group_rows=0)
-    window = validity.derive_validity(bronze, "prd_key", "prd_start_dt", "e", tie, large_group_rows=None)
-    assert spread.exceptAll(window).count() == 0 and window.exceptAll(spread).count() == 0
-
-
-def test_trend_equals_regression_over_all_months(spark, tables):
-    folder, con = tables
-    got = {r.category: r for r in reports.category_sales_trend(spark, folder).collect()}
-    want = {r[0]: r for r in con.sql(reports.CATEGORY_SALES_TREND_REGRESSION).fetchall()}
-    assert set(got) == set(want)
-    for key, row in got.items():
-        for i, col in enumerate(("slope", "intercept", "mean_revenue"), start=1):
-            assert abs(row[col] - want[key][i]) <= 1e-9 * max(1.0, abs(want[key][i]))

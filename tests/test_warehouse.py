@@ -41,3 +41,22 @@ def test_batch_records_steps_and_total(spark):
     assert [(r.table_name, r.rows) for r in results] == [("a", 2), ("b", 1)]
     audit = {r.table_name: r for r in wh.audit().collect()}
     assert audit["(batch)"].rows == 3 and audit["(batch)"].status == "ok"
+
+
+def test_new_columns_reach_the_catalog(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.publish(spark.range(3).selectExpr("id AS a"), "silver", "growing")
+    wh.publish(spark.range(4).selectExpr("id AS a", "id AS b"), "silver", "growing")
+    assert spark.table("silver.growing").columns == ["a", "b"] and spark.table("silver.growing").count() == 4
+    scratch = Warehouse(spark, str(tmp_path / "scratch"), in_catalog=False)
+    scratch.publish(spark.range(1).selectExpr("id AS other"), "silver", "growing")
+    assert spark.table("silver.growing").count() == 4
+
+
+def test_an_emptied_batch_replaces_the_old_one(spark, tmp_path):
+    from strata.plans.loads import load_batch
+    rows = spark.range(5)
+    load_batch(rows, str(tmp_path / "t"), "batch", 1)
+    load_batch(rows, str(tmp_path / "t"), "batch", 2)
+    load_batch(rows.limit(0), str(tmp_path / "t"), "batch", 1)
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "t")).groupBy("batch").count().collect()] == [(2, 5)]
