@@ -7,7 +7,6 @@ repeated rows and keys), so checks are exercised on data that violates them.
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.plans import audits, gold, quality, reports, silver
 from tests.compare import assert_same_rows, duck_connection
