@@ -173,7 +173,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, key: str = "doc_id",
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = AutomatonTokenizer(shared.value[0])
-        pieces = PieceTable(lambda pieces: [pack(coder.encode(p)) for p in pieces], shared.value[1], tight=False)
+        pieces = PieceTable(lambda piece: pack(coder.encode(piece)), shared.value[1])
         for batch in batches:
             for at in range(0, len(batch), 256):  # decoded texts are longer than their sources
                 part = batch.iloc[at:at + 256]

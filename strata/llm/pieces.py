@@ -9,17 +9,21 @@ tokenizing the text.
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Pieces that a task keeps, besides those of the text at hand; a full table starts anew.
 CACHED_PIECES = 500_000
 #: Longer pieces are encoded each time, so that a table's size in bytes is bounded too.
 LONGEST_CACHED = 64
+#: Western letters, common punctuation and single line breaks, and the words that byte-level tokenizers see in them.
+_PLAIN = re.compile(r"(?:[A-Za-zÀ-ÖØ-öø-ÿ.,;:!?]|\n(?!\n))+")
+_PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[.,;:!?]+|\n")
 _TIGHT_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -32,31 +36,24 @@ class _LooseSpace(Exception):
     """A piece is empty or has white space at an edge, so the cut beside it isn't safe."""
 
 
-class PieceTable:
-    """Values of pieces: frequent ones always, others as they come up.
+class PieceTable(dict):
+    """Values of pieces: frequent ones always, others from ``encode`` as they come up."""
 
-    ``encode_all`` gives the values of a list of pieces. ``tight`` refuses pieces with white space
-    at an edge, and empty ones.
-    """
+    def __init__(self, encode: Callable[[str], Any], frequent: Mapping[str, Any], limit: int = CACHED_PIECES):
+        super().__init__(frequent)
+        self._encode, self._frequent, self._limit = encode, frequent, limit
 
-    def __init__(self, encode_all: Callable[[list[str]], Iterable[Any]], frequent: Mapping[str, Any],
-                 tight: bool = True, limit: int = CACHED_PIECES):
-        self._held = dict(frequent)
-        self._encode_all, self._frequent, self._tight, self._limit = encode_all, frequent, tight, limit
+    def __missing__(self, piece: str) -> Any:
+        value = self._encode(piece)
+        if len(piece) <= LONGEST_CACHED:
+            self[piece] = value
+        return value
 
     def values_of(self, pieces: list[str]) -> list[Any]:
-        if len(self._held) > self._limit:
-            self._held = dict(self._frequent)
-        missing = list(set(pieces).difference(self._held))
-        if missing:
-            if self._tight and any(not p or p[0].isspace() or p[-1].isspace() for p in missing):
-                raise _LooseSpace
-            self._held.update(zip(missing, self._encode_all(missing)))
-        found = list(map(self._held.__getitem__, pieces))
-        for piece in missing:
-            if len(piece) > LONGEST_CACHED:
-                del self._held[piece]
-        return found
+        if len(self) > self._limit:
+            self.clear()
+            self.update(self._frequent)
+        return list(map(self.__getitem__, pieces))
 
 
 def splits_at_spaces(tokenizer_json: str) -> bool:
@@ -78,12 +75,24 @@ class TextEncoder:
         self._tokenizer, self._value = Tokenizer.from_str(tokenizer_json), value
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._cut = splits_at_spaces(tokenizer_json)
-        self._after_space = PieceTable(lambda pieces: self._encode([" " + p for p in pieces]), frequent or {})
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spelling = {ord(c): spell(c)[0][0] for c in map(chr, range(256)) if c == " " or _PLAIN.fullmatch(c)}
+        self._after_space = PieceTable(self._encode_after_space, frequent or {})
 
     def _encode(self, texts: list[str]) -> list[Any]:
         return [self._value(e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_after_space(self, piece: str) -> Any:
+        if not piece or piece[0].isspace() or piece[-1].isspace():
+            raise _LooseSpace
+        if not _PLAIN.fullmatch(piece):
+            return self._encode([" " + piece])[0]
+        # The tokenizer would split a plain piece just so; its model alone takes half the time.
+        words = _PLAIN_WORD.findall(" " + piece)
+        return self._value([token.id for word in words for token in self._model.tokenize(word.translate(self._spelling))])
+
     def after_space(self, pieces: list[str]) -> dict[str, Any]:
         """The value of each piece where a single space comes before it."""
         return dict(zip(pieces, self._after_space.values_of(pieces)))
