@@ -10,6 +10,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Mapping
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ CACHED_PIECES = 500_000
 #: Longer pieces are encoded each time, so that a table's size in bytes is bounded too.
 LONGEST_CACHED = 64
 #: Western letters, common punctuation and single line breaks, and the words that byte-level tokenizers see in them.
-_PLAIN = re.compile(r"(?:[A-Za-zÀ-ÖØ-öø-ÿ.,;:!?]|\n(?!\n))+")
+_PLAIN = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ÿ.,;:!?]++|\n(?!\n))++")
 _PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[.,;:!?]+|\n")
 _TIGHT_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -66,17 +67,23 @@ def splits_at_spaces(tokenizer_json: str) -> bool:
                         for t in spec.get("added_tokens", [])))
 
 
+@lru_cache(maxsize=1)
+def _load(tokenizer_json: str) -> tuple[Tokenizer, bool]:
+    """The tokenizer and whether it allows cuts at spaces; a worker keeps them for its next task."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, splits_at_spaces(tokenizer_json)
+
+
 class TextEncoder:
     """Turns a text into values of its pieces whose sum or concatenation is the text's own value."""
 
     def __init__(self, tokenizer_json: str, value: Callable[[list[int]], Any],
                  frequent: Mapping[str, Any] | None = None):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self._tokenizer, self._value = Tokenizer.from_str(tokenizer_json), value
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
-        self._cut = splits_at_spaces(tokenizer_json)
+        self._tokenizer, self._cut = _load(tokenizer_json)
+        self._model, self._value = self._tokenizer.model, value
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._spelling = {ord(c): spell(c)[0][0] for c in map(chr, range(256)) if c == " " or _PLAIN.fullmatch(c)}
         self._after_space = PieceTable(self._encode_after_space, frequent or {})
@@ -84,14 +91,17 @@ class TextEncoder:
     def _encode(self, texts: list[str]) -> list[Any]:
         return [self._value(e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_piece(self, piece: str) -> Any:
+        if not _PLAIN.fullmatch(piece):
+            return self._encode([piece])[0]
+        # The tokenizer would split a plain piece just so; its model alone takes half the time.
+        tokenize, spelling = self._model.tokenize, self._spelling
+        return self._value([t.id for word in _PLAIN_WORD.findall(piece) for t in tokenize(word.translate(spelling))])
+
     def _encode_after_space(self, piece: str) -> Any:
         if not piece or piece[0].isspace() or piece[-1].isspace():
             raise _LooseSpace
-        if not _PLAIN.fullmatch(piece):
-            return self._encode([" " + piece])[0]
-        # The tokenizer would split a plain piece just so; its model alone takes half the time.
-        words = _PLAIN_WORD.findall(" " + piece)
-        return self._value([token.id for word in words for token in self._model.tokenize(word.translate(self._spelling))])
+        return self._encode_piece(" " + piece)
 
     def after_space(self, pieces: list[str]) -> dict[str, Any]:
         """The value of each piece where a single space comes before it."""
@@ -106,7 +116,7 @@ class TextEncoder:
         first, *rest = text.split(" ")
         if first and not first[-1].isspace():
             try:
-                return self._encode([first]) + self._after_space.values_of(rest)
+                return [self._encode_piece(first), *self._after_space.values_of(rest)]
             except _LooseSpace:
                 pass
         first, *rest = _TIGHT_SPACE.split(text)
