@@ -13,6 +13,7 @@ in order, and an arc is compiled when it is first needed and then stays in the t
 
 import json
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,7 @@ from strata.llm.pieces import PieceTable, default_tokenizer, frequent_pieces
 _WORD_END = "\ue000"  # stands for the suffix of word ends; byte-level alphabets don't use it
 #: Arcs kept compiled; a full table starts anew.
 COMPILED_ARCS = 500_000
+_SHORT = (3, 2, 1)  # lengths of tokens that are tried at any place
 
 
 class TokenAutomaton:
@@ -38,9 +40,12 @@ class TokenAutomaton:
 
         self._end = _WORD_END if suffix else ""
         self._ids = {label(token): i for token, i in vocabulary.items()}
-        self._longest: dict[str, int] = {}  # first two characters -> length of the longest such token
+        lengths: dict[str, set[int]] = {}
         for token in self._ids:
-            self._longest[token[:2]] = max(len(token), self._longest.get(token[:2], 0))
+            if len(token) > len(_SHORT):
+                lengths.setdefault(token[:len(_SHORT) + 1], set(_SHORT)).add(len(token))
+        #: First characters -> lengths that tokens with this start may have, longest first.
+        self._lengths = {start: tuple(sorted(found, reverse=True)) for start, found in lengths.items()}
         self._gadget: dict[int, tuple[int, int, int]] = {}  # token -> (order, left, right)
         self._merged: dict[tuple[int, int], int] = {}  # (left, right) -> order
         for order, (left, right) in enumerate(merges, 1):
@@ -85,22 +90,25 @@ class TokenAutomaton:
             return []
         word += self._end
         ids, starts, dead = [], [], set()
-        at, length = 0, len(word)
-        while at < len(word):
-            longest = min(length, self._longest.get(word[at:at + 2], 1), len(word) - at)
-            for end in range(at + longest, at, -1):
+        at, size = 0, len(word)
+        last = size  # where the next token may end at most
+        while at < size:
+            for length in self._lengths.get(word[at:at + len(_SHORT) + 1], _SHORT):
+                end = at + length
+                if end > last:
+                    continue
                 token = self._ids.get(word[at:end])
                 if token is not None and end not in dead and (not ids or self.has_arc(ids[-1], token)):
                     ids.append(token)
                     starts.append(at)
-                    at, length = end, len(word)
+                    at, last = end, size
                     break
             else:
                 if not ids:
                     raise ValueError(f"the vocabulary can't spell {word!r}")
                 dead.add(at)  # a prefix has one right tokenization, so this end leads nowhere
                 ids.pop()
-                length, at = at - starts[-1] - 1, starts.pop()
+                last, at = at - 1, starts.pop()
         return ids
 
 
@@ -147,6 +155,12 @@ class AutomatonTokenizer:
         return self._join(list(map(self._labels.__getitem__, ids)))
 
 
+@lru_cache(maxsize=1)
+def _load(tokenizer_json: str) -> AutomatonTokenizer:
+    """The tokenizer of a file; a worker keeps it, with its compiled arcs, for its next task."""
+    return AutomatonTokenizer(tokenizer_json)
+
+
 def _drops_white_space(tokenizer_json: str) -> bool:
     """Whether white space only separates words, so that texts may be cut at any of it."""
     def keeps_words(step: dict) -> bool:
@@ -166,13 +180,13 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, key: str = "doc_id",
     """
     spec = Path(tokenizer_file).read_text(encoding="utf-8")
     by_piece = _drops_white_space(spec)
-    coder = AutomatonTokenizer(spec)
+    coder = _load(spec)
     pack = lambda ids: np.array(ids, "<u4").tobytes()
     frequent = {p: pack(coder.encode(p)) for p in frequent_pieces(docs, text)} if by_piece else {}
     shared = docs.sparkSession.sparkContext.broadcast((spec, frequent))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = AutomatonTokenizer(shared.value[0])
+        coder = _load(shared.value[0])
         pieces = PieceTable(lambda piece: pack(coder.encode(piece)), shared.value[1])
         for batch in batches:
             for at in range(0, len(batch), 256):  # decoded texts are longer than their sources
