@@ -8,7 +8,7 @@ writes it as a new version (see :class:`strata.sources.warehouse.Warehouse`).
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.keys import dense_key
@@ -73,6 +73,29 @@ def apply_scd2(history: DataFrame, snapshot: DataFrame, keys: Sequence[str], tra
     return closed_before.unionByName(keep).unionByName(close).unionByName(opened)
 
 
+def extend_history(history: DataFrame, changes: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """Type 2 history with dated ``changes`` applied: one row per key and ``valid_from`` day, with ``deleted``.
+
+    A deletion closes the open version the day before. Another change opens a new version unless
+    one with the same ``tracked`` values is open. Changes already in the history leave it as it is.
+    """
+    attrs = [c for c in history.columns if c not in (*keys, "valid_from", "valid_to", "is_current")]
+    cols = [*keys, "valid_from", *attrs, "deleted"]
+    opened = history.withColumn("deleted", F.lit(False)).select(*cols, F.lit(1).alias("_rank"))
+    ended = history.where(F.col("valid_to").isNotNull()).withColumn("valid_from", F.date_add("valid_to", 1)) \
+        .withColumn("deleted", F.lit(True)).select(*cols, F.lit(0).alias("_rank"))
+    events = opened.unionByName(ended).unionByName(changes.select(*cols, F.lit(2).alias("_rank")))
+    daily = events.groupBy(*keys, "valid_from").agg(F.max_by(F.struct(*attrs, "deleted"), "_rank").alias("e")) \
+        .select(*keys, "valid_from", "e.*")
+    by_day = Window.partitionBy(*keys).orderBy("valid_from")
+    before = daily.withColumn("_before", F.lag(F.struct("deleted", *tracked)).over(by_day))
+    goes_on = ~F.col("deleted") & ~F.coalesce(F.col("_before.deleted"), F.lit(True))
+    for c in tracked:
+        goes_on = goes_on & F.col(c).eqNullSafe(F.col(f"_before.{c}"))
+    bounds = before.where(~goes_on).withColumn("valid_to", F.date_sub(F.lead("valid_from").over(by_day), 1))
+    return bounds.where(~F.col("deleted")).withColumn("is_current", F.col("valid_to").isNull()).select(*history.columns)
+
+
 def capture_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Label keys as ``insert`` (only in new), ``delete`` (only in old) or ``update``
     (any other column differs, NULL equal to NULL). Columns carry the new values."""

@@ -264,6 +264,25 @@ def load_scd2_customers(spark: SparkSession, source: str, first_load: _dt.date =
         *silver.CUSTOMER_COLUMNS, "valid_from", "valid_to", "is_current")
 
 
+def historize_customer_changes(spark: SparkSession, source: str, first_load: _dt.date = _dt.date(2024, 12, 31),
+                               warehouse: Warehouse | None = None) -> DataFrame:
+    """Extend the stored customer history with the change log, so that any past state can be looked up by date.
+
+    A warehouse without a history starts from silver customers as of ``first_load``. The last change
+    of a customer's day counts. The new history is published once, complete.
+    """
+    warehouse = warehouse or scratch_warehouse(spark)
+    if warehouse.current_path("gold", "customer_history"):
+        history = warehouse.read("gold", "customer_history")
+    else:
+        history = scd.open_versions(silver.silver_customers(spark, source), first_load)
+    log = read_feed(spark, source, "crm_cust_changes").withColumn("valid_from", F.to_date("change_ts"))
+    latest = scd.latest_changes(log, ["cst_id", "valid_from"], "change_seq")
+    images = silver.cleanse_customer_attributes(latest, ["valid_from", "op"]).withColumn("deleted", F.col("op") == "D")
+    return _rewrite(warehouse, "customer_history",
+                    scd.extend_history(history, images, ["cst_id"], TRACKED_CUSTOMER_COLUMNS))
+
+
 def capture_customer_changes(spark: SparkSession, source: str) -> DataFrame:
     """Inserts, updates and deletes between the two customer extracts."""
     old, new = _customer_snapshots(spark, source)
@@ -317,6 +336,24 @@ UNION ALL
 SELECT {_CUSTOMER_COLS}, DATE '2025-01-31', CAST(NULL AS DATE), TRUE FROM new
 WHERE cst_id IN (SELECT cst_id FROM changed) OR cst_id NOT IN (SELECT cst_id FROM old)"""
 
+HISTORIZE_CUSTOMER_CHANGES_SQL = f"""WITH old AS ({silver.SILVER_CUSTOMERS_SQL}),
+log AS (SELECT *, CAST(change_ts AS DATE) AS day FROM crm_cust_changes),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cst_id, day ORDER BY change_seq DESC) AS rn
+                          FROM log) WHERE rn = 1),
+events AS (
+    SELECT {_CUSTOMER_COLS}, DATE '2024-12-31' AS day, FALSE AS gone FROM old
+    UNION ALL
+    SELECT cst_id, cst_key, trim(cst_firstname), trim(cst_lastname),
+           CASE upper(trim(cst_marital_status)) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single' ELSE 'n/a' END,
+           CASE upper(trim(cst_gndr)) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'n/a' END,
+           cst_create_date, day, op = 'D' FROM latest),
+state AS (SELECT *, CASE WHEN NOT gone THEN struct_pack(a := cst_firstname, b := cst_lastname,
+                                                         c := cst_marital_status, d := cst_gndr) END AS now FROM events),
+bounds AS (SELECT * FROM (SELECT *, lag(now) OVER (PARTITION BY cst_id ORDER BY day) AS before FROM state)
+           WHERE now IS NULL OR now IS DISTINCT FROM before),
+dated AS (SELECT *, CAST(lead(day) OVER (PARTITION BY cst_id ORDER BY day) - INTERVAL 1 DAY AS DATE) AS valid_to FROM bounds)
+SELECT {_CUSTOMER_COLS}, day AS valid_from, valid_to, valid_to IS NULL AS is_current FROM dated WHERE NOT gone"""
+
 CAPTURE_CUSTOMER_CHANGES_SQL = _SNAPSHOTS + """
 SELECT coalesce(n.cst_id, o.cst_id) AS cst_id,
        CASE WHEN o.cst_id IS NULL THEN 'insert' WHEN n.cst_id IS NULL THEN 'delete' ELSE 'update' END AS change_type,

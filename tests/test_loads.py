@@ -24,6 +24,7 @@ def warehouse(spark):
 
 
 @pytest.mark.parametrize("name", ["load_scd0_customers", "load_upsert_customers", "load_scd2_customers",
+                                  "historize_customer_changes",
                                   "capture_customer_changes", "merge_customer_changes",
                                   "extract_incremental_sales", "load_append_sales"])
 def test_load_matches_reference_sql(spark, small, name):
@@ -32,6 +33,14 @@ def test_load_matches_reference_sql(spark, small, name):
     assert_same_rows(job(spark, folder), con, getattr(loads, name.upper() + "_SQL"))
 
 
+def test_applying_the_change_log_again_keeps_the_history(spark, small, warehouse):
+    folder, con = small
+    for _ in range(2):
+        history = loads.historize_customer_changes(spark, folder, warehouse=warehouse)
+    assert_same_rows(history, con, loads.HISTORIZE_CUSTOMER_CHANGES_SQL)
+    assert history.where("NOT is_current").count()
+
+
 def test_load_silver_counts_and_stamp(spark, small, warehouse):
     folder, con = small
     as_of = dt.datetime(2025, 1, 1)

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from strata.plans import audits, gold, quality, reports, silver
+from strata.plans import audits, gold, outlook, quality, reports, silver
 from tests.compare import assert_same_rows, duck_connection
 
 CASES = {
@@ -26,7 +26,7 @@ CASES = {
     "quality_report": (quality.quality_report, quality.QUALITY_REPORT_SQL),
     **{name: (getattr(quality, name), sql) for name, sql in quality.CHECK_SQL.items()},
     **{name[:-4].lower(): (getattr(module, name[:-4].lower()), getattr(module, name))
-       for module in (reports, audits) for name in dir(module) if name.endswith("_SQL") and not name.startswith("_")},
+       for module in (reports, audits, outlook) for name in dir(module) if name.endswith("_SQL") and not name.startswith("_")},
 }
 
 
