@@ -3,7 +3,8 @@
 Every run of five words is a shingle, and every run of shingles a window; windows overlap in all but one
 shingle. A window's MinHash bands are looked up among those of the notices' own windows. A notice
 that is retrieved so is verified word by word: the text must hold at least the given part of its
-shingles.
+shingles, and exactly the words that name the licence and its version. Few shingles depend on these, so a
+notice of another licence could hold enough of the others.
 
 A notice is cut into windows of four shingles, or two or one if it is shorter than eight or two. If
 the text has the notice whole, it has these windows too, and equal windows share every band. If the text has
@@ -11,6 +12,7 @@ four fifths of the notice's shingles, then runs of them are whole, and the windo
 found in the same way; :func:`collision_probability` gives the chance for the others.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,15 +82,34 @@ def _bands(shingles: Column, width: int) -> Column:
     return F.concat(*orders)
 
 
+def naming_pattern(notice: str) -> str:
+    """A regular expression (Java's) for the words in double brackets, about as far apart as in ``notice``.
+
+    Only lower-case text matches. Versions may be written with or without a final ".0". A notice without
+    such words gives an empty pattern, which every text matches.
+    """
+    gap, word, pattern = r"[^\p{L}\p{N}]++", r"[\p{L}\p{N}]++", ""
+    parts = re.split(r"\[\[(.*?)\]\]", notice.lower())  # other words and naming ones by turns
+    for other, naming in zip(parts[::2], parts[1::2]):
+        if pattern:
+            between = len(re.findall(r"[^\W_]+", other))
+            spare = max(2, between // 4)
+            pattern += f"(?:{gap}{word}){{{max(0, between - spare)},{between + spare}}}{gap}"
+        exact = [re.escape(w.removesuffix(".0")) + r"(?:\.0)?" if w[0].isdigit() else w
+                 for w in re.findall(r"\d+(?:\.\d+)*|[^\W_]+", naming)]
+        pattern += r"(?<![\p{L}\p{N}])" + gap.join(exact) + r"(?![\p{L}\p{N}]|\.\p{N})"
+    return pattern
+
+
 def notice_index(spark: SparkSession, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
-    """``licence``, ``notice``, its distinct ``shingles`` and the ``bands`` of its windows."""
-    held = spark.createDataFrame([(n, licence, text) for n, (licence, text) in enumerate(notices)],
-                                 "notice int, licence string, text string")
+    """``licence``, ``notice``, its ``naming`` pattern, its distinct ``shingles`` and the ``bands`` of its windows."""
+    held = spark.createDataFrame([(n, licence, text, naming_pattern(text)) for n, (licence, text) in enumerate(notices)],
+                                 "notice int, licence string, text string, naming string")
     hashed = held.withColumn("words", _words(F.col("text"))).withColumn("hashes", _shingle_hashes(F.col("words")))
     bands = F.array().cast("array<bigint>")
     for least, width in WINDOWS.items():
         bands = F.when(F.size("hashes") >= least, _bands(F.col("hashes"), width)).otherwise(bands)
-    return hashed.select("notice", "licence", _shingles(F.col("words")).alias("shingles"), bands.alias("bands"))
+    return hashed.select("notice", "licence", "naming", _shingles(F.col("words")).alias("shingles"), bands.alias("bands"))
 
 
 def find_licences(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, key: str = "doc_id",
@@ -96,7 +117,7 @@ def find_licences(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     """``key``, ``licence`` and ``containment`` for each licence that a document states.
 
     ``containment`` is the part of the notice's distinct shingles that the text holds, for the notice that
-    it holds best. Texts of under five words (null and empty ones too) state nothing, and neither do
+    it holds best. Words in double brackets in a notice must be in the text exactly. Texts of under five words (null and empty ones too) state nothing, and neither do
     notices as short. Rows that repeat a document each count.
     """
     index = notice_index(docs.sparkSession, notices)
@@ -113,10 +134,11 @@ def find_licences(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
             *[F.array_intersect(_bands(shingles, width), lookup) for width in WINDOWS.values()])))
 
     hits = hashed.withColumn("hits", let(F.col("hashes"), retrieved)).filter(F.size("hits") > 0)
-    candidates = hits.select("key", "hits", _shingles(_words(F.col("text"))).alias("found"))
+    candidates = hits.select("key", "hits", "text", _shingles(_words(F.col("text"))).alias("found"))
     held = F.size(F.array_intersect("shingles", "found")) / F.size("shingles")
+    named = F.regexp_like(F.lower("text"), F.col("naming"))
     verified = candidates.join(F.broadcast(index), F.arrays_overlap("hits", "bands")) \
-        .select("key", "licence", held.alias("containment")).filter(F.col("containment") >= containment)
+        .filter((held >= containment) & named).select("key", "licence", held.alias("containment"))
     return verified.groupBy(F.col("key").alias(key), "licence").agg(F.max("containment").alias("containment"))
 
 

@@ -1,32 +1,54 @@
 """Notices by which texts state their licence, by SPDX identifier.
 
-The wordings are those that the licences themselves or common practice give for notices.
+The wordings are those that the licences themselves or common practice give for notices. Double
+brackets enclose the words that tell a notice from similar ones of other licences: names and versions.
 """
 
 NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This project is licensed under the MIT License."),
+    ("MIT", "Released under the [[MIT License]]."),
+    ("MIT", "This project is licensed under the [[MIT License]]."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+            "associated documentation files (the \"Software\"), to [[deal in the Software]] without restriction, "
             "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
             "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
-            "subject to the following conditions:"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
+            "[[subject to the following conditions]]:"),
+    ("Apache-2.0", "Licensed under the [[Apache License, Version 2.0]]."),
+    ("Apache-2.0", "Licensed under the [[Apache License, Version 2.0]] (the \"License\"); you may not use this file "
                    "except in compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the "
+    ("GPL-3.0", "This work is licensed under the [[GNU General Public License, version 3]]."),
+    ("GPL-2.0", "This work is licensed under the [[GNU General Public License, version 2]]."),
+    ("AGPL-3.0", "This work is licensed under the [[GNU Affero General Public License, version 3]]."),
+    ("LGPL-3.0", "This work is licensed under the [[GNU Lesser General Public License, version 3]]."),
+    ("LGPL-2.1", "This work is licensed under the [[GNU Lesser General Public License, version 2.1]]."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the [[GNU "
+                "General Public License]] as published by the Free Software Foundation, either [[version 3]] of the "
                 "License, or (at your option) any later version."),
-    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation; either version 2 of the "
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the [[GNU "
+                "General Public License]] as published by the Free Software Foundation; either [[version 2]] of the "
                 "License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the [[GNU "
+                 "Affero General Public License]] as published by the Free Software Foundation, either [[version 3]] "
+                 "of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the [[GNU "
+                 "Lesser General Public License]] as published by the Free Software Foundation, either [[version 3]] "
+                 "of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the [[GNU "
+                 "Lesser General Public License]] as published by the Free Software Foundation; either [[version 2.1]] "
+                 "of the License, or (at your option) any later version."),
+    ("LGPL-2.0", "This library is free software; you can redistribute it and/or modify it under the terms of the [[GNU "
+                 "Library General Public License]] as published by the Free Software Foundation; either [[version 2]] "
+                 "of the License, or (at your option) any later version."),
+    ("ISC", "Released under the [[ISC License]]."),
+    ("ISC", "This project is licensed under the [[ISC License]]."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all "
+            "copies."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met:"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+    ("CC-BY-NC-4.0", "Licensed under [[CC BY-NC 4.0]]."),
+    ("CC-BY-4.0", "Licensed under [[CC BY 4.0]]."),
+    ("CC-BY-4.0", "This work is licensed under a [[Creative Commons Attribution 4.0]] International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a [[Creative Commons Attribution-ShareAlike 4.0]] International "
                      "License."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the [[Mozilla Public License, v. 2.0]]."),
 )

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from strata.llm import (bpe_automaton, chat, licence_scan, mixing, pieces, quality_rules, sharding, simhash,
                         token_counts, token_files, top_k)
 from strata.llm.components import connected_components
+from strata.llm.licence_texts import NOTICES
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Made up for the tests: odd texts, copies, near copies and control strings.
@@ -191,6 +192,32 @@ def test_licences_are_found_across_line_breaks(docs):
     assert [tuple(r) for r in licence_scan.find_licences(docs).collect()] == [(13, "GPL-3.0", 1.0)]
 
 
+def test_similar_notices_are_told_apart(spark):
+    header = ("This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {} "
+              "as published by the Free Software Foundation{} either version {} of the License, or (at your option) "
+              "any later version.")
+    short = "This work is licensed under the GNU {}, version {}."
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public License, v. {}."
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+           "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.")
+    gpl, lesser, affero = (f"{kind}General Public License" for kind in ("", "Lesser ", "Affero "))
+    texts = [
+        (short.format(gpl, 2), ["GPL-2.0"]), (short.format(gpl, "3.0"), ["GPL-3.0"]),
+        (short.format(affero, 3), ["AGPL-3.0"]), (short.format(lesser, "2.1"), ["LGPL-2.1"]),
+        (header.format(";", gpl, ";", 2), ["GPL-2.0"]), (header.format(":", gpl, ",", 3), ["GPL-3.0"]),
+        (header.format(":", affero, ",", 3), ["AGPL-3.0"]), (header.format(":", lesser, ",", 3), ["LGPL-3.0"]),
+        (header.format(";", lesser, ";", "2.1"), ["LGPL-2.1"]),
+        (header.format(";", gpl, ";", 2) + " It does not fall under the GNU General Public License, version 3.", ["GPL-2.0"]),
+        (mpl.format("1.1"), []), (mpl.format("2.0"), ["MPL-2.0"]), (isc, ["ISC"]),
+        *((re.sub(r"\[\[|\]\]", "", notice), [licence]) for licence, notice in NOTICES),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+    found = {i: [] for i in range(len(texts))}
+    for r in licence_scan.find_licences(docs).collect():
+        found[r.doc_id].append(r.licence)
+    assert [(text, found[i]) for i, (text, _) in enumerate(texts)] == texts
+
+
 def test_layouts_give_the_same_turns(spark):
     want = [(1, 0, "user", "hi: #1 </turn>"), (1, 1, "assistant", "\\### ok")]
     turns = "array<struct<role string, content string>>"
