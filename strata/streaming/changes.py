@@ -29,6 +29,13 @@ def change_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
     return cleanse_customer_attributes(unique, keep=CHANGE_COLUMNS)
 
 
+def _session_keeping_progress(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose queries keep the progress of every batch, not only of the last ones."""
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    own.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(2**31 - 1))
+    return own
+
+
 def ingest_change_stream(spark: SparkSession, folder: str, target: str, files_per_batch: int = 1,
                          state_partitions: int | None = None) -> DataFrame:
     """Append cleansed, deduplicated changes to the table at ``target`` and return it.
@@ -37,14 +44,14 @@ def ingest_change_stream(spark: SparkSession, folder: str, target: str, files_pe
     later call (or a restart) continue without loss or duplicates.
     ``state_partitions`` sets the deduplication state's partitions at first start.
     Files are read by modification time. A change that arrives later than the watermark
-    allows is left out; the audit under ``target`` counts such rows as rejected (of the
-    batches whose progress the session keeps, 100 by default).
+    allows is left out; the audit under ``target`` counts such rows of all batches as rejected.
     """
-    stream = change_stream(spark, folder, files_per_batch)
+    own = _session_keeping_progress(spark)
+    stream = change_stream(own, folder, files_per_batch)
     writer = (stream.writeStream.format("parquet")
               .option("path", f"{target}/data").option("checkpointLocation", f"{target}/_checkpoint")
               .outputMode("append").trigger(availableNow=True))
-    query = start_query(spark, writer, state_partitions)
+    query = start_query(own, writer, state_partitions)
     query.awaitTermination()
     progress = query.recentProgress
     late = sum(op.numRowsDroppedByWatermark for batch in progress for op in batch.stateOperators)
