@@ -12,6 +12,7 @@ in order, and an arc is compiled when it is first needed and then stays in the t
 """
 
 import json
+import re
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from pathlib import Path
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.decoders import ByteLevel
 
+from strata.llm.exact_keys import packed, travel_type, unpacked
 from strata.llm.pieces import PieceTable, default_tokenizer, frequent_pieces
 
 _WORD_END = "\ue000"  # stands for the suffix of word ends; byte-level alphabets don't use it
@@ -132,6 +134,8 @@ class AutomatonTokenizer:
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"] for t in spec.get("added_tokens", [])):
             raise ValueError("only special tokens that match exactly are supported")
         self._special = special
+        longest_first = sorted(special, key=len, reverse=True)
+        self._special_string = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if special else None
         labels = {i: token for token, i in (*model["vocab"].items(), *special.items())}
         self._labels = [labels.get(i, "") for i in range(max(labels, default=-1) + 1)]
         decoder = spec.get("decoder")
@@ -141,10 +145,14 @@ class AutomatonTokenizer:
 
     def encode(self, text: str) -> list[int]:
         """Token ids of any text."""
-        at = min(((text.find(s), -len(s), s) for s in self._special if s in text), default=None)
-        if at:
-            start, _, found = at
-            return [*self.encode(text[:start]), self._special[found], *self.encode(text[start + len(found):])]
+        if self._special_string is None or not self._special_string.search(text):
+            return self._encode_plain(text)
+        ids = []
+        for part in self._special_string.split(text):  # plain and special strings by turns
+            ids += [self._special[part]] if part in self._special else self._encode_plain(part)
+        return ids
+
+    def _encode_plain(self, text: str) -> list[int]:
         if self._normalizer:
             text = self._normalizer.normalize_str(text)
         words = self._splitter.pre_tokenize_str(text) if self._splitter else [(text, None)]
@@ -175,7 +183,7 @@ def _drops_white_space(tokenizer_json: str) -> bool:
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: ``key``, ``ids`` (little-endian unsigned 32-bit integers) and the ``decoded`` text.
 
-    Null and empty texts have no ids and decode to an empty text. Repeated rows each come back.
+    Null and empty texts have no ids and decode to an empty text. Repeated rows each come back, and so do rows without a key.
     ``tokenizer_file`` is read here, not on the executors.
     """
     spec = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -196,9 +204,10 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, key: str = "doc_id",
                 decoded = [coder.decode(np.frombuffer(i, "<u4").tolist()) for i in ids]
                 yield pd.DataFrame({"key": part["key"], "ids": ids, "decoded": decoded})
 
-    kind = docs.schema[key].dataType.simpleString()
-    return (docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-            .mapInPandas(run, f"key {kind}, ids binary, decoded string").withColumnRenamed("key", key))
+    kind = docs.schema[key].dataType
+    return (docs.select(packed(F.col(key), kind).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+            .mapInPandas(run, f"key {travel_type(kind)}, ids binary, decoded string")
+            .select(unpacked(F.col("key"), kind).alias(key), "ids", "decoded"))
 
 
 def document_ids(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:

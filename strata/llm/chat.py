@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.llm.exact_keys import packed, travel_type, unpacked
+
 
 def fingerprint(paths: Sequence[str]) -> str:
     """The hash of a set of field paths, such as ``messages[].role``."""
@@ -140,8 +142,9 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
     Segments with equal positions follow each other by their content. They pass through a task in
     order, so a conversation of any length takes no more memory than a batch.
     """
-    kind = segments.schema["conversation"].dataType.simpleString()
-    ordered = segments.repartition("conversation").sortWithinPartitions("conversation", "position", "formatted")
+    kind = segments.schema["conversation"].dataType
+    ordered = segments.repartition("conversation").sortWithinPartitions("conversation", "position", "formatted") \
+        .withColumn("conversation", packed(F.col("conversation"), kind))
     columns = ["conversation", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,8 +167,9 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
             yield _digests(done, columns)
         yield _digests([open_one] if open_one else [], columns)
 
-    return ordered.mapInPandas(read, f"conversation {kind}, n_turns long, turns_sha256 string, loss_chars long, "
-                                     "loss_sha256 string, formatted_chars long")
+    digests = ordered.mapInPandas(read, f"conversation {travel_type(kind)}, n_turns long, turns_sha256 string, "
+                                        "loss_chars long, loss_sha256 string, formatted_chars long")
+    return digests.withColumn("conversation", unpacked(F.col("conversation"), kind))
 
 
 def _digests(done: list[list], columns: list[str]) -> pd.DataFrame:

@@ -38,6 +38,11 @@ def _shingles(words: Column, length: int) -> Column:
     return let(F.transform(words, lambda word: F.xxhash64(word)), hashed)
 
 
+def _with_shingles(worded: DataFrame, length: int) -> DataFrame:
+    # A column of its own lets Spark compile the steps after it into one loop, which copies no words for each shingle.
+    return worded.withColumn("shingles", _shingles(F.col("words"), length))
+
+
 def item_windows(items: DataFrame, key: str = "item_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """``item`` and ``window`` (its words) for every window of the items; a shorter item is one window."""
     def cut(held: Column) -> Column:
@@ -52,7 +57,7 @@ def _rarest_shingles(worded: DataFrame, windows: DataFrame, length: int) -> Data
     """``shingle, offset, window``: each window at the shingle that fewest places in the documents have."""
     parts = windows.select("window", F.posexplode(_shingles(F.col("window"), length)).alias("offset", "shingle"))
     wanted = parts.select("shingle").distinct()
-    places = worded.select(F.explode(_shingles(F.col("words"), length)).alias("shingle"))
+    places = _with_shingles(worded, length).select(F.explode("shingles").alias("shingle"))
     counts = materialize(places.join(F.broadcast(wanted), "shingle").groupBy("shingle").count(), "shingle_counts")
     ordered = parts.join(counts, "shingle", "left").groupBy("window").agg(
         F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset")).alias("rarest"))
@@ -62,8 +67,8 @@ def _rarest_shingles(worded: DataFrame, windows: DataFrame, length: int) -> Data
 def _find(worded: DataFrame, windows: DataFrame, length: int) -> DataFrame:
     """Where the documents hold ``windows``, and for each document at least one row."""
     index = materialize(_rarest_shingles(worded, windows, length), "window_index")
-    places = worded.select("row", "key", "words", F.posexplode_outer(_shingles(F.col("words"), length))
-                           .alias("at", "shingle"))
+    places = _with_shingles(worded, length).select(
+        "row", "key", "words", F.posexplode_outer("shingles").alias("at", "shingle"))
     start = F.col("at") - F.col("offset")
     fits = (start >= 0) & (start + F.size("window") <= F.size("words"))
     same = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")

@@ -21,6 +21,7 @@ from strata.sources.storage import materialize
 BLOCK_WORDS = 200_000
 MOST_BLOCKS = 100_000
 _STEPS = 60
+_ROW = "_row_of_the_mix"
 
 
 def tempered(shares: Mapping[str | None, float], exponent: float) -> dict[str | None, float]:
@@ -68,26 +69,27 @@ def _order(*parts: Column) -> Column:
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
                 target_entropy: float | None = None, most_repeats: float | None = None,
-                total_words: int | None = None) -> DataFrame:
+                total_words: int | None = None, carry: bool = False) -> DataFrame:
     """``key``, ``source``, ``n_words``, ``weight``, ``pass`` and ``place`` of each document in the mix.
 
     Without ``total_words`` the mix has as many words as the corpus. A source's budget is exact up
     to one document: its last one may reach beyond it. A document read in several passes has a row
     for each. ``place`` runs from 0 to 1; sorted by it, every stretch of the mix has the target
-    weights. A null source is a source of its own. Texts without words (null, empty) stay in their
+    weights. A null source is a source of its own. With ``carry`` the struct ``document`` holds the row's own columns. Texts without words (null, empty) stay in their
     source's passes but count nothing; a source of such texts alone is left out. Rows that repeat a key are
     separate documents.
     """
+    own = [F.struct(*[c for c in docs.columns if c != _ROW]).alias("document")] if carry else []
     rows = docs.select(F.col(key).alias("key"), F.col(source).alias("source"),
-                       F.size(words(F.coalesce(F.col(text), F.lit("")))).cast("long").alias("n_words"))
+                       F.size(words(F.coalesce(F.col(text), F.lit("")))).cast("long").alias("n_words"), *own)
     sized = materialize(rows, "mixing")
     # One row per source; their number does not grow with the documents.
     totals = {r["source"]: r["n"] for r in sized.groupBy("source").agg(F.sum("n_words").alias("n")).collect()}
     corpus = sum(totals.values())
     if not corpus:
         return _named(sized.filter("false").select(
-            "key", "source", "n_words", F.lit(0.0).alias("weight"), F.lit(0).alias("pass"), F.lit(0.0).alias("place")),
-            key, source)
+            "key", "source", "n_words", F.lit(0.0).alias("weight"), F.lit(0).alias("pass"), F.lit(0.0).alias("place"),
+            *(["document"] if carry else [])), key, source)
     budget = corpus if total_words is None else total_words
     shares = {s: n / corpus for s, n in totals.items()}
     if target_entropy is None and most_repeats is None:
@@ -119,7 +121,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     cut = taken.filter("start + block_words > budget").withColumn(
         "at", F.col("start") + F.coalesce(F.sum("n_words").over(within), F.lit(0)).cast("double")).filter("at < budget")
     chosen = whole.unionByName(cut).select("key", "source", "n_words", "weight", "pass",
-                                           (F.col("at") / F.col("budget")).alias("place"))
+                                           (F.col("at") / F.col("budget")).alias("place"),
+                                           *(["document"] if carry else []))
     return _named(chosen, key, source)
 
 
@@ -132,13 +135,13 @@ def _named(mix: DataFrame, key: str, source: str) -> DataFrame:
     return mix.withColumnsRenamed({"key": key, "source": source})
 
 
-def take_mix(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix with their own columns, once for every pass that reads them.
 
-    ``key`` must be unique and not null. ``options`` are those of :func:`mix_sources`.
+    Rows count as documents of their own whatever their ids. ``options`` are those of :func:`mix_sources`.
     """
-    read = mix_sources(docs, key, **options).select(F.col(key).alias("_read"))
-    return docs.join(read, docs[key] == read["_read"]).select(*[docs[c] for c in docs.columns])
+    numbered = docs.withColumn(_ROW, F.monotonically_increasing_id())
+    return mix_sources(numbered, _ROW, carry=True, **options).select("document.*")
 
 
 def document_mix(spark: SparkSession, folder: str, most_repeats: float = 4.0) -> DataFrame:

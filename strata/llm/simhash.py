@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
+from strata.llm.exact_keys import packed, travel_type, unpacked
 from strata.sources.storage import materialize
 
 SEED = 42
@@ -59,9 +60,10 @@ def with_fingerprints(docs: DataFrame, key: str, text: str, shingle: int) -> Dat
             prints = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64)
             yield pd.DataFrame({"key": batch["key"], "fingerprint": prints.view(np.int64)})
 
-    kind = docs.schema[key].dataType.simpleString()
-    return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInPandas(run, f"key {kind}, fingerprint long").withColumnRenamed("key", key))
+    kind = docs.schema[key].dataType
+    return (docs.select(packed(F.col(key), kind).alias("key"), F.col(text).alias("text"))
+            .mapInPandas(run, f"key {travel_type(kind)}, fingerprint long")
+            .select(unpacked(F.col("key"), kind).alias(key), "fingerprint"))
 
 
 class BKTree:
@@ -156,17 +158,17 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return prints.join(components, "fingerprint").select(key, "fingerprint", "component_id")
 
 
-def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,
-                     radius: int = 2) -> DataFrame:
-    """One document of each near-copy group, the one with the smallest key, with its own columns.
+def keep_one_of_each(docs: DataFrame, text: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
+    """One document of each near-copy group, the first in the table's order, with its own columns.
 
-    Of rows that repeat this key, one stays. Rows with a null key can't be told apart and all stay.
+    Rows count as documents of their own whatever their ids: of different texts under one id, each stays, and so
+    does a text without id. Of equal rows, one stays.
     """
-    keyed = docs.filter(F.col(key).isNotNull())
-    named = group_near_copies(keyed, key, text, shingle, radius)
-    first = named.filter(F.col(key) == F.col("component_id")).select(key)
-    # The join leaves rows dealt out and sorted by key, which is what dropping repeats needs.
-    return keyed.join(first, key, "left_semi").dropDuplicates([key]).unionByName(docs.filter(F.col(key).isNull()))
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")),
+                       "numbered_documents")
+    named = group_near_copies(rows.select("row", F.col("document")[text].alias("text")), "row", "text", shingle, radius)
+    first = named.filter(F.col("row") == F.col("component_id")).select("row")
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.exact_keys import packed, travel_type, unpacked
 from strata.llm.pieces import TextEncoder, default_tokenizer, frequent_pieces
 
 
@@ -20,7 +21,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     """Per row: ``key``, the text's UTF-8 bytes, its tokens, and whether these exceed ``limit``.
 
     Special strings inside a text count as the tokenizer treats them; none are added. Null and empty
-    texts have no tokens. Repeated rows each get a count. ``tokenizer_file`` is read here, not on
+    texts have no tokens. Repeated rows each get a count, and so do rows without a key. ``tokenizer_file`` is read here, not on
     the executors.
     """
     spec = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -35,11 +36,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
                                 "n_tokens": [sum(encoder.values(t)) for t in batch["text"]]})
 
     whole = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(key).alias("key"), F.octet_length(whole).cast("long").alias("n_bytes"),
+    kind = docs.schema[key].dataType
+    rows = docs.select(packed(F.col(key), kind).alias("key"), F.octet_length(whole).cast("long").alias("n_bytes"),
                        whole.alias("text"))
-    kind = docs.schema[key].dataType.simpleString()
-    counted = rows.mapInPandas(count, f"key {kind}, n_bytes long, n_tokens long")
-    return counted.select(F.col("key").alias(key), "n_bytes", "n_tokens",
+    counted = rows.mapInPandas(count, f"key {travel_type(kind)}, n_bytes long, n_tokens long")
+    return counted.select(unpacked(F.col("key"), kind).alias(key), "n_bytes", "n_tokens",
                           (F.col("n_tokens") > limit).alias("over_limit"))
 
 

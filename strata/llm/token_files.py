@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.llm.exact_keys import packed, travel_type, unpacked
 from strata.llm.pieces import TextEncoder, default_tokenizer, frequent_pieces
 from strata.sources.storage import materialize, scratch_path
 
@@ -133,17 +134,17 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
             frames.close()
             out.close()
 
-    kind = docs.schema[key].dataType.simpleString()
+    kind = docs.schema[key].dataType
     ordered = (docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-               .repartitionByRange("key").sortWithinPartitions("key"))
+               .repartitionByRange("key").sortWithinPartitions("key").select(packed(F.col("key"), kind).alias("key"), "text"))
     index = materialize(ordered.mapInPandas(
-        write, f"key {kind}, part int, file string, position long, n_tokens long"), "token_index")
+        write, f"key {travel_type(kind)}, part int, file string, position long, n_tokens long"), "token_index")
     # One row per file, so this window is small.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = index.groupBy("part").agg(F.sum("n_tokens").alias("ids")).select(
         "part", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("before"))
     return index.join(F.broadcast(files), "part").select(
-        F.col("key").alias(key), "file", "position", "n_tokens", (F.col("before") + F.col("position")).alias("start"))
+        unpacked(F.col("key"), kind).alias(key), "file", "position", "n_tokens", (F.col("before") + F.col("position")).alias("start"))
 
 
 def read_token_files(index: DataFrame, folder: str, key: str = "doc_id") -> DataFrame:
@@ -159,8 +160,10 @@ def read_token_files(index: DataFrame, folder: str, key: str = "doc_id") -> Data
                         ids = [reader.read(4 * a, 4 * n) for a, n in zip(few["position"], few["n_tokens"])]
                         yield few.assign(ids=ids)
 
-    schema = index.schema.simpleString()[len("struct<"):-1]
-    return index.mapInPandas(read, f"{schema},ids:binary")
+    kind = index.schema[key].dataType
+    asked = index.withColumn(key, packed(F.col(key), kind))
+    schema = asked.schema.simpleString()[len("struct<"):-1]
+    return asked.mapInPandas(read, f"{schema},ids:binary").withColumn(key, unpacked(F.col(key), kind))
 
 
 def _slices(rows: pd.DataFrame, size: int) -> Iterable[pd.DataFrame]:

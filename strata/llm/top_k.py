@@ -146,19 +146,22 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64,
 
     Components count as ``floor(scale * x)``, so scores are exact whole numbers; they must fit in 62 bits. Ties go to
     the smaller id. A vector is no answer to a query of the same id. Fewer than ``k`` others give
-    fewer rows. Vectors that are null, empty, or hold a null or a component that isn't finite take no part,
-    and neither do those of another length than most.
+    fewer rows. Vectors that are null, empty, or hold a null or a component that isn't finite take no part.
+    A query that is repeated is asked once; a vector that is repeated may be found as often. All vectors must have
+    the same length.
     """
     held = materialize(_usable(vectors, key, vector, scale), "vectors")
-    facts = held.agg(F.mode(F.size("x"), True), F.max(_length2(F.col("x")))).first()
-    if facts[0] is None:
+    asked = _usable(queries, key, vector, scale).distinct()
+    shortest, longest, longest2 = held.agg(F.min(F.size("x")), F.max(F.size("x")), F.max(_length2(F.col("x")))).first()
+    if shortest is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    like = F.size("x") == facts[0]
-    held, longest2 = held.filter(like), facts[1]
+    other = asked.select(F.size("x").alias("n")).filter((F.col("n") != shortest) | F.lit(shortest != longest)).first()
+    if shortest != longest or other:
+        raise ValueError(f"vectors have different lengths: {sorted({shortest, longest, *(other or ())})}")
     sample = held.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
     pivots = np.array([row["x"] for row in sample], float)
     annuli = _blocks(held, pivots, longest2, queries=False)
-    groups = _blocks(_usable(queries, key, vector, scale).filter(like), pivots, longest2, queries=True)
+    groups = _blocks(asked, pivots, longest2, queries=True)
     groups = _first_search(groups, annuli, pivots, longest2, k)
 
     # A row for each group and pivot meets the annuli of this pivot; vectors join the pairs that are left.
