@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,12 +31,15 @@ def refuse_over_length(df: DataFrame, limit: int, cols: Sequence[str] | None = N
     return df.select(*guarded)
 
 
+def over_length(df: DataFrame, limit: int, cols: Sequence[str] | None = None) -> Column:
+    """Whether any text value of a row has more than ``limit`` characters."""
+    hit = F.lit(False)
+    for c in _text_columns(df, cols):
+        hit = hit | F.coalesce(F.char_length(c) > limit, F.lit(False))
+    return hit
+
+
 def quarantine_over_length(df: DataFrame, limit: int, cols: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split ``df`` into rows within the limit and rows with an over-length text value."""
-    bad = None
-    for c in _text_columns(df, cols):
-        hit = F.coalesce(F.char_length(c) > limit, F.lit(False))
-        bad = hit if bad is None else (bad | hit)
-    if bad is None:
-        return df, df.limit(0)
+    bad = over_length(df, limit, cols)
     return df.where(~bad), df.where(bad)

@@ -26,11 +26,12 @@ def insert_new(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Dat
     return target.unionByName(source.join(target.select(*keys), list(keys), "left_anti"))
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], surrogate: str) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], surrogate: str,
+           last: int | None = None) -> DataFrame:
     """Type 1: source rows replace target rows with the same key; new keys are added.
 
-    Existing rows keep their surrogate key; new keys are numbered after the
-    largest existing one, in key order.
+    Existing rows keep their surrogate key; new keys are numbered after ``last``, the
+    largest existing one (looked up in ``target`` if not given), in key order.
     """
     cols = [c for c in source.columns if c not in keys]
     t, s = target.alias("t"), source.alias("s")
@@ -39,7 +40,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], surrogate:
         F.col(f"t.{surrogate}").alias(surrogate), *keys,
         *[F.when(F.col("_in_source"), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols])
     existing = merged.where(F.col(surrogate).isNotNull())
-    start = (target.agg(F.max(surrogate)).first()[0] or 0) + 1
+    start = (last if last is not None else target.agg(F.max(surrogate)).first()[0] or 0) + 1
     new = dense_key(merged.where(F.col(surrogate).isNull()).drop(surrogate),
                     [F.col(k).asc_nulls_first() for k in keys], surrogate, start=start)
     return existing.unionByName(new)

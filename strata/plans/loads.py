@@ -1,9 +1,9 @@
 """Load jobs: bronze and silver loads, the full refresh, tolerant ingestion,
 incremental extraction, batch appends and customer dimension loads.
 
-All writes go through :class:`Warehouse`, which publishes each table as a new
-committed version, so a failed or stopped load never exposes a partial table
-and a rerun simply publishes another complete version.
+All writes go through :class:`Warehouse`. A load commits the tables that belong together as one
+snapshot, so a failed or stopped load never exposes a partial table or new tables beside old ones. Loads into
+a target that exists build on it.
 """
 
 import datetime as _dt
@@ -16,6 +16,7 @@ from strata.operators import scd
 from strata.operators.columns import stamp_load_time
 from strata.operators.keys import dense_key
 from strata.plans import gold, quality, silver
+from strata.sources.buckets import merge_rows, store_by_key
 from strata.sources.feeds import ingest_csv, ingest_csv_tolerant
 from strata.sources.schemas import BRONZE_SCHEMAS, FEEDS
 from strata.sources.storage import scratch_path
@@ -58,6 +59,12 @@ def stamped_silver(bronze: Mapping[str, DataFrame], as_of: _dt.datetime) -> dict
             for name in FEEDS}
 
 
+def now(spark: SparkSession) -> _dt.datetime:
+    """The current time in the session's time zone, which load times are stated in."""
+    return spark.sql("SELECT CAST(localtimestamp() AS STRING) AS now").select(
+        F.to_timestamp_ntz("now").alias("now")).first()["now"]
+
+
 def load_silver_tables(warehouse: Warehouse, bronze: Mapping[str, DataFrame], as_of: _dt.datetime,
                        text_limit: int | None = None) -> list[StepResult]:
     """Cleanse and publish the six silver tables, stopping at the first failure.
@@ -70,16 +77,17 @@ def load_silver_tables(warehouse: Warehouse, bronze: Mapping[str, DataFrame], as
     return warehouse.run_batch("silver", steps)
 
 
-def load_silver(spark: SparkSession, source: str, as_of: _dt.datetime = _dt.datetime(2025, 1, 1),
+def load_silver(spark: SparkSession, source: str, as_of: _dt.datetime | None = None,
                 warehouse: Warehouse | None = None) -> DataFrame:
     """Cleanse the bronze tables in ``source`` into silver; one audit row per table
-    (table_name, rows_written, status, seconds). A warehouse that has gold objects gets
-    them rebuilt from the new silver tables."""
+    (table_name, rows_written, status, seconds). ``as_of`` is the load time, the current one by default. A
+    warehouse that has gold objects gets them rebuilt from the new silver tables; readers see both change at once."""
     warehouse = warehouse or scratch_warehouse(spark)
     bronze = {name: read_feed(spark, source, name) for name in FEEDS}
-    loaded = load_silver_tables(warehouse, bronze, as_of)
-    if warehouse.current_path("gold", "dim_customer"):
-        publish_gold(warehouse)
+    with warehouse.transaction("silver load"):
+        loaded = load_silver_tables(warehouse, bronze, as_of or now(spark))
+        if warehouse.has("gold", "dim_customer"):
+            publish_gold(warehouse)
     return step_rows(spark, loaded, "rows_written")
 
 
@@ -111,7 +119,7 @@ def publish_gold(warehouse: Warehouse) -> list[StepResult]:
 
     def fact_view() -> int:
         warehouse.publish_view("fact_sales", FACT_SALES_VIEW_SQL)
-        return warehouse.spark.table("gold.fact_sales").count()
+        return warehouse.read("gold", "fact_sales").count()
 
     return warehouse.run_batch("gold", [
         ("dim_customer", customers), ("dim_product", products), ("fact_sales", fact_view)])
@@ -132,16 +140,17 @@ def publish_quality_report(warehouse: Warehouse, as_of: _dt.date) -> StepResult:
 
 
 def refresh_warehouse(spark: SparkSession, feeds: Mapping[str, str], warehouse: Warehouse | None = None,
-                      as_of: _dt.datetime = _dt.datetime(2025, 1, 1)) -> DataFrame:
+                      as_of: _dt.datetime | None = None) -> DataFrame:
     """Run bronze, silver and gold in order, store the quality report, and report the
-    row count of each gold object."""
+    row count of each gold object. Silver and gold become visible together."""
     warehouse = warehouse or Warehouse(spark, scratch_path(spark, "warehouse"))
+    as_of = as_of or now(spark)
     load_bronze_feeds(warehouse, feeds)
-    bronze = {name: warehouse.read("bronze", name) for name in FEEDS}
-    load_silver_tables(warehouse, bronze, as_of)
-    publish_gold(warehouse)
-    publish_quality_report(warehouse, as_of.date())
-    parts = [spark.table(f"gold.{name}").agg(F.count(F.lit(1)).alias("row_count"))
+    with warehouse.transaction("refresh"):
+        load_silver_tables(warehouse, {name: warehouse.read("bronze", name) for name in FEEDS}, as_of)
+        publish_gold(warehouse)
+        publish_quality_report(warehouse, as_of.date())
+    parts = [warehouse.read("gold", name).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("object_name"), "row_count") for name in GOLD_OBJECTS]
     out = parts[0]
     for p in parts[1:]:
@@ -156,8 +165,9 @@ def ingest_sales_tolerant(spark: SparkSession, path: str, warehouse: Warehouse |
     rows, rejects = ingest_csv_tolerant(spark, path, BRONZE_SCHEMAS["crm_sales_details"])
 
     def write():
-        loaded = warehouse.publish(rows, "bronze", "crm_sales_details")
-        rejected = warehouse.publish(rejects, "bronze", "crm_sales_details_rejects")
+        with warehouse.transaction("tolerant load"):
+            loaded = warehouse.publish(rows, "bronze", "crm_sales_details")
+            rejected = warehouse.publish(rejects, "bronze", "crm_sales_details_rejects")
         return loaded, rejected
 
     warehouse.run_step("bronze", "crm_sales_details", write)
@@ -168,7 +178,7 @@ def ingest_sales_tolerant(spark: SparkSession, path: str, warehouse: Warehouse |
 
 def stored_mark(warehouse: Warehouse, name: str, initial_mark: _dt.date) -> _dt.date:
     """The high-water mark of extract ``name``, or ``initial_mark`` before its first run."""
-    if warehouse.current_path("state", f"{name}_mark") is None:
+    if not warehouse.has("state", f"{name}_mark"):
         return initial_mark
     return warehouse.read("state", f"{name}_mark").first()["mark"]
 
@@ -177,17 +187,15 @@ def extract_incremental(warehouse: Warehouse, df: DataFrame, column: str, name:
                         initial_mark: _dt.date) -> DataFrame:
     """Extract rows with ``column`` past the stored high-water mark, then advance the mark.
 
-    The mark is a one-row table ``state.<name>_mark``; it is rewritten only after
-    the extract is committed, to the largest value extracted (unchanged when
-    nothing was extracted). A run that fails earlier leaves the mark as it was.
+    The mark is a one-row table ``state.<name>_mark``, committed together with the extract: the
+    largest value extracted (unchanged when nothing was extracted). A run that fails leaves both as they were.
     """
-    spark = warehouse.spark
     mark = stored_mark(warehouse, name, initial_mark)
-    path, _ = warehouse.write(df.where(F.col(column) > F.lit(mark)), "extracts", name)
-    extracted = spark.read.parquet(path)
-    latest = extracted.agg(F.max(column).alias("m")).first()["m"]
-    new_mark = latest if latest is not None else mark
-    warehouse.write(spark.createDataFrame([(new_mark,)], "mark date"), "state", f"{name}_mark")
+    with warehouse.transaction(f"extract {name}"):
+        warehouse.publish(df.where(F.col(column) > F.lit(mark)), "extracts", name)
+        extracted = warehouse.read("extracts", name)
+        latest = extracted.agg(F.max(column).alias("m")).first()["m"] or mark
+        warehouse.publish(warehouse.spark.createDataFrame([(latest,)], "mark date"), "state", f"{name}_mark")
     return extracted
 
 
@@ -236,29 +244,48 @@ def _rewrite(warehouse: Warehouse, name: str, df: DataFrame) -> DataFrame:
 
 
 def load_scd0_customers(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Add customers new in the later extract; existing customers never change."""
+    """Add customers new in the later extract to the stored ones, which never change.
+
+    A warehouse without the table starts from the earlier extract.
+    """
     warehouse = warehouse or scratch_warehouse(spark)
     old, new = _customer_snapshots(spark, source)
-    target = _rewrite(warehouse, "customers_scd0", old)
+    target = warehouse.read("gold", "customers_scd0") if warehouse.has("gold", "customers_scd0") else old
     return _rewrite(warehouse, "customers_scd0", scd.insert_new(target, new, ["cst_id"]))
 
 
 def load_upsert_customers(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """The later extract overwrites and adds customers; surrogate keys are kept."""
+    """The later extract overwrites and adds customers in the stored table; surrogate keys are kept.
+
+    Only key buckets in which a customer changed are rewritten. A warehouse without the table starts from the
+    earlier extract.
+    """
     warehouse = warehouse or scratch_warehouse(spark)
     old, new = _customer_snapshots(spark, source)
-    target = _rewrite(warehouse, "customers_scd1", dense_key(old, [F.col("cst_id").asc()], "customer_key"))
-    merged = scd.upsert(target, new, ["cst_id"], "customer_key")
-    return _rewrite(warehouse, "customers_scd1", merged).select("customer_key", *silver.CUSTOMER_COLUMNS)
+    with warehouse.transaction("customer upsert"):
+        if not warehouse.has("gold", "customers_scd1"):
+            store_by_key(warehouse, dense_key(old, [F.col("cst_id").asc()], "customer_key"), "gold", "customers_scd1",
+                         ["cst_id"], buckets=_buckets(spark))
+        merge_rows(warehouse, "gold", "customers_scd1", new, ["cst_id"], "customer_key")
+    return warehouse.read("gold", "customers_scd1").select("customer_key", *silver.CUSTOMER_COLUMNS)
+
+
+def _buckets(spark: SparkSession) -> int:
+    """As many key buckets as a shuffle has partitions, which are sized for the cluster's tables."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def load_scd2_customers(spark: SparkSession, source: str, first_load: _dt.date = _dt.date(2024, 12, 31),
                         second_load: _dt.date = _dt.date(2025, 1, 31),
                         warehouse: Warehouse | None = None) -> DataFrame:
-    """Type 2 history over two customer extracts loaded on two dates."""
+    """Type 2 history: the later extract, loaded on ``second_load``, extends the stored versions.
+
+    A warehouse without a history starts from the earlier extract, loaded on ``first_load``.
+    """
     warehouse = warehouse or scratch_warehouse(spark)
     old, new = _customer_snapshots(spark, source)
-    history = _rewrite(warehouse, "customers_scd2", scd.open_versions(old, first_load))
+    stored = warehouse.has("gold", "customers_scd2")
+    history = warehouse.read("gold", "customers_scd2") if stored else scd.open_versions(old, first_load)
     updated = scd.apply_scd2(history, new, ["cst_id"], TRACKED_CUSTOMER_COLUMNS, second_load)
     return _rewrite(warehouse, "customers_scd2", updated).select(
         *silver.CUSTOMER_COLUMNS, "valid_from", "valid_to", "is_current")
@@ -272,7 +299,7 @@ def historize_customer_changes(spark: SparkSession, source: str, first_load: _dt
     of a customer's day counts. The new history is published once, complete.
     """
     warehouse = warehouse or scratch_warehouse(spark)
-    if warehouse.current_path("gold", "customer_history"):
+    if warehouse.has("gold", "customer_history"):
         history = warehouse.read("gold", "customer_history")
     else:
         history = scd.open_versions(silver.silver_customers(spark, source), first_load)
@@ -291,12 +318,19 @@ def capture_customer_changes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def merge_customer_changes(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Apply the customer change log to silver customers: last change per customer wins."""
+    """Apply the customer change log to the stored customers: last change per customer wins.
+
+    A warehouse without the table starts from silver customers. Only key buckets with changes are rewritten.
+    """
     warehouse = warehouse or scratch_warehouse(spark)
-    target = _rewrite(warehouse, "customers_merged", silver.silver_customers(spark, source))
     latest = scd.latest_changes(read_feed(spark, source, "crm_cust_changes"), ["cst_id"], "change_seq")
     images = silver.cleanse_customer_attributes(latest.where(F.col("op") != "D"))
-    return _rewrite(warehouse, "customers_merged", scd.merge_changes(target, latest, ["cst_id"], images))
+    with warehouse.transaction("customer changes"):
+        if not warehouse.has("gold", "customers_merged"):
+            store_by_key(warehouse, silver.silver_customers(spark, source), "gold", "customers_merged", ["cst_id"],
+                         buckets=_buckets(spark))
+        merge_rows(warehouse, "gold", "customers_merged", images, ["cst_id"], deleted=latest.where(F.col("op") == "D"))
+    return warehouse.read("gold", "customers_merged")
 
 
 # Reference SQL (DuckDB dialect) for the loads whose result is fixed by their inputs.

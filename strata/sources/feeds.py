@@ -7,7 +7,7 @@ and empty fields are NULL. ``ingest_csv`` fails the load on a malformed line;
 line number instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,6 +59,12 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return joined.select("file", index.alias("line_index"), "value")
 
 
+def _parsed(text: Column, kind: T.DataType) -> Column:
+    """A date or timestamp field, or NULL if it does not parse."""
+    form = DATE_FORMAT if isinstance(kind, T.DateType) else TIMESTAMP_FORMAT
+    return F.try_to_timestamp(text, F.lit(form)).cast(kind)
+
+
 _INTEGRAL = (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
 
 
@@ -66,7 +72,7 @@ def ingest_csv_tolerant(spark: SparkSession, path: str, schema: T.StructType) ->
     """Split a feed into typed rows of well-formed lines and rejected lines.
 
     A data line is malformed when its field count differs from the schema or a
-    non-empty integer field does not parse. Returns ``(rows, rejects)``; rejects
+    non-empty integer or date field does not parse. Returns ``(rows, rejects)``; rejects
     have ``line_number`` (1-based after the header), ``raw_line`` and ``reason``.
     """
     lines = numbered_lines(spark, path).where(F.col("line_index") > 0)
@@ -79,6 +85,9 @@ def ingest_csv_tolerant(spark: SparkSession, path: str, schema: T.StructType) ->
             v = F.get(fields, i)
             bad = (F.size(fields) > i) & (v != "") & v.try_cast(f.dataType).isNull()
             problems.append(F.when(bad, F.lit(f"{f.name} is not an integer")))
+        elif isinstance(f.dataType, (T.DateType, T.TimestampNTZType)):
+            v = F.get(fields, i)
+            problems.append(F.when((v != "") & _parsed(v, f.dataType).isNull(), F.lit(f"{f.name} is not a date")))
     checked = lines.withColumn("reason", F.concat_ws("; ", *problems))
     rejects = checked.where(F.col("reason") != "").select(
         F.col("line_index").cast("long").alias("line_number"), F.col("value").alias("raw_line"), "reason")
@@ -86,10 +95,8 @@ def ingest_csv_tolerant(spark: SparkSession, path: str, schema: T.StructType) ->
     typed = []
     for i, f in enumerate(schema.fields):
         text = F.when(F.get(fields, i) != "", F.get(fields, i))
-        if isinstance(f.dataType, T.TimestampNTZType):
-            typed.append(F.to_timestamp_ntz(text, F.lit(TIMESTAMP_FORMAT)).alias(f.name))
-        elif isinstance(f.dataType, T.DateType):
-            typed.append(F.to_date(text, DATE_FORMAT).alias(f.name))
+        if isinstance(f.dataType, (T.DateType, T.TimestampNTZType)):
+            typed.append(_parsed(text, f.dataType).alias(f.name))
         else:
             typed.append(text.cast(f.dataType).alias(f.name))
     return good.select(*typed), rejects

@@ -1,24 +1,30 @@
-"""The warehouse store: versioned Parquet tables per layer, atomic publish and a load audit.
-
-Each write goes to a new version folder under ``<root>/<layer>/<table>/``.
-Spark's job commit writes ``_SUCCESS`` last, and readers take the newest
-version that has it, so a failed or stopped write is never visible and the
-previous version stays readable. Published tables are also registered in
-the session catalog under one database per layer (``bronze``, ``silver``,
-``gold``), repointed with ``ALTER TABLE ... SET LOCATION``.
+"""The warehouse store: versioned Parquet tables per layer, committed together, and a load audit.
+
+Each write goes to a new version folder under ``<root>/<layer>/<table>/`` and becomes visible when a
+snapshot names it (see :mod:`strata.sources.snapshots`). Steps inside :meth:`Warehouse.transaction`
+are committed as one snapshot, so readers see all of their tables or none. A table may consist of parts (a
+batch or a key bucket each) that are replaced one by one.
+
+Tables and views also appear in the session catalog as views over the snapshot's files, under one database
+per layer (``bronze``, ``silver``, ``gold``). A view such as the sales fact names the files of all
+tables it joins, so it never mixes two snapshots.
 """
 
 import datetime as _dt
 import json
+import re
 import time
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.limits import refuse_over_length
+from strata.operators.limits import over_length, refuse_over_length
+from strata.sources.snapshots import Snapshot, SnapshotLog, Table
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -52,78 +58,109 @@ class StepResult:
 class Warehouse:
     """Tables of one warehouse under ``root`` (a folder every executor can reach).
 
-    ``in_catalog`` tells whether published tables appear in the session catalog.
+    ``in_catalog`` tells whether published tables appear in the session catalog. ``pinned`` is the snapshot that is
+    read; without it, the newest one.
     """
 
     spark: SparkSession
     root: str
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
     in_catalog: bool = True
+    pinned: Snapshot | None = None
+
+    def __post_init__(self) -> None:
+        self.root = self.root.rstrip("/")
+        self.snapshots = SnapshotLog(self.spark, f"{self.root}/_snapshots")
+        self._staged: Snapshot | None = None
 
-    # -- file system -----------------------------------------------------------------
     def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def _exists(self, path: str) -> bool:
         p, fs = self._fs_path(path)
         return fs.exists(p)
 
-    def _children(self, path: str) -> list[str]:
-        p, fs = self._fs_path(path)
-        if not fs.exists(p):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-    # -- versions --------------------------------------------------------------------
-    def table_dir(self, layer: str, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/{name}"
-
+    # -- snapshots -------------------------------------------------------------------
+    def snapshot(self) -> Snapshot:
+        """What readers see now; inside a transaction, with the changes made so far."""
+        return self._staged or self.pinned or self.snapshots.current()
+
+    def at(self, number: int | None = None) -> "Warehouse":
+        """This warehouse as of one snapshot (the newest if not given), whatever is committed later."""
+        held = self.snapshots.current() if number is None else self.snapshots.read(number)
+        return replace(self, pinned=held)
+
+    @contextmanager
+    def transaction(self, note: str = "") -> Iterator[None]:
+        """Commit everything published inside as one snapshot, or nothing if it fails. An inner one joins the outer."""
+        if self._staged is not None:
+            yield
+            return
+        if self.pinned:
+            raise ValueError("a warehouse as of a snapshot can only be read")
+        before = self.snapshots.current()
+        self._staged = replace(before, note=note)
+        try:
+            yield
+            changed = self._staged
+        finally:
+            self._staged = None
+        if replace(changed, note=before.note) != before:
+            self.snapshots.commit(changed)
+        self.sync_catalog()
+
+    def restore(self, number: int) -> Snapshot:
+        """Make the tables and views of an earlier snapshot current again, all together."""
+        with self.transaction(f"restored snapshot {number}"):
+            old = self.snapshots.read(number)
+            self._staged = replace(self._staged, tables=old.tables, views=old.views)
+        return self.snapshots.current()
+
+    # -- tables ----------------------------------------------------------------------
     def new_version_path(self, layer: str, name: str) -> str:
-        return f"{self.table_dir(layer, name)}/v{time.time_ns():020d}_{self.run_id}"
+        return f"{self.root}/{layer}/{name}/v{time.time_ns():020d}_{self.run_id}"
 
     def current_path(self, layer: str, name: str) -> str | None:
-        """The newest committed version of a table, or None when it has none."""
-        base = self.table_dir(layer, name)
-        for version in reversed(self._children(base)):
-            if version.startswith("v") and self._exists(f"{base}/{version}/_SUCCESS"):
-                return f"{base}/{version}"
-        return None
-
-    def read(self, layer: str, name: str) -> DataFrame:
-        path = self.current_path(layer, name)
-        if path is None:
+        """The folder of a table that was published as a whole, or None when there is none."""
+        table = self.snapshot().tables.get(f"{layer}.{name}")
+        return f"{self.root}/{table.parts['']}" if table and "" in table.parts else None
+
+    def has(self, layer: str, name: str) -> bool:
+        held = self.snapshot()
+        return f"{layer}.{name}" in held.tables or f"{layer}.{name}" in held.views
+
+    def read(self, layer: str, name: str, parts: list[str] | None = None) -> DataFrame:
+        """A table or view of the snapshot, or only some ``parts`` of a table."""
+        held = self.snapshot()
+        if f"{layer}.{name}" in held.views:
+            return self.spark.sql(self._resolved(held, held.views[f"{layer}.{name}"]))
+        table = held.tables.get(f"{layer}.{name}")
+        if table is None:
             raise FileNotFoundError(f"{layer}.{name} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        paths = [f"{self.root}/{path}" for part, path in table.parts.items() if parts is None or part in parts]
+        return (self.spark.read.schema(table.struct()).parquet(*paths) if paths
+                else self.spark.createDataFrame([], table.struct()))
 
     def write(self, df: DataFrame, layer: str, name: str, **options) -> tuple[str, int]:
-        """Write ``df`` as a new version; return its path and the rows written."""
+        """Write ``df`` to a new version folder, which no reader sees yet; return its path and the rows written."""
         path = self.new_version_path(layer, name)
         obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.options(**options).parquet(path)
         return path, int(obs.get["rows"])
 
-    def register(self, layer: str, name: str, path: str) -> None:
-        """Point the catalog table ``layer.name`` at ``path``."""
-        self.create_layers((layer,))
-        exists = self.spark.catalog.tableExists(f"{layer}.{name}")
-        if exists and self.spark.table(f"{layer}.{name}").schema != self.spark.read.parquet(path).schema:
-            self.spark.sql(f"DROP TABLE {layer}.{name}")  # the catalog entry only; its files stay
-            exists = False
-        if exists:
-            self.spark.sql(f"ALTER TABLE {layer}.{name} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {layer}.{name}")
-        else:
-            self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{path}'")
+    def _put(self, layer: str, name: str, schema: T.StructType, parts: Mapping[str, str], replace_all: bool) -> None:
+        with self.transaction():
+            held = self._staged.tables.get(f"{layer}.{name}")
+            kept = {} if replace_all or held is None else held.parts
+            fields = T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields]).jsonValue()
+            if kept and held.schema != fields:
+                raise ValueError(f"parts of {layer}.{name} have other columns; replace the whole table to change them")
+            paths = {part: path.removeprefix(f"{self.root}/") for part, path in parts.items()}
+            self._staged = self._staged.with_table(f"{layer}.{name}", Table(fields, {**kept, **paths}))
 
-    def create_layers(self, layers=("bronze", "silver", "gold")) -> None:
-        """Create one catalog database per layer, located under the warehouse root."""
-        for layer in layers:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root.rstrip('/')}/{layer}'")
-
-    def publish(self, df: DataFrame, layer: str, name: str, text_limit: int | None = None) -> int:
-        """Write a new version, then repoint the catalog table to it. Returns rows written.
+    def publish(self, df: DataFrame, layer: str, name: str, text_limit: int | None = None, part: str = "") -> int:
+        """Write a new version of a table, or of one ``part`` of it, and make it current. Returns rows written.
 
         With ``text_limit``, a text value longer than the limit fails the write
         (the previous version stays current) instead of being stored.
@@ -131,18 +168,115 @@ class Warehouse:
         if text_limit is not None:
             df = refuse_over_length(df, text_limit)
         path, rows = self.write(df, layer, name)
-        if self.in_catalog:
-            self.register(layer, name, path)
+        self._put(layer, name, df.schema, {part: path}, replace_all=not part)
         return rows
 
+    def publish_checked(self, df: DataFrame, layer: str, name: str, text_limit: int, part: str = "") -> tuple[int, int]:
+        """Publish ``df`` with its over-length rows held back in ``quarantine.<name>``; return rows stored and held back.
+
+        One write deals the rows to two folders, one for each table, so the input is read once.
+        """
+        path = self.new_version_path(layer, name)
+        obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
+        marked = df.withColumn("over_length", over_length(df, text_limit))
+        marked.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if("over_length").alias("held_back")) \
+            .write.partitionBy("over_length").parquet(path)
+        with self.transaction():
+            for own_layer, flag in ((layer, "false"), ("quarantine", "true")):
+                folder = f"{path}/over_length={flag}"  # there is none if no row belongs there
+                self._put(own_layer, name, df.schema, {part: folder} if self._exists(folder) else {}, replace_all=not part)
+                if part and not self._exists(folder):
+                    self._drop_part(own_layer, name, part)
+        held_back = int(obs.get["held_back"])
+        return int(obs.get["rows"]) - held_back, held_back
+
+    def _drop_part(self, layer: str, name: str, part: str) -> None:
+        table = self._staged.tables[f"{layer}.{name}"]
+        kept = {own: path for own, path in table.parts.items() if own != part}
+        self._staged = self._staged.with_table(f"{layer}.{name}", replace(table, parts=kept))
+
+    def publish_buckets(self, df: DataFrame, layer: str, name: str, bucket: str,
+                        replaced: list[str] | None = None) -> int:
+        """Publish ``df`` with a part for each value of its column ``bucket``, which is not stored itself.
+
+        With ``replaced``, ``df`` holds only these buckets anew, and the files of all others stay in use.
+        """
+        path = self.new_version_path(layer, name)
+        obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).repartition(bucket).write.partitionBy(bucket).parquet(path)
+        p, fs = self._fs_path(path)
+        made = {s.getPath().getName(): f"{path}/{s.getPath().getName()}" for s in fs.listStatus(p) if s.isDirectory()}
+        with self.transaction():
+            self._put(layer, name, df.drop(bucket).schema, made, replace_all=replaced is None)
+            for emptied in {f"{bucket}={n}" for n in replaced or ()} - set(made):
+                self._drop_part(layer, name, emptied)
+        return int(obs.get["rows"])
+
     def publish_view(self, name: str, sql: str, layer: str = "gold") -> None:
-        """Create or replace a catalog view, so readers always see the current tables."""
-        self.create_layers((layer,))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {sql}")
+        """Define a view by SQL that names tables as ``layer.name``; it always reads those of the same snapshot."""
+        with self.transaction():
+            self._staged = self._staged.with_view(f"{layer}.{name}", sql)
+
+    # -- streams ---------------------------------------------------------------------
+    @contextmanager
+    def stream_batch(self, stream: str, number: int) -> Iterator[bool]:
+        """A transaction for one micro-batch; yields False if that batch is already in the warehouse.
+
+        The snapshot that holds a batch's rows also says so. A stream that stopped after the commit delivers its last
+        batch again, and it is left out then. ``stream`` must keep its checkpoint, which numbers the batches.
+        """
+        with self.transaction(f"{stream} {number}"):
+            new = number > self._staged.batches.get(stream, -1)
+            if new:
+                self._staged = self._staged.with_batch(stream, number)
+            yield new
+
+    # -- catalog ---------------------------------------------------------------------
+    def _relation(self, table: Table) -> str:
+        columns = ", ".join(f"`{c}`" for c in table.struct().names)
+        if not table.parts:
+            empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in table.struct().fields)
+            return f"SELECT {empty} WHERE false"
+        return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{self.root}/{path}`" for path in table.parts.values())
+
+    def _resolved(self, held: Snapshot, sql: str) -> str:
+        """``sql`` with table names replaced by the files of the snapshot ``held``."""
+        def relation(name: re.Match) -> str:
+            table = held.tables.get(name[0])
+            return f"({self._relation(table)})" if table else name[0]
+
+        return re.sub(r"\b\w+\.\w+\b", relation, sql)
+
+    def create_layers(self, layers=("bronze", "silver", "gold")) -> None:
+        """Create one catalog database per layer, located under the warehouse root."""
+        for layer in layers:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
+
+    def sync_catalog(self) -> None:
+        """Point the catalog at the newest snapshot.
+
+        Every commit does this, and so it mends a catalog that a stopped load left behind. Entries that already
+        show the right files aren't touched.
+        """
+        if not self.in_catalog:
+            return
+        held = self.snapshots.current()
+        wanted = {name: self._relation(table) for name, table in held.tables.items()}
+        wanted |= {name: self._resolved(held, sql) for name, sql in held.views.items()}
+        self.create_layers(sorted({name.split(".")[0] for name in wanted}))
+        catalog = self.spark.catalog
+        for name, sql in wanted.items():
+            digest = uuid.uuid5(uuid.NAMESPACE_OID, sql).hex
+            exists = catalog.tableExists(name)
+            if exists and catalog.getTable(name).tableType != "VIEW":
+                self.spark.sql(f"DROP TABLE {name}")  # the catalog entry only; its files stay
+            elif exists and (catalog.getTable(name).description or "") == digest:
+                continue
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{digest}' AS {sql}")
 
     # -- audit -----------------------------------------------------------------------
     def audit_path(self) -> str:
-        return f"{self.root.rstrip('/')}/_audit"
+        return f"{self.root}/_audit"
 
     def record(self, layer: str, result: StepResult) -> None:
         """Append one audit row for a finished step.

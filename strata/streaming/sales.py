@@ -11,12 +11,45 @@ from pyspark.sql import functions as F
 from strata.functions import month_start
 from strata.plans.silver import cleanse_sales
 from strata.sources.feeds import CSV_OPTIONS
-from strata.sources.schemas import BRONZE_SCHEMAS
+from strata.sources.schemas import BRONZE_SCHEMAS, TEXT_LIMIT
+from strata.sources.warehouse import Warehouse
 from strata.streaming import start_query
 
 SALES_SCHEMA = BRONZE_SCHEMAS["crm_sales_details"]
 
 
+def ingest_sales(warehouse: Warehouse, folder: str, files_per_batch: int = 1000, file_format: str = "csv",
+                 stream: str = "sales") -> None:
+    """Take every sales file that has arrived under ``folder`` into the warehouse.
+
+    A micro-batch adds a part to the bronze and silver sales tables, or to the quarantine where a text is too
+    long. Its rows and its number are committed as one snapshot, so a batch delivered again after a stop adds
+    nothing, and gold objects show its lines at once. The checkpoint lies in the warehouse, under ``stream``.
+    """
+    spark = warehouse.spark
+    options = {**CSV_OPTIONS, "mode": "FAILFAST"} if file_format == "csv" else {}
+    arriving = (spark.readStream.format(file_format).options(**options).option("maxFilesPerTrigger", files_per_batch)
+                .schema(SALES_SCHEMA).load(folder).select(*SALES_SCHEMA.fieldNames()))
+
+    def take(batch: DataFrame, number: int) -> None:
+        part = f"{stream}-{number}"
+
+        def store() -> tuple[int, int]:
+            counts = warehouse.publish_checked(batch, "bronze", "crm_sales_details", TEXT_LIMIT, part)
+            lines = cleanse_sales(warehouse.read("bronze", "crm_sales_details", [part]))
+            load_time = F.current_timestamp().alias("dwh_create_date")
+            warehouse.publish(lines.select("*", load_time), "silver", "crm_sales_details", part=part)
+            return counts
+
+        with warehouse.stream_batch(stream, number) as new:
+            if new:
+                warehouse.run_step("silver", f"crm_sales_details ({part})", store)
+
+    query = (arriving.writeStream.foreachBatch(take).trigger(availableNow=True)
+             .option("checkpointLocation", f"{warehouse.root}/_streams/{stream}").start())
+    query.awaitTermination()
+
+
 def sales_stream(spark: SparkSession, folder: str, files_per_batch: int = 8) -> DataFrame:
     """Cleansed sales lines from feed files arriving under ``folder``."""
     raw = (spark.readStream.options(**CSV_OPTIONS).option("mode", "FAILFAST")
