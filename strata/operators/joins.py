@@ -1,6 +1,9 @@
 """Joins between feeds keyed by business keys."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.functions.text import match_key
@@ -31,10 +34,31 @@ def hot_keys(df: DataFrame, key: str, min_share: float | None = None, fraction:
     return [r[0] for r in counts.collect()]
 
 
-def salted_loose_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str) -> DataFrame:
+def hot_keys_of(df: DataFrame, keys: Mapping[str, Column], fraction: float = 0.02, seed: int = 17) -> dict[str, list]:
+    """The hot keys (see :func:`hot_keys`) of several joins of ``df``, from one pass over a sample."""
+    partitions = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    seen = Observation(f"sampled_rows_{uuid.uuid4().hex[:6]}")
+    sample = df.select(*[key.alias(name) for name, key in keys.items()]).sample(fraction=fraction, seed=seed) \
+        .observe(seen, F.count(F.lit(1)).alias("n"))
+    found = sample.groupingSets([[F.col(name)] for name in keys], *keys).agg(
+        F.grouping_id().alias("_which"), F.count(F.lit(1)).alias("_n"))
+    # A key with two average partitions of rows is hot, so no join has more of them than half its partitions.
+    top = found.orderBy(F.desc("_n")).limit(partitions * len(keys)).collect()
+    least = 2.0 / partitions * seen.get["n"]
+    single = {(1 << len(keys)) - 1 - (1 << (len(keys) - 1 - i)): name for i, name in enumerate(keys)}
+    hot: dict[str, list] = {name: [] for name in keys}
+    for row in top:
+        name = single[row["_which"]]
+        if row["_n"] >= least and row[name] is not None:
+            hot[name].append(row[name])
+    return hot
+
+
+def salted_loose_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                           hot: list | None = None) -> DataFrame:
     """:func:`loose_left_join` that spreads hot and NULL keys of ``big`` over many tasks."""
     return salted_left_join(big.withColumn("_lk", match_key(big_key)), small.withColumn("_rk", match_key(small_key)),
-                            "_lk", "_rk").drop("_lk", "_rk")
+                            "_lk", "_rk", hot).drop("_lk", "_rk")
 
 
 def salted_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,

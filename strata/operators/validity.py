@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def derive_validity(df: DataFrame, group: str, start: str, end: str,
+def derive_validity(df: DataFrame, group: str | Column, start: str, end: str,
                     tie_break: Sequence[Column] = ()) -> DataFrame:
     """Date each version of ``group`` up to the day before the next version starts.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata import DEFAULT_AS_OF
 from strata.functions import NOT_AVAILABLE, match_key, prefer_source
 from strata.operators.columns import project_rename
-from strata.operators.joins import loose_left_join, salted_left_join, salted_loose_left_join
+from strata.operators.joins import hot_keys_of, loose_left_join, salted_left_join, salted_loose_left_join
 from strata.operators.keys import dense_key
 from strata.operators.validity import current_versions
 from strata.plans import silver
@@ -97,8 +97,9 @@ class Star:
         cust = self.dim_customer.select([F.col(c).alias("c_" + c) for c in self.dim_customer.columns])
         prod = self.dim_product.select([F.col(c).alias("p_" + c) for c in self.dim_product.columns])
         # A wholesale customer or a best-seller may hold a large part of all lines, so hot keys are salted.
-        rows = salted_left_join(self.sales, cust, "sls_cust_id", "c_customer_id")
-        return salted_loose_left_join(rows, prod, "sls_prd_key", "p_product_number")
+        hot = hot_keys_of(self.sales, {"customer": F.col("sls_cust_id"), "product": match_key("sls_prd_key")})
+        rows = salted_left_join(self.sales, cust, "sls_cust_id", "c_customer_id", hot["customer"])
+        return salted_loose_left_join(rows, prod, "sls_prd_key", "p_product_number", hot["product"])
 
     def fact_sales(self) -> DataFrame:
         """Order-line fact with natural keys taken from the matched dimension rows."""

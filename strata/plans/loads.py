@@ -209,6 +209,31 @@ def extract_incremental_sales(spark: SparkSession, source: str, initial_mark: _d
     return extract_incremental(warehouse, silver.cleanse_sales(recent), "sls_order_dt", "sales", initial_mark)
 
 
+def arrange_sales_by_month(warehouse: Warehouse) -> int:
+    """Rewrite the stored silver sales with files of their own for each order month; return the lines.
+
+    It also gathers the small parts that streams leave, so run it from time to time.
+    """
+    month = F.coalesce(F.date_format("sls_order_dt", "yyyy-MM"), F.lit(_UNDATED))
+    lines = warehouse.read("silver", "crm_sales_details").withColumn("month", month)
+    return warehouse.publish_buckets(lines, "silver", "crm_sales_details", "month")
+
+
+_UNDATED = "0000-00"
+
+
+def extract_stored_sales(warehouse: Warehouse, initial_mark: _dt.date) -> DataFrame:
+    """Stored silver sales ordered after the high-water mark; see :func:`extract_incremental`.
+
+    Of sales arranged by month, only files of months that may hold newer lines are opened.
+    """
+    oldest = f"month={stored_mark(warehouse, 'stored_sales', initial_mark):%Y-%m}"
+    parts = warehouse.snapshot().tables["silver.crm_sales_details"].parts
+    newer = [part for part in parts if not part.startswith("month=") or part >= oldest]
+    return extract_incremental(warehouse, warehouse.read("silver", "crm_sales_details", newer), "sls_order_dt",
+                               "stored_sales", initial_mark)
+
+
 def load_batch(df: DataFrame, target: str, batch_col: str, batch_id: int) -> None:
     """Write ``df`` as batch ``batch_id`` of a target partitioned by ``batch_col``.
 

@@ -113,11 +113,9 @@ def check_product_key_unique(spark: SparkSession, source: str) -> DataFrame:
 
 
 def fact_reference_violations(star: gold.Star) -> DataFrame:
-    return q.check_references(
-        star.fact_sales_keyed(),
-        {"customer_key": (star.dim_customer, "customer_key"), "product_key": (star.dim_product, "product_key")},
-        ["order_number", "customer_key", "product_key", "sales_amount"],
-    )
+    """Fact rows without a customer or product key; the keys come from the dimensions, so any other one exists there."""
+    return star.fact_sales_keyed().where(F.col("customer_key").isNull() | F.col("product_key").isNull()).select(
+        "order_number", "customer_key", "product_key", "sales_amount")
 
 
 def fact_reference_count(star: gold.Star) -> DataFrame:

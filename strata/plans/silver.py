@@ -20,6 +20,7 @@ from strata.functions import (
     PRODUCT_LINE_CODES,
     category_id,
     decode,
+    match_key,
     normalize_country,
     null_after,
     parse_yyyymmdd,
@@ -76,10 +77,11 @@ def cleanse_products(bronze: DataFrame) -> DataFrame:
     missing cost as 0, line decoded, validity derived from the next version's start.
 
     Versions are grouped by the raw key before it is shortened, so a product
-    number filed under two categories keeps two histories.
+    number filed under two categories keeps two histories. Letter case and trailing spaces of
+    the key don't matter, as everywhere in the model, and versions without a key form one history.
     """
     tie_break = [F.col(c).asc_nulls_first() for c in ("prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")]
-    dated = fill_missing(derive_validity(bronze, "prd_key", "prd_start_dt", "_end", tie_break), {"prd_cost": 0})
+    dated = fill_missing(derive_validity(bronze, match_key("prd_key"), "prd_start_dt", "_end", tie_break), {"prd_cost": 0})
     return dated.select(
         "prd_id",
         category_id("prd_key").alias("cat_id"),
@@ -197,7 +199,7 @@ SELECT prd_id, replace(substring(raw_key, 1, 5), '-', '_') AS cat_id, substring(
             WHEN 'T' THEN 'Touring' ELSE 'n/a' END AS prd_line,
        CAST(prd_start_dt AS DATE) AS prd_start_dt,
        CAST(lead(prd_start_dt) OVER (
-           PARTITION BY raw_key
+           PARTITION BY upper(rtrim(raw_key))
            ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST, prd_nm ASC NULLS FIRST,
                     prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST, prd_end_dt ASC NULLS FIRST
        ) AS DATE) - 1 AS prd_end_dt

@@ -71,3 +71,14 @@ def merge_rows(warehouse: Warehouse, layer: str, name: str, rows: DataFrame, key
     warehouse.publish_buckets(merged.withColumn(_BUCKET, bucket_name(keys, buckets)), layer, name, _BUCKET,
                               None if whole else list(touched))
     return sum(touched.values())
+
+
+def changed_rows(warehouse: Warehouse, layer: str, name: str, keys: Sequence[str], since: int) -> DataFrame:
+    """Inserts, updates and deletes in a stored table since snapshot ``since`` (see :func:`strata.operators.scd.capture_changes`).
+
+    Buckets that still have the files they had then can't have changed, so only the others are read and compared.
+    """
+    then = warehouse.at(since)
+    old, new = (w.snapshot().tables[f"{layer}.{name}"].parts for w in (then, warehouse))
+    moved = [part for part in {*old, *new} if old.get(part) != new.get(part)]
+    return scd.capture_changes(then.read(layer, name, moved), warehouse.read(layer, name, moved), keys)

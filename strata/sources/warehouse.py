@@ -199,11 +199,12 @@ class Warehouse:
                         replaced: list[str] | None = None) -> int:
         """Publish ``df`` with a part for each value of its column ``bucket``, which is not stored itself.
 
-        With ``replaced``, ``df`` holds only these buckets anew, and the files of all others stay in use.
+        With ``replaced``, ``df`` holds only these buckets anew, and the files of all others stay in use. Adaptive
+        execution splits a large bucket over several tasks, so each writes a file of its own.
         """
         path = self.new_version_path(layer, name)
         obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).repartition(bucket).write.partitionBy(bucket).parquet(path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).hint("rebalance", bucket).write.partitionBy(bucket).parquet(path)
         p, fs = self._fs_path(path)
         made = {s.getPath().getName(): f"{path}/{s.getPath().getName()}" for s in fs.listStatus(p) if s.isDirectory()}
         with self.transaction():

@@ -19,11 +19,11 @@ SALES_SCHEMA = BRONZE_SCHEMAS["crm_sales_details"]
 
 
 def ingest_sales(warehouse: Warehouse, folder: str, files_per_batch: int = 1000, file_format: str = "csv",
-                 stream: str = "sales") -> None:
+                 stream: str = "sales", text_limit: int | None = TEXT_LIMIT) -> None:
     """Take every sales file that has arrived under ``folder`` into the warehouse.
 
-    A micro-batch adds a part to the bronze and silver sales tables, or to the quarantine where a text is too
-    long. Its rows and its number are committed as one snapshot, so a batch delivered again after a stop adds
+    A micro-batch adds a part to the bronze and silver sales tables. Rows with a text beyond ``text_limit`` (if
+    given) go to the quarantine instead. A batch's rows and its number are committed as one snapshot, so a batch delivered again after a stop adds
     nothing, and gold objects show its lines at once. The checkpoint lies in the warehouse, under ``stream``.
     """
     spark = warehouse.spark
@@ -35,7 +35,10 @@ def ingest_sales(warehouse: Warehouse, folder: str, files_per_batch: int = 1000,
         part = f"{stream}-{number}"
 
         def store() -> tuple[int, int]:
-            counts = warehouse.publish_checked(batch, "bronze", "crm_sales_details", TEXT_LIMIT, part)
+            if text_limit is None:
+                counts = warehouse.publish(batch, "bronze", "crm_sales_details", part=part), 0
+            else:
+                counts = warehouse.publish_checked(batch, "bronze", "crm_sales_details", text_limit, part)
             lines = cleanse_sales(warehouse.read("bronze", "crm_sales_details", [part]))
             load_time = F.current_timestamp().alias("dwh_create_date")
             warehouse.publish(lines.select("*", load_time), "silver", "crm_sales_details", part=part)
@@ -57,19 +60,6 @@ def sales_stream(spark: SparkSession, folder: str, files_per_batch: int = 8) ->
     return cleanse_sales(raw.select(*SALES_SCHEMA.fieldNames()))
 
 
-def ingest_sales_stream(spark: SparkSession, folder: str, target: str, files_per_batch: int = 8) -> DataFrame:
-    """Append the cleansed lines of every file that has arrived to the silver sales table at ``target``.
-
-    Runs until the files present at start are processed (``availableNow``), then
-    returns the table. Calling it again processes only files that arrived since.
-    """
-    query = (sales_stream(spark, folder, files_per_batch).writeStream.format("parquet")
-             .option("path", f"{target}/data").option("checkpointLocation", f"{target}/_checkpoint")
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(f"{target}/data")
-
-
 def monthly_revenue_stream(spark: SparkSession, folder: str, target: str, files_per_batch: int = 8,
                            state_partitions: int | None = None) -> DataFrame:
     """Maintain revenue and line counts per order month over arriving sales files.

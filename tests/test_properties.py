@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from strata.functions import match_key
 from strata.operators.keys import dense_key
 from strata.operators.scd import capture_changes, merge_changes
 from strata.operators.validity import derive_validity
@@ -31,12 +32,22 @@ def test_silver_customers_independent_of_partitioning(spark, data_root):
     assert sorted(map(tuple, one), key=str) == sorted(map(tuple, many), key=str)
 
 
-def test_each_raw_product_key_has_one_open_version(spark, data_root):
+def test_each_product_has_one_open_version(spark, data_root):
     bronze = read_feed(spark, os.path.join(data_root, "odd"), "crm_prd_info")
-    dated = derive_validity(bronze, "prd_key", "prd_start_dt", "end", [F.col("prd_id")])
-    per_key = dated.groupBy("prd_key").agg(F.count_if(F.col("end").isNull()).alias("open"))
+    dated = derive_validity(bronze, match_key("prd_key"), "prd_start_dt", "end", [F.col("prd_id")])
+    per_key = dated.groupBy(match_key("prd_key")).agg(F.count_if(F.col("end").isNull()).alias("open"))
     assert per_key.where(F.col("open") != 1).count() == 0
-    assert per_key.count() == bronze.select("prd_key").distinct().count()
+
+
+def test_spellings_of_a_product_key_share_one_history(spark):
+    # Made-up versions whose keys differ in case and trailing spaces, and two without a key.
+    rows = [(1, "CA-TN-AB1", "2020-01-01"), (2, "ca-tn-ab1 ", "2021-01-01"), (3, "CA-TN-AB1  ", "2022-01-01"),
+            (4, " CA-TN-AB1", "2020-05-01"), (5, None, "2020-01-01"), (6, None, "2020-03-01")]
+    bronze = spark.createDataFrame(rows, "prd_id long, prd_key string, start string").selectExpr(
+        "prd_id", "prd_key", "'x' AS prd_nm", "1 AS prd_cost", "'M' AS prd_line",
+        "CAST(start AS TIMESTAMP_NTZ) AS prd_start_dt", "CAST(NULL AS TIMESTAMP_NTZ) AS prd_end_dt")
+    ends = {r.prd_id: str(r.prd_end_dt) for r in silver.cleanse_products(bronze).collect()}
+    assert ends == {1: "2020-12-31", 2: "2021-12-31", 3: "None", 4: "None", 5: "2020-02-29", 6: "None"}
 
 
 def test_captured_changes_merge_into_new_snapshot(spark, data_root):
