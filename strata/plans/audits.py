@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import DEFAULT_AS_OF
-from strata.functions import match_key
+from strata.functions import NOT_AVAILABLE, match_key, month_start, parse_yyyymmdd, repair_amount
 from strata.operators.joins import salted_left_join
-from strata.functions import NOT_AVAILABLE
 from strata.plans import gold, silver
 from strata.sources.schemas import BRONZE_SCHEMAS, FEEDS, TEXT_LIMIT
 from strata.sources.tables import read_feed
@@ -34,6 +33,38 @@ def conflicting_erp_rows(spark: SparkSession, source: str) -> DataFrame:
     return both.where(F.col("row_count") > 1)
 
 
+def reconcile_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue of each order month from the raw feed to the gold fact, and what changes it on the way.
+
+    ``source_revenue + repair_effect + fanout_effect = gold_revenue``. The fan-out effect is revenue counted again
+    because a line matches several dimension rows. Two more columns say how much revenue comes from repeated lines
+    (all but one of each set of equal raw lines) and from fact rows without a customer or product.
+    """
+    bronze = read_feed(spark, source, "crm_sales_details")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    copies = bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn(
+        "repaired", repair_amount("sls_sales", "sls_quantity", "sls_price"))
+    feed = copies.groupBy(month_start(parse_yyyymmdd("sls_order_dt")).alias("month")).agg(
+        total(F.col("copies") * F.col("sls_sales")).alias("source_revenue"),
+        total(F.col("copies") * F.col("repaired")).alias("silver_revenue"),
+        total((F.col("copies") - 1) * F.col("repaired")).alias("repeated_revenue"))
+
+    known = F.lit(True).alias("known")
+    star = gold.Star(gold.customer_dimension_rows(spark, source).select("customer_id", known),
+                     gold.product_dimension_rows(spark, source).select("product_number", known),
+                     silver.silver_sales(spark, source))
+    lines = star.line_totals(month_start("sls_order_dt").alias("month"), customer_cols=["known"], product_cols=["known"])
+    matched = F.col("c_known").isNotNull() & F.col("p_known").isNotNull()
+    fact = lines.groupBy("month").agg(total("revenue").alias("gold_revenue"),
+                                      total(F.when(~matched, F.col("revenue"))).alias("unmatched_revenue"))
+    # Both sides have one row a month, and every month of one is in the other.
+    both = feed.join(fact.withColumnRenamed("month", "_month"), F.col("month").eqNullSafe(F.col("_month")))
+    return both.select(
+        "month", "source_revenue", (F.col("silver_revenue") - F.col("source_revenue")).alias("repair_effect"),
+        (F.col("gold_revenue") - F.col("silver_revenue")).alias("fanout_effect"), "gold_revenue", "repeated_revenue",
+        "unmatched_revenue")
+
+
 def unmatched_categories(spark: SparkSession, source: str) -> DataFrame:
     """Category ids derived from product keys with no lookup row, and how many product rows use each."""
     products = silver.silver_products(spark, source).withColumn("_k", match_key("cat_id"))
@@ -186,3 +217,22 @@ CUSTOMER_PROFILE_COMPLETENESS_SQL = gold.GOLD_CTES + " SELECT attribute, unknown
         f"SELECT '{c}' AS attribute, count(*) FILTER (WHERE {c} IS NULL"
         + ("" if c == "birthday" else f" OR trim({c}) = '' OR {c} = 'n/a'")
         + f") AS unknown_rows, count(*) AS total_rows FROM customer_rows" for c in PROFILED_CUSTOMER_ATTRIBUTES) + ")"
+
+_RAW_COLUMNS = ", ".join(BRONZE_SCHEMAS["crm_sales_details"].fieldNames())
+_RAW_AND_SILVER = silver.SILVER_SALES_SQL.replace(
+    "FROM crm_sales_details",
+    f", sls_sales AS raw_sales, row_number() OVER (PARTITION BY {_RAW_COLUMNS}) AS copy FROM crm_sales_details")
+
+RECONCILE_REVENUE_SQL = gold.GOLD_CTES + f""", feed AS (
+    SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS month, coalesce(sum(raw_sales), 0) AS source,
+           coalesce(sum(sls_sales), 0) AS silver, coalesce(sum(sls_sales) FILTER (copy > 1), 0) AS repeated
+    FROM ({_RAW_AND_SILVER}) GROUP BY 1
+), fact AS (
+    SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS month, coalesce(sum(sls_sales), 0) AS gold,
+           coalesce(sum(sls_sales) FILTER (c_customer_id IS NULL OR p_product_number IS NULL), 0) AS unmatched
+    FROM star_lines GROUP BY 1
+)
+SELECT month, CAST(source AS BIGINT) AS source_revenue, CAST(silver - source AS BIGINT) AS repair_effect,
+       CAST(gold - silver AS BIGINT) AS fanout_effect, CAST(gold AS BIGINT) AS gold_revenue,
+       CAST(repeated AS BIGINT) AS repeated_revenue, CAST(unmatched AS BIGINT) AS unmatched_revenue
+FROM (SELECT feed.*, gold, unmatched FROM feed JOIN fact ON feed.month IS NOT DISTINCT FROM fact.month)"""

@@ -3,9 +3,8 @@
 Dimensions carry dense surrogate keys numbered by :func:`dense_key`, so they
 are materialised (checkpointed) when built; the fact is a lazy join of silver
 sales to both dimensions on natural keys. Reports that only need dimension
-attributes pre-aggregate the sales lines per (customer, product, grain) before
-joining, which shrinks the fact side of both joins from lines to distinct
-combinations and keeps hot customers from skewing the join.
+attributes use :meth:`Star.line_totals`, which sums the sales lines before anything
+is shuffled, so hot customers and products cannot skew a join.
 """
 
 import datetime as _dt
@@ -21,6 +20,7 @@ from strata.operators.joins import hot_keys_of, loose_left_join, salted_left_joi
 from strata.operators.keys import dense_key
 from strata.operators.validity import current_versions
 from strata.plans import silver
+from strata.sources.storage import materialize
 
 DIM_CUSTOMER_COLUMNS = ["customer_key", "customer_id", "customer_number", "firstname", "country",
                         "last_name", "marital_status", "gender", "birthday", "create_date"]
@@ -130,29 +130,52 @@ class Star:
         )
 
     def line_totals(self, *grain: Column, customer_cols=(), product_cols=()) -> DataFrame:
-        """Sales totals per ``grain`` and matched dimension attributes, pre-aggregated.
+        """Sales totals per ``grain`` and matched dimension attributes.
 
-        Lines are first summed per (customer id, product match key, grain) with
-        map-side partial aggregation, then joined to both dimensions. Because sums
-        and counts distribute over the join, the result equals aggregating the
-        fact row by row, including the fan-out of repeated dimension rows.
+        The result equals aggregating the fact row by row, including the fan-out of repeated dimension rows: a
+        dimension is first reduced to its distinct attributes per key and how many rows have them, and totals are
+        multiplied by that number. Where no attribute of a dimension is asked for, only repeated keys are left of it.
+
+        A reduced dimension of at most :data:`SMALL_DIMENSION` rows is sent to the sales lines, which are then summed
+        by its attributes without a shuffle of lines. With a larger one, lines are summed by its key before the join.
         Returns the grain columns, the requested ``c_*``/``p_*`` attributes, and
         ``lines``, ``revenue`` and ``units`` (NULL sums when every value is NULL).
         """
-        pre = self.sales.groupBy(
-            F.col("sls_cust_id").alias("_cust"), match_key("sls_prd_key").alias("_pk"), *grain
-        ).agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("sls_sales").alias("revenue"),
-            F.sum("sls_quantity").alias("units"),
-        )
-        cust = self.dim_customer.select(
-            F.col("customer_id").alias("_cid"), *[F.col(c).alias("c_" + c) for c in customer_cols])
-        prod = self.dim_product.select(
-            match_key("product_number").alias("_ppk"), *[F.col(c).alias("p_" + c) for c in product_cols])
-        rows = pre.join(cust, F.col("_cust") == F.col("_cid"), "left")
-        rows = rows.join(prod, F.col("_pk") == F.col("_ppk"), "left")
-        return rows.drop("_cid", "_ppk")
+        rows = self.sales.select(F.col("sls_cust_id").alias("_c"), match_key("sls_prd_key").alias("_p"), *grain,
+                                 F.lit(1).cast("long").alias("lines"), F.col("sls_sales").cast("long").alias("revenue"),
+                                 F.col("sls_quantity").cast("long").alias("units"))
+        groups = rows.columns[2:-3]
+        large = []
+        for key, dimension, own_key, wanted in (("_p", self.dim_product, match_key("product_number"), product_cols),
+                                                ("_c", self.dim_customer, F.col("customer_id"), customer_cols)):
+            names = [f"{key[1]}_{c}" for c in wanted]
+            reduced = dimension.where(own_key.isNotNull()).groupBy(
+                own_key.alias(key), *[F.col(c).alias(name) for c, name in zip(wanted, names)]).agg(F.count(F.lit(1)).alias("_n"))
+            small = False
+            if dimension is self.dim_product or not wanted:  # customers with attributes are too many to try
+                reduced = materialize(reduced if wanted else reduced.where("_n > 1"), "reduced_dimension")
+                small = reduced.count() <= SMALL_DIMENSION
+            if small:
+                rows = _weighted(rows.join(F.broadcast(reduced), key, "left")).drop(key)
+                groups += names
+            else:
+                large.append((key, reduced, names))
+        rows = rows.groupBy(*[key for key, _, _ in large], *groups).agg(*[F.sum(c).alias(c) for c in TOTALS])
+        for key, reduced, names in large:
+            rows = _weighted(rows.join(reduced, key, "left")).drop(key)
+            groups += names
+        return rows.select(*groups, *TOTALS)
+
+
+#: Rows of a reduced dimension (a key, a few attributes and a count) that are sent to all tasks, at most.
+SMALL_DIMENSION = 500_000
+TOTALS = ("lines", "revenue", "units")
+
+
+def _weighted(rows: DataFrame) -> DataFrame:
+    """Totals times the dimension rows that match, if any do."""
+    n = F.coalesce("_n", F.lit(1))
+    return rows.withColumns({c: F.col(c) * n for c in TOTALS}).drop("_n")
 
 
 def build_star(customers: DataFrame, products: DataFrame, sales: DataFrame, demographics: DataFrame,
