@@ -10,8 +10,11 @@ A notice is cut into windows of four shingles, or two or one if it is shorter th
 the text has the notice whole, it has these windows too, and equal windows share every band. If the text has
 four fifths of the notice's shingles, then runs of them are whole, and the windows in such a run are
 found in the same way; :func:`collision_probability` gives the chance for the others.
+
+SPDX tags (``SPDX-License-Identifier: MIT``) are shorter than a shingle and exact by nature, so they are read as they are.
 """
 
+import json
 import re
 from collections.abc import Callable, Sequence
 
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.expressions import let
-from strata.llm.licence_texts import NOTICES
+from strata.llm.licence_texts import NOTICES, RULED_OUT_BY
 
 SHINGLE = 5
 #: Shingles in a window, by the least number of shingles that a notice has.
@@ -35,9 +38,13 @@ def collision_probability(similarity: float, bands: int = BANDS) -> float:
     return 1 - (1 - similarity) ** bands
 
 
+def _spelled(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+
+
 def _words(text: Column) -> Column:
     # Letters and digits only, so that quotes, brackets and line breaks in a notice don't matter.
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(_spelled(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def _runs(items: Column, kind: str, join: Callable[[Column, Column], Column]) -> Column:
@@ -102,14 +109,29 @@ def naming_pattern(notice: str) -> str:
 
 
 def notice_index(spark: SparkSession, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
-    """``licence``, ``notice``, its ``naming`` pattern, its distinct ``shingles`` and the ``bands`` of its windows."""
-    held = spark.createDataFrame([(n, licence, text, naming_pattern(text)) for n, (licence, text) in enumerate(notices)],
-                                 "notice int, licence string, text string, naming string")
+    """``licence``, ``notice``, its ``naming`` pattern, its distinct ``shingles`` and the ``bands`` of its windows.
+
+    ``ruled_out_by`` is a pattern that a text of this licence doesn't match, or null.
+    """
+    held = spark.createDataFrame(
+        [(n, licence, text, naming_pattern(text), RULED_OUT_BY.get(licence)) for n, (licence, text) in enumerate(notices)],
+        "notice int, licence string, text string, naming string, ruled_out_by string")
     hashed = held.withColumn("words", _words(F.col("text"))).withColumn("hashes", _shingle_hashes(F.col("words")))
     bands = F.array().cast("array<bigint>")
     for least, width in WINDOWS.items():
         bands = F.when(F.size("hashes") >= least, _bands(F.col("hashes"), width)).otherwise(bands)
-    return hashed.select("notice", "licence", "naming", _shingles(F.col("words")).alias("shingles"), bands.alias("bands"))
+    return hashed.select("notice", "licence", "naming", "ruled_out_by", _shingles(F.col("words")).alias("shingles"),
+                         bands.alias("bands"))
+
+
+def tagged_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key`` and ``licence`` for each identifier in an SPDX tag; "or later" and "only" are left out."""
+    tags = F.regexp_extract_all(F.col(text), F.lit(r"SPDX-License-Identifier:[ \t]*([\w.+() -]+)"), F.lit(1))
+    names = F.flatten(F.transform(tags, lambda t: F.split(t, r"[() ]+| (?:OR|AND|WITH) ")))
+    listed = docs.filter(F.contains(F.col(text), F.lit("SPDX-License-Identifier:"))).select(
+        F.col(key).alias("key"), F.explode(F.array_distinct(names)).alias("name"))
+    licence = F.regexp_replace("name", r"(-only|-or-later|\+|\.)$", "")
+    return listed.filter(~F.col("name").isin("", "OR", "AND", "WITH")).select(F.col("key").alias(key), licence.alias("licence"))
 
 
 def find_licences(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, key: str = "doc_id",
@@ -117,29 +139,34 @@ def find_licences(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     """``key``, ``licence`` and ``containment`` for each licence that a document states.
 
     ``containment`` is the part of the notice's distinct shingles that the text holds, for the notice that
-    it holds best. Words in double brackets in a notice must be in the text exactly. Texts of under five words (null and empty ones too) state nothing, and neither do
-    notices as short. Rows that repeat a document each count.
+    it holds best, and 1 for an SPDX tag. Words in double brackets in a notice must be in the text exactly. Texts of
+    under five words (null and empty ones too) state nothing but tags, and neither do notices as short. Rows with the
+    same key, null included, count as one document.
     """
     index = notice_index(docs.sparkSession, notices)
-    bands = index.select(F.explode("bands").alias("band")).distinct().limit(MOST_WINDOWS + 1)
-    known = [row["band"] for row in bands.collect()]
-    if len(known) > MOST_WINDOWS:
+    owners = index.select("notice", F.explode("bands").alias("band")).groupBy("band").agg(
+        F.sort_array(F.collect_set("notice")).alias("notices")).limit(MOST_WINDOWS + 1).collect()
+    if len(owners) > MOST_WINDOWS:
         raise ValueError(f"the notices have more than {MOST_WINDOWS} windows")
-    lookup = F.lit(known) if known else F.array().cast("array<bigint>")
+    bands = F.from_json(F.lit(json.dumps([r["band"] for r in owners])), "array<bigint>")
+    notices_of = F.from_json(F.lit(json.dumps([r["notices"] for r in owners])), "array<array<int>>")
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     hashed = rows.withColumn("hashes", _shingle_hashes(_words(F.col("text"))))
 
     def retrieved(shingles: Column) -> Column:
-        return F.array_distinct(F.flatten(F.array(
-            *[F.array_intersect(_bands(shingles, width), lookup) for width in WINDOWS.values()])))
+        return F.array_intersect(F.concat(*[_bands(shingles, width) for width in WINDOWS.values()]), bands)
 
     hits = hashed.withColumn("hits", let(F.col("hashes"), retrieved)).filter(F.size("hits") > 0)
-    candidates = hits.select("key", "hits", "text", _shingles(_words(F.col("text"))).alias("found"))
+    likely = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.get(notices_of, F.array_position(bands, h).cast("int") - 1))))
+    candidates = hits.select("key", _spelled(F.col("text")).alias("text"), _shingles(_words(F.col("text"))).alias("found"),
+                             F.explode(likely).alias("notice"))
     held = F.size(F.array_intersect("shingles", "found")) / F.size("shingles")
-    named = F.regexp_like(F.lower("text"), F.col("naming"))
-    verified = candidates.join(F.broadcast(index), F.arrays_overlap("hits", "bands")) \
+    named = F.regexp_like("text", F.col("naming")) & ~F.coalesce(F.regexp_like("text", F.col("ruled_out_by")), F.lit(False))
+    verified = candidates.join(F.broadcast(index.drop("bands")), "notice") \
         .filter((held >= containment) & named).select("key", "licence", held.alias("containment"))
-    return verified.groupBy(F.col("key").alias(key), "licence").agg(F.max("containment").alias("containment"))
+    tagged = tagged_licences(docs, key, text).select(F.col(key).alias("key"), "licence", F.lit(1.0).alias("containment"))
+    return verified.unionByName(tagged).groupBy(F.col("key").alias(key), "licence").agg(
+        F.max("containment").alias("containment"))
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -218,6 +218,46 @@ def test_similar_notices_are_told_apart(spark):
     assert [(text, found[i]) for i, (text, _) in enumerate(texts)] == texts
 
 
+def test_reworded_notices_are_found(spark):
+    # Made-up notices in other words than the scan's own; the last ones state no licence.
+    texts = {
+        "// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+        "/* SPDX-License-Identifier: (BSD-3-Clause) */ int x;": "BSD-3-Clause",
+        "Licensed under the Apache License 2.0.": "Apache-2.0", "Licensed under the MIT licence.": "MIT",
+        "This project is released under the BSD 3-Clause License.": "BSD-3-Clause",
+        "All code here is made available under the MIT License, see LICENSE for details.": "MIT",
+        "You may use it: it's distributed under the terms of the GNU General Public License v3.": "GPL-3.0",
+        "The crate is dual work, but published under the Mozilla Public License 2.0 since May.": "MPL-2.0",
+        "Photos are licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "(c) 2020 A. Person. Released under the ISC license": "ISC",
+        "This text is available under CC BY-SA 4.0 unless stated otherwise": "CC-BY-SA-4.0",
+        "The library is covered by the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "Source code licensed under the\n * Apache License,\n * Version 2.0": "Apache-2.0",
+        "is free software licensed under the GNU GPL v2, without any warranty": "GPL-2.0",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. keep this notice": "BSD-2-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 3. Neither the name of the University nor the names of its contributors may be used "
+        "to endorse or promote products derived from this software without specific prior written permission.": "BSD-3-Clause",
+        "Permission is granted, free of charge, to all who obtain it, under the MIT terms": "MIT",
+        "We offer this program subject to the conditions in the GNU Affero General Public License version 3": "AGPL-3.0",
+        "It may be shared under the terms of the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "Everything in this folder is released under the Unlicense into the public domain": "Unlicense",
+        "The data set is provided under the CC0 1.0 Universal dedication": "CC0-1.0",
+        "You need a driving licence, and a hunting license is sold under the counter": None,
+        "The MIT campus was released under the new plan; no license applies to the terms of the deal": None, None: None,
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: [] for i in range(len(texts))}
+    for r in licence_scan.find_licences(docs).collect():
+        found[r.doc_id].append(r.licence)
+    stated = [(found[i], licence) for i, licence in enumerate(texts.values())]
+    assert all(not got for got, licence in stated if licence is None)
+    assert all(set(got) <= {licence} for got, licence in stated)
+    right = sum(got == [licence] for got, licence in stated if licence)
+    assert right >= 0.9 * sum(licence is not None for _, licence in stated), stated
+
+
 def test_layouts_give_the_same_turns(spark):
     want = [(1, 0, "user", "hi: #1 </turn>"), (1, 1, "assistant", "\\### ok")]
     turns = "array<struct<role string, content string>>"
