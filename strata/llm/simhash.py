@@ -8,8 +8,8 @@ Equal fingerprints are merged first, so a group of copies of any size is one ent
 dealt to shards by parts of the fingerprint: two that differ in at most ``radius`` bits agree in all
 but ``radius`` of its parts, so they meet in a shard. Each shard searches a BK-tree, whose children
 are keyed by their distance to the parent; the triangle inequality leaves only the edges within the
-radius to follow. Shards travel by a shuffle, not a broadcast, because their number grows with the
-corpus.
+radius to follow. Large shards are split. Shards travel by a shuffle, not a broadcast, because their
+number grows with the corpus.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -26,6 +26,8 @@ from strata.llm.exact_keys import packed, travel_type, unpacked
 from strata.sources.storage import materialize
 
 SEED = 42
+#: Members of a shard beyond which it is split.
+LARGE_SHARD = 20_000
 _WORDS_AT_ONCE = 1 << 16
 
 
@@ -96,17 +98,42 @@ class BKTree:
         return found
 
 
-def _shards(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """Fingerprints by shard: all that agree in two of ``radius + 2`` parts of the 64 bits."""
-    parts = radius + 2
-    edges = [64 * i // parts for i in range(parts + 1)]
-    masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
-    pairs = [np.uint64(a | b).view(np.int64).item() for a, b in combinations(masks, 2)]
-    keys = F.array(*[F.struct(F.lit(n).alias("parts"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits"))
+def _agreements(bits: int, radius: int) -> list[int]:
+    """Cut the set ``bits`` into ``radius + 2`` parts and return every pair of parts.
+
+    Values that differ in at most ``radius`` of these bits are equal in one of the pairs at least.
+    """
+    places = [i for i in range(64) if bits >> i & 1]
+    edges = [len(places) * i // (radius + 2) for i in range(radius + 3)]
+    parts = [sum(1 << i for i in places[low:high]) for low, high in zip(edges, edges[1:])]
+    return [a | b for a, b in combinations(parts, 2)]
+
+
+def _signed(bits: int) -> Column:
+    return F.lit(np.uint64(bits).view(np.int64).item())
+
+
+def _shards(fingerprints: DataFrame, radius: int, most: int) -> DataFrame:
+    """``members`` of each shard: all fingerprints that agree in two of ``radius + 2`` parts of the 64 bits.
+
+    A shard of more than ``most`` members is dealt again by the bits in which its members may still differ. For a
+    radius of 2, all members then agree in 48 bits, so there are at most 2**16 of them, however large the corpus.
+    """
+    every = (1 << 64) - 1
+    pairs = _agreements(every, radius)
+    keys = F.array(*[F.struct(F.lit(n).alias("pair"), F.col("fingerprint").bitwiseAND(_signed(mask)).alias("bits"))
                      for n, mask in enumerate(pairs)])
-    return (fingerprints.select("fingerprint", F.explode(keys).alias("shard"))
-            .groupBy("shard").agg(F.collect_list("fingerprint").alias("members"))
-            .filter(F.size("members") > 1))
+    dealt = fingerprints.select("fingerprint", F.explode(keys).alias("shard"))
+    large = materialize(dealt.groupBy("shard").count().where(F.col("count") > most).select("shard"), "large_shards")
+    again = F.lit(None).cast("struct<mask: bigint, bits: bigint>").alias("part")
+    rest = dealt.select("fingerprint", "shard", again)
+    if not large.isEmpty():
+        masks = F.array(*[F.array(*map(_signed, _agreements(every & ~mask, radius))) for mask in pairs])
+        split = dealt.join(large, "shard", "left_semi").withColumn("mask", F.explode(F.get(masks, F.col("shard.pair"))))
+        part = F.struct("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits")).alias("part")
+        rest = dealt.join(large, "shard", "left_anti").select("fingerprint", "shard", again).unionByName(
+            split.select("fingerprint", "shard", part))
+    return rest.groupBy("shard", "part").agg(F.collect_list("fingerprint").alias("members")).filter(F.size("members") > 1)
 
 
 def _links(members: np.ndarray, radius: int) -> list[tuple[int, int]]:
@@ -129,14 +156,14 @@ def _links(members: np.ndarray, radius: int) -> list[tuple[int, int]]:
     return links
 
 
-def near_fingerprints(fingerprints: DataFrame, radius: int) -> DataFrame:
+def near_fingerprints(fingerprints: DataFrame, radius: int, most: int = LARGE_SHARD) -> DataFrame:
     """Links ``(a, b)`` that connect distinct ``fingerprint`` values as all pairs within ``radius`` would."""
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             links = [link for members in batch["members"] for link in _links(members, radius)]
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return _shards(fingerprints, radius).select("members").mapInPandas(search, "a long, b long")
+    return _shards(fingerprints, radius, most).select("members").mapInPandas(search, "a long, b long")
 
 
 def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,

@@ -153,6 +153,33 @@ def test_tree_finds_all_within_the_radius():
         assert sorted(tree.within(value, 2)) == sorted(v for v in values if (v ^ value).bit_count() <= 2)
 
 
+def test_crowded_shards_are_split_without_losing_a_link(spark):
+    rnd = random.Random(8)
+    # Made-up fingerprints that all agree in half of their bits, and a few others.
+    values = {rnd.getrandbits(63) & 0xFFFF_0000_FFFF for _ in range(10)} | {
+        0x0123_4567 << 32 | rnd.getrandbits(32) & 0xF00F_0F0F for _ in range(600)}
+    values = sorted(values)
+    table = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+
+    def groups(links):
+        group = {v: v for v in values}
+
+        def root(v):
+            while group[v] != v:
+                v = group[v]
+            return v
+
+        for a, b in links:
+            group[max(root(a), root(b))] = min(root(a), root(b))
+        return [root(v) for v in values]
+
+    want = groups([(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 2])
+    for most in (50, 10 ** 6):
+        assert groups(tuple(r) for r in simhash.near_fingerprints(table, 2, most).collect()) == want
+    assert simhash._shards(table, 2, 50).agg(F.max(F.size("members"))).first()[0] < 600
+    assert 10 < len(set(want)) < len(values)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(99, 99)], "a long, b long"))
     got = {r.node: r.component for r in connected_components(links).collect()}
