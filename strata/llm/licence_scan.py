@@ -154,16 +154,17 @@ def find_licences(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     hashed = rows.withColumn("hashes", _shingle_hashes(_words(F.col("text"))))
 
     def retrieved(shingles: Column) -> Column:
-        return F.array_intersect(F.concat(*[_bands(shingles, width) for width in WINDOWS.values()]), bands)
-
-    hits = hashed.withColumn("hits", let(F.col("hashes"), retrieved)).filter(F.size("hits") > 0)
-    likely = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.get(notices_of, F.array_position(bands, h).cast("int") - 1))))
-    candidates = hits.select("key", _spelled(F.col("text")).alias("text"), _shingles(_words(F.col("text"))).alias("found"),
-                             F.explode(likely).alias("notice"))
-    held = F.size(F.array_intersect("shingles", "found")) / F.size("shingles")
-    named = F.regexp_like("text", F.col("naming")) & ~F.coalesce(F.regexp_like("text", F.col("ruled_out_by")), F.lit(False))
-    verified = candidates.join(F.broadcast(index.drop("bands")), "notice") \
-        .filter((held >= containment) & named).select("key", "licence", held.alias("containment"))
+        hits = F.array_intersect(F.concat(*[_bands(shingles, width) for width in WINDOWS.values()]), bands)
+        owners_of = lambda band: F.get(notices_of, F.array_position(bands, band).cast("int") - 1)
+        return F.array_distinct(F.flatten(F.transform(hits, owners_of)))
+
+    # From a plain explode, Spark would infer a filter that looks up every window a second time.
+    candidates = hashed.select("key", "text", F.explode_outer(let(F.col("hashes"), retrieved)).alias("notice"))
+    spelled = _spelled(F.col("text"))
+    named = F.regexp_like(spelled, F.col("naming")) & ~F.coalesce(F.regexp_like(spelled, F.col("ruled_out_by")), F.lit(False))
+    held = F.size(F.array_intersect("shingles", _shingles(_words(F.col("text"))))) / F.size("shingles")
+    verified = candidates.join(F.broadcast(index.drop("bands")), "notice").filter(named) \
+        .select("key", "licence", held.alias("containment")).filter(F.col("containment") >= containment)
     tagged = tagged_licences(docs, key, text).select(F.col(key).alias("key"), "licence", F.lit(1.0).alias("containment"))
     return verified.unionByName(tagged).groupBy(F.col("key").alias(key), "licence").agg(
         F.max("containment").alias("containment"))
