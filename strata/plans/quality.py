@@ -121,7 +121,7 @@ def fact_reference_violations(star: gold.Star) -> DataFrame:
 def fact_reference_count(star: gold.Star) -> DataFrame:
     """The number of keyed fact rows with a missing customer or product key.
 
-    Counted from lines pre-aggregated per (customer, product): keys come from the
+    Counted from summed lines (see :meth:`strata.plans.gold.Star.line_totals`): keys come from the
     dimensions themselves, so a row violates exactly when a key is NULL, and the
     join fan-out is carried by the summed line counts.
     """

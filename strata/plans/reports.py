@@ -1,7 +1,7 @@
 """Analytics over the star schema: customer, product and trend reports.
 
 Reports that read dimension attributes start from :meth:`Star.line_totals`,
-which pre-aggregates sales lines before joining the dimensions. Global
+which sums sales lines by these attributes before any shuffle. Global
 orderings (ranks over all customers) use :func:`prefix_sum` instead of an
 unpartitioned window; windows without a partition appear only over tables
 bounded by the calendar (one row per month or year).
