@@ -190,7 +190,8 @@ def test_top_k_is_exact(spark):
     rnd = np.random.default_rng(5)
     rows = [(i, [float(x) for x in rnd.normal(size=8) * (1 + i % 3)]) for i in range(400)]
     rows += [(400 + i, rows[0][1]) for i in range(30)]  # ties
-    odd = [(900, None), (901, [1.0, None] + [0.0] * 6), (902, [float("nan")] * 8), (903, [float("inf")] * 8), (904, [])]
+    odd = [(900, None), (901, [1.0, None] + [0.0] * 6), (902, [float("nan")] * 8), (903, [float("inf")] * 8), (904, []),
+           (None, rows[0][1])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     got = sorted(tuple(r) for r in top_k.top_k(table, table.filter("vec_id % 20 = 0"), k=5).collect())
     x = np.floor(64 * np.array([r[1] for r in rows])).astype(int)
@@ -202,6 +203,22 @@ def test_top_k_is_exact(spark):
     assert top_k.top_k(table.filter("vec_id >= 900"), table).count() == 0
 
 
+def test_top_k_is_exact_around_a_crowded_pivot(spark):
+    rnd = np.random.default_rng(9)
+    x = rnd.normal(size=(1500, 6)) * 3
+    x[:900] = x[0] + rnd.normal(size=(900, 6)) * 0.05  # most vectors lie close together, many of them equal
+    x[300:500] = x[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    whole = np.floor(64 * x).astype(int)
+    want = []
+    for q in range(0, len(x), 3):
+        scores = whole @ whole[q]
+        best = [i for i in np.lexsort((np.arange(len(x)), -scores)) if i != q][:4]
+        want += [(q, n + 1, i, scores[i]) for n, i in enumerate(best)]
+    for block in (5, 2048):  # many shelves and parties, or one annulus for each pivot
+        assert sorted(map(tuple, top_k.top_k(table, table.filter("vec_id % 3 = 0"), k=4, block=block).collect())) == want
+
+
 def test_mix_meets_its_weights(spark):
     rows = [(i, "w " * 10, "big" if i % 10 else "small") for i in range(2000)] + [(5000, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
