@@ -36,14 +36,18 @@ def assign_shards(rows: DataFrame, key: str, weights: Sequence[float], shard: st
                   slot: str = "slot") -> DataFrame:
     """Add each row's ``shard`` and its ``slot``: 0, 1, ... within the shard, by key.
 
-    Rows that repeat a key share its shard and get slots of their own. The numbering runs on
+    Rows that repeat a key share its shard and get slots of their own. Columns of ``rows`` that are named like the two
+    new ones give way to them; name the new ones otherwise to keep both. The numbering runs on
     ranges of (shard, key), so a shard of any size is spread over many tasks.
     """
-    placed = rows.withColumn(shard, best_shard(F.col(key), weights))
-    numbered = dense_key(placed, [F.col(shard), F.col(key)], "_row", start=0)
-    first = numbered.groupBy(shard).agg(F.min("_row").alias("_first"))  # one row per shard
-    return (numbered.join(F.broadcast(first), shard)
-            .select(*rows.columns, shard, (F.col("_row") - F.col("_first")).alias(slot)))
+    placed = rows.select(F.struct(*rows.columns).alias("record"), F.col(key).alias("key"),
+                         best_shard(F.col(key), weights).alias("shard"))
+    numbered = dense_key(placed, [F.col("shard"), F.col("key")], "row", start=0)
+    first = numbered.groupBy("shard").agg(F.min("row").alias("first"))  # one row per shard
+    kept = [c for c in rows.columns if c.lower() not in (shard.lower(), slot.lower())]
+    return numbered.join(F.broadcast(first), "shard").select(
+        *(F.col("record")[c].alias(c) for c in kept), F.col("shard").alias(shard),
+        (F.col("row") - F.col("first")).alias(slot))
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
