@@ -17,6 +17,7 @@ from strata.functions import match_key, month_index, month_start
 from strata.operators.keys import prefix_sum
 from strata.operators.quantiles import approx_quantiles, exact_quantiles, iqr_outliers
 from strata.plans import gold, silver
+from strata.sources.storage import materialize
 
 #: Months covered by the sales trend fit: January 2019 through December 2024.
 TREND_START = _dt.date(2019, 1, 1)
@@ -40,6 +41,16 @@ def product_revenue(dim_product: DataFrame, sales: DataFrame) -> DataFrame:
     return prod.join(per_key, "_pk").drop("_pk")
 
 
+def _of_known_customers(per_customer: DataFrame, spark: SparkSession, source: str) -> DataFrame:
+    """The rows of customers known to the CRM, of a table with one row per ``customer_id``.
+
+    An inner join, because Spark moves a semi join below the aggregation before it. There it would sort every sales
+    line by customer, with all lines of a wholesale customer in one task.
+    """
+    known = silver.silver_customers(spark, source).select(F.col("cst_id").alias("customer_id"))  # each id once
+    return per_customer.join(known, "customer_id")
+
+
 def agg_customers(spark: SparkSession, source: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per known customer with sales: orders, revenue, units, first and last order, days since the last."""
     sales = silver.silver_sales(spark, source)
@@ -367,11 +378,10 @@ def customer_segments_learned(spark: SparkSession, source: str, segments: int =
     """Behaviour segments learned from recency, frequency and spend of CRM customers.
 
     Only customers known to the CRM are segmented. Spark ML trains the model
-    with distributed passes over the customer table.
+    with distributed passes over the customer table, which is stored first so that no pass sums sales lines again.
     """
-    rfm = rfm_table(silver.silver_sales(spark, source), as_of)
-    known = silver.silver_customers(spark, source).select(F.col("cst_id").alias("customer_id"))
-    return segment_customers(rfm.join(known, "customer_id", "left_semi"), segments, seed)
+    rfm = _of_known_customers(rfm_table(silver.silver_sales(spark, source), as_of), spark, source)
+    return segment_customers(materialize(rfm, "customer_behaviour"), segments, seed)
 
 
 def product_cost_changes(spark: SparkSession, source: str) -> DataFrame:

@@ -40,3 +40,9 @@ def test_customer_dedup_limits_rows_before_the_shuffle(spark, small):
     from strata.plans import silver
     plan = silver.silver_customers(spark, small)._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_segments_are_learned_from_stored_customer_sums(spark, small):
+    from strata.plans import reports
+    plan = reports.customer_segments_learned(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate " not in plan and "sls_sales" not in plan, plan
