@@ -61,8 +61,7 @@ def agg_customers(spark: SparkSession, source: str, as_of: _dt.date = DEFAULT_AS
         F.min("sls_order_dt").alias("first_order"),
         F.max("sls_order_dt").alias("last_order"),
     )
-    known = silver.silver_customers(spark, source).select(F.col("cst_id").alias("customer_id"))
-    return per_customer.join(known, "customer_id", "left_semi").withColumn(
+    return _of_known_customers(per_customer, spark, source).withColumn(
         "days_since_last", F.datediff(F.lit(as_of), F.col("last_order")))
 
 

@@ -42,6 +42,12 @@ def test_customer_dedup_limits_rows_before_the_shuffle(spark, small):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_customer_summary_sums_sales_before_joining_customers(spark, small):
+    from strata.plans import reports
+    plan = reports.agg_customers(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join ") < plan.index("Aggregate "), plan  # the join stands above all sums
+
+
 def test_segments_are_learned_from_stored_customer_sums(spark, small):
     from strata.plans import reports
     plan = reports.customer_segments_learned(spark, small)._jdf.queryExecution().optimizedPlan().toString()
