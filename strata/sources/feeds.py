@@ -46,17 +46,21 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     within its split plus the line counts of the file's earlier splits, found
     from a table of one row per split. Split boundaries and record order are
     deterministic, so recomputation after a lost task reproduces the numbers.
-    Columns: ``file``, ``line_index``, ``value``.
+    ``data_line`` counts on through a feed of several part files, in the order of their names: from 1, without
+    the header line that each of them has. Columns: ``file``, ``line_index``, ``data_line``, ``value``.
     """
     raw = spark.read.text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_rid"))
     splits = raw.groupBy("file", "_start").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    files = Window.orderBy("file")  # one row per split
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    joined = raw.join(F.broadcast(splits.select("file", "_start", "_first", "_offset")), ["file", "_start"])
+    before = F.sum("_n").over(files) - F.sum("_n").over(Window.partitionBy("file")) - F.dense_rank().over(files) + 1
+    splits = splits.select("file", "_start", "_first", "_offset", before.alias("_before"))
+    joined = raw.join(F.broadcast(splits), ["file", "_start"])
     index = F.col("_offset") + F.col("_rid") - F.col("_first")
-    return joined.select("file", index.alias("line_index"), "value")
+    return joined.select("file", index.alias("line_index"), (F.col("_before") + index).alias("data_line"), "value")
 
 
 def _parsed(text: Column, kind: T.DataType) -> Column:
@@ -73,7 +77,7 @@ def ingest_csv_tolerant(spark: SparkSession, path: str, schema: T.StructType) ->
 
     A data line is malformed when its field count differs from the schema or a
     non-empty integer or date field does not parse. Returns ``(rows, rejects)``; rejects
-    have ``line_number`` (1-based after the header), ``raw_line`` and ``reason``.
+    have ``line_number`` (1-based without headers, through all part files), ``raw_line`` and ``reason``.
     """
     lines = numbered_lines(spark, path).where(F.col("line_index") > 0)
     n = len(schema.fields)
@@ -90,7 +94,7 @@ def ingest_csv_tolerant(spark: SparkSession, path: str, schema: T.StructType) ->
             problems.append(F.when((v != "") & _parsed(v, f.dataType).isNull(), F.lit(f"{f.name} is not a date")))
     checked = lines.withColumn("reason", F.concat_ws("; ", *problems))
     rejects = checked.where(F.col("reason") != "").select(
-        F.col("line_index").cast("long").alias("line_number"), F.col("value").alias("raw_line"), "reason")
+        F.col("data_line").cast("long").alias("line_number"), F.col("value").alias("raw_line"), "reason")
     good = checked.where(F.col("reason") == "")
     typed = []
     for i, f in enumerate(schema.fields):

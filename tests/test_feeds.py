@@ -75,3 +75,12 @@ def test_sales_repairs_match_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "a int, q int, p int")
     got = [tuple(r) for r in df.select(repair_amount("a", "q", "p"), repair_price("a", "q", "p")).collect()]
     assert got == [_expected_repair(*r) for r in rows]
+
+
+def test_rejects_of_a_feed_in_parts_are_numbered_through(spark, tmp_path):
+    # Made-up feed lines for the test; lines 2, 3 and 5 are deliberately malformed.
+    for part, lines in enumerate([["CS-1,DE", "CS-2"], ["CS-3"], ["CS-4,US", "CS-5,US,", "CS-6,"]]):
+        (tmp_path / f"part-{part:05d}.txt").write_text("\n".join(["cid,cntry", *lines]) + "\n")
+    rows, rejects = ingest_csv_tolerant(spark, str(tmp_path), BRONZE_SCHEMAS["erp_loc_a101"])
+    assert sorted((r.line_number, r.raw_line) for r in rejects.collect()) == [(2, "CS-2"), (3, "CS-3"), (5, "CS-5,US,")]
+    assert sorted(r.cid for r in rows.collect()) == ["CS-1", "CS-4", "CS-6"]
