@@ -88,8 +88,8 @@ class Star:
     dim_product: DataFrame
     sales: DataFrame
 
-    def lines(self) -> DataFrame:
-        """Every sales line joined to every matching customer and product row.
+    def lines(self, some: DataFrame | None = None) -> DataFrame:
+        """Every sales line, or only ``some`` of them, joined to every matching customer and product row.
 
         Columns: the silver line, plus ``c_*`` and ``p_*`` dimension columns that
         are NULL when nothing matched.
@@ -98,7 +98,7 @@ class Star:
         prod = self.dim_product.select([F.col(c).alias("p_" + c) for c in self.dim_product.columns])
         # A wholesale customer or a best-seller may hold a large part of all lines, so hot keys are salted.
         hot = hot_keys_of(self.sales, {"customer": F.col("sls_cust_id"), "product": match_key("sls_prd_key")})
-        rows = salted_left_join(self.sales, cust, "sls_cust_id", "c_customer_id", hot["customer"])
+        rows = salted_left_join(self.sales if some is None else some, cust, "sls_cust_id", "c_customer_id", hot["customer"])
         return salted_loose_left_join(rows, prod, "sls_prd_key", "p_product_number", hot["product"])
 
     def fact_sales(self) -> DataFrame:
@@ -115,9 +115,9 @@ class Star:
             F.col("sls_price").alias("price"),
         )
 
-    def fact_sales_keyed(self) -> DataFrame:
-        """Order-line fact carrying the dimensions' surrogate keys."""
-        return self.lines().select(
+    def fact_sales_keyed(self, some: DataFrame | None = None) -> DataFrame:
+        """Order-line fact carrying the dimensions' surrogate keys, of all sales lines or ``some`` of them."""
+        return self.lines(some).select(
             F.col("sls_ord_num").alias("order_number"),
             F.col("p_product_key").alias("product_key"),
             F.col("c_customer_key").alias("customer_key"),

@@ -8,12 +8,14 @@ fused into a single aggregation per table, so each table is scanned once for the
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import DEFAULT_AS_OF
+from strata.functions import match_key
 from strata.operators import quality as q
 from strata.plans import gold, silver
+from strata.sources.storage import materialize
 from strata.sources.tables import read_feed
 
 #: Oldest plausible birth date.
@@ -112,9 +114,24 @@ def check_product_key_unique(spark: SparkSession, source: str) -> DataFrame:
     return q.check_unique(gold.dim_product(spark, source), "product_key")
 
 
+def _unmatched(keys: DataFrame, dimension: DataFrame, key: Column, flag: str) -> DataFrame:
+    """The distinct ``keys`` (one column) that no row of ``dimension`` has, with a true column ``flag``."""
+    name = keys.columns[0]
+    missing = keys.where(F.col(name).isNotNull()).distinct().join(dimension.select(key.alias(name)), name, "left_anti")
+    return materialize(missing.withColumn(flag, F.lit(True)), "unmatched_keys")
+
+
 def fact_reference_violations(star: gold.Star) -> DataFrame:
-    """Fact rows without a customer or product key; the keys come from the dimensions, so any other one exists there."""
-    return star.fact_sales_keyed().where(F.col("customer_key").isNull() | F.col("product_key").isNull()).select(
+    """Fact rows without a customer or product key; the keys come from the dimensions, so any other one exists there.
+
+    Only sales lines with an unmatched key become fact rows. These keys are few, so sound lines needn't be shuffled.
+    """
+    sales = star.sales.withColumns({"_c": F.col("sls_cust_id"), "_p": match_key("sls_prd_key")})
+    customers = _unmatched(sales.select("_c"), star.dim_customer, F.col("customer_id"), "_no_customer")
+    products = _unmatched(sales.select("_p"), star.dim_product, match_key("product_number"), "_no_product")
+    lines = sales.join(customers, "_c", "left").join(products, "_p", "left").where(
+        "_c IS NULL OR _p IS NULL OR _no_customer OR _no_product").select(*star.sales.columns)
+    return star.fact_sales_keyed(lines).where(F.col("customer_key").isNull() | F.col("product_key").isNull()).select(
         "order_number", "customer_key", "product_key", "sales_amount")
 
 

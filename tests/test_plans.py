@@ -52,3 +52,18 @@ def test_segments_are_learned_from_stored_customer_sums(spark, small):
     from strata.plans import reports
     plan = reports.customer_segments_learned(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate " not in plan and "sls_sales" not in plan, plan
+
+
+def test_reference_check_joins_only_lines_with_unmatched_keys(spark):
+    from strata.plans import gold, quality
+    customers = spark.createDataFrame([(1, 7)], "customer_key long, customer_id long")
+    products = spark.createDataFrame([(1, "AB-1")], "product_key long, product_number string")
+    sales = spark.createDataFrame(
+        [("sound", "ab-1 ", 7)] * 2000 + [("customer", "AB-1", 8), ("product", "AB-2", 7), ("both", None, None)],
+        "sls_ord_num string, sls_prd_key string, sls_cust_id long").selectExpr(
+        "*", *[f"DATE '2024-01-01' AS sls_{day}_dt" for day in ("order", "ship", "due")],
+        *[f"1 AS sls_{amount}" for amount in ("sales", "quantity", "price")])
+    found = quality.fact_reference_violations(gold.Star(customers, products, sales))
+    assert sorted(tuple(r)[:3] for r in found.collect()) == sorted(
+        [("customer", None, 1), ("product", 1, None), ("both", None, None)], key=lambda r: r[0])
+    assert [path for path in found.inputFiles() if "unmatched_keys" in path]  # they are looked up before the join
