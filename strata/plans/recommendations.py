@@ -12,7 +12,7 @@ most sold products: the free places between those that the customer's own produc
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import match_key
@@ -23,6 +23,9 @@ from strata.sources.storage import materialize
 #: Lines of average customers that are added to each customer's own.
 PRIOR_LINES = 5.0
 
+#: Products (names, places and shares) that are sent to all tasks, at most. With more of them, customers' rows are sent to theirs.
+LARGEST_SENT_CATALOGUE = 1_000_000
+
 
 def _most_sold(history: DataFrame) -> DataFrame:
     """Products by lines sold: their place and share of lines, among all and in their category. Places start from 1."""
@@ -60,22 +63,28 @@ def recommend(lines: DataFrame, products: DataFrame, cutoff: _dt.date, wanted: i
         F.count_if(early).alias("n"), F.max(~early).alias("later")).join(products, "product"), "bought_products")
     history = bought.where("n > 0")
     catalogue = _most_sold(history)
-    owned = history.join(catalogue.select("product", "place", "category_place"), "product")
-
-    of_all = _free_places(owned, ["customer_id"], "place", wanted).join(catalogue, "place")
-    of_own = _free_places(owned, ["customer_id", "category"], "category_place", wanted).withColumnRenamed("category", "_c").join(
-        catalogue, ["category_place"]).where(F.col("category").eqNullSafe(F.col("_c")))
-    columns = ["customer_id", "product", "category", "share", "share_in_category"]
-    candidates = of_all.select(columns).unionByName(of_own.select(columns)).distinct()
-
-    habits = history.groupBy("customer_id", F.col("category").alias("_c")).agg(F.sum("n").alias("own"))
-    totals = history.groupBy("customer_id").agg(F.sum("n").alias("all_own"))
-    same = (F.col("c.customer_id") == F.col("h.customer_id")) & F.col("category").eqNullSafe(F.col("_c"))
-    known = candidates.alias("c").join(habits.alias("h"), same, "left").select("c.*", F.coalesce("own", F.lit(0)).alias("own"))
-    chance = (F.col("own") * F.col("share_in_category") + PRIOR_LINES * F.col("share")) / (F.col("all_own") + PRIOR_LINES)
-    scored = known.join(totals, "customer_id").withColumn("score", chance)
-    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product")
-    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= wanted)
+    if catalogue.count() <= LARGEST_SENT_CATALOGUE:
+        catalogue = F.broadcast(catalogue)
+    # All that follows looks at one customer at a time, so rows move between tasks only here.
+    by_customer, by_habit = Window.partitionBy("customer_id"), Window.partitionBy("customer_id", "category")
+    owned = history.join(catalogue.select("product", "place", "category_place"), "product").select(
+        "customer_id", "category", "place", "category_place", "n").repartition("customer_id").withColumns({
+            "all_own": F.sum("n").over(by_customer), "own": F.sum("n").over(by_habit)})
+
+    def best_of(places: DataFrame, own: Column) -> DataFrame:
+        chance = (own * F.col("share_in_category") + PRIOR_LINES * F.col("share")) / (F.col("all_own") + PRIOR_LINES)
+        order = by_customer.orderBy(F.desc("score"), "product")
+        return places.withColumn("score", chance).withColumn("rank", F.row_number().over(order)).where(
+            F.col("rank") <= wanted).select("customer_id", "product", "score")
+
+    # A product of a category that the customer buys from is also among the best of that category, with its full score.
+    of_all = best_of(_free_places(owned, ["customer_id", "all_own"], "place", wanted).join(catalogue, "place"), F.lit(0))
+    own_places = _free_places(owned, ["customer_id", "all_own", "category", "own"], "category_place", wanted)
+    of_own = best_of(own_places.withColumnRenamed("category", "_c").join(
+        catalogue, "category_place").where(F.col("category").eqNullSafe(F.col("_c"))), F.col("own"))
+    scored = of_all.unionByName(of_own).groupBy("customer_id", "product").agg(F.max("score").alias("score"))
+    best = scored.withColumn("rank", F.row_number().over(by_customer.orderBy(F.desc("score"), "product"))).where(
+        F.col("rank") <= wanted)
     later = bought.where("later AND n = 0").select("customer_id", "product", F.lit(True).alias("later"))
     return best.join(later, ["customer_id", "product"], "left").select(
         "customer_id", "rank", F.col("product").alias("product_number"), "score",

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from strata.plans import recommendations
 from tests.test_queries_sql import CASES
 
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -67,3 +68,17 @@ def test_reference_check_joins_only_lines_with_unmatched_keys(spark):
     assert sorted(tuple(r)[:3] for r in found.collect()) == sorted(
         [("customer", None, 1), ("product", 1, None), ("both", None, None)], key=lambda r: r[0])
     assert [path for path in found.inputFiles() if "unmatched_keys" in path]  # they are looked up before the join
+
+
+def _exchange_keys(spark, query, folder):
+    """Keys that rows are dealt by, where only tables that are marked for it are sent to all tasks."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = query(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return re.findall(r"Exchange hashpartitioning\(([a-z_]+)#", plan)
+
+
+def test_recommended_products_are_looked_up_without_moving_candidates(spark, small):
+    assert not {"place", "category_place"} & set(_exchange_keys(spark, recommendations.recommend_products, small))
