@@ -318,33 +318,45 @@ def product_pairs(spark: SparkSession, source: str, min_orders: int = 10,
                   chunk_products: int = PAIR_CHUNK_PRODUCTS) -> DataFrame:
     """Pairs of products bought in at least ``min_orders`` common orders.
 
-    Baskets are distinct (order, product) pairs. A pair can only reach the
-    threshold when both products do, so products below it are pruned first
-    (exactly, as in Apriori). Pairs are then formed per order by a self-join;
-    an order with more than ``chunk_products`` products is split into chunks by
-    a hash of the product, and each pair of chunks becomes its own join key, so
-    a very wide order is spread over many tasks while every pair is formed once.
+    Baskets are distinct (order, product) pairs. Each product is paired with those
+    before it in its order, which takes one exchange of sales lines. Orders with
+    more than ``chunk_products`` lines are found first and paired by
+    :func:`_pairs_in_chunks`, so that a very wide order is spread over many tasks.
+    """
+    lines = silver.silver_sales(spark, source).select(
+        F.col("sls_ord_num").alias("order"), match_key("sls_prd_key").alias("product")).dropna()
+    wide = materialize(lines.groupBy("order").agg(F.count(F.lit(1)).alias("_lines")).where(
+        F.col("_lines") > chunk_products).select("order"), "wide_orders")
+    n_wide = wide.count()
+    if n_wide <= gold.SMALL_DIMENSION:
+        wide = F.broadcast(wide)
+    others = lines.join(wide, "order", "left_anti") if n_wide else lines
+    before = Window.partitionBy("order").orderBy("product").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = others.repartition("order").dropDuplicates(["order", "product"]).withColumn(
+        "_before", F.collect_list("product").over(before)).select(
+            F.explode("_before").alias("product_a"), F.col("product").alias("product_b"))
+    if n_wide:
+        baskets = lines.join(wide, "order", "left_semi").dropDuplicates(["order", "product"])
+        pairs = pairs.unionByName(_pairs_in_chunks(baskets, chunk_products))
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).where(
+        F.col("orders") >= min_orders)
+
+
+def _pairs_in_chunks(baskets: DataFrame, chunk_products: int) -> DataFrame:
+    """Pairs of products of each order, once an order.
+
+    An order's products are dealt to chunks by a hash, and each pair of chunks becomes its own join key.
     """
-    s = silver.silver_sales(spark, source)
-    # One shuffle by order: deduplication and order widths then need no further exchange.
-    baskets = (s.where(F.col("sls_prd_key").isNotNull())
-               .select(F.col("sls_ord_num").alias("order"), match_key("sls_prd_key").alias("product"))
-               .repartition("order").dropDuplicates(["order", "product"]))
-    frequent = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("_orders")).where(
-        F.col("_orders") >= min_orders).select("product")
-    kept = baskets.join(frequent, "product", "left_semi")
     width = F.count(F.lit(1)).over(Window.partitionBy("order"))
-    chunks = F.greatest(F.lit(1), F.ceil(width / chunk_products)).cast("int")
-    chunked = kept.select("order", "product", chunks.alias("_chunks")).withColumn(
+    chunks = F.ceil(width / chunk_products).cast("int")
+    chunked = baskets.select("order", "product", chunks.alias("_chunks")).withColumn(
         "_chunk", F.pmod(F.xxhash64("product"), F.col("_chunks")).cast("int"))
     every_chunk = F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))
     a = chunked.select("order", F.col("product").alias("product_a"), F.col("_chunk").alias("_ca"),
                        every_chunk.alias("_cb"))
     b = chunked.select("order", F.col("product").alias("product_b"), every_chunk.alias("_ca"),
                        F.col("_chunk").alias("_cb"))
-    pairs = a.join(b, ["order", "_ca", "_cb"]).where(F.col("product_a") < F.col("product_b"))
-    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).where(
-        F.col("orders") >= min_orders)
+    return a.join(b, ["order", "_ca", "_cb"]).where(F.col("product_a") < F.col("product_b")).select("product_a", "product_b")
 
 
 def segment_model(rfm: DataFrame, segments: int = 4, seed: int = 7):

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from strata.plans import recommendations
+from strata.plans import recommendations, reports
 from tests.test_queries_sql import CASES
 
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -80,5 +80,9 @@ def _exchange_keys(spark, query, folder):
     return re.findall(r"Exchange hashpartitioning\(([a-z_]+)#", plan)
 
 
+def test_product_pairs_move_sales_lines_once(spark, small):
+    assert _exchange_keys(spark, reports.product_pairs, small).count("order") == 1
+
+
 def test_recommended_products_are_looked_up_without_moving_candidates(spark, small):
     assert not {"place", "category_place"} & set(_exchange_keys(spark, recommendations.recommend_products, small))
