@@ -142,8 +142,11 @@ def fact_reference_count(star: gold.Star) -> DataFrame:
     dimensions themselves, so a row violates exactly when a key is NULL, and the
     join fan-out is carried by the summed line counts.
     """
-    totals = star.line_totals(customer_cols=["customer_key"], product_cols=["product_key"])
-    missing = F.col("c_customer_key").isNull() | F.col("p_product_key").isNull()
+    # Only whether a key is there matters. Sums for every customer and product would be almost as many as the lines.
+    keyed = gold.Star(star.dim_customer.select("customer_id", F.col("customer_key").isNotNull().alias("keyed")),
+                      star.dim_product.select("product_number", F.col("product_key").isNotNull().alias("keyed")), star.sales)
+    totals = keyed.line_totals(customer_cols=["keyed"], product_cols=["keyed"])
+    missing = ~(F.coalesce("c_keyed", F.lit(False)) & F.coalesce("p_keyed", F.lit(False)))
     return totals.agg(F.coalesce(F.sum(F.when(missing, F.col("lines"))), F.lit(0)).alias("violations")).select(
         F.lit("check_fact_references").alias("check_name"), "violations")
 

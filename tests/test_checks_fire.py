@@ -5,7 +5,7 @@ import os
 import pytest
 
 from strata.operators import quality as q
-from strata.plans import quality
+from strata.plans import gold, quality
 from strata.sources.tables import read_feed
 
 FIRING_ON_IRREGULAR_DATA = [
@@ -38,3 +38,22 @@ def test_report_statuses(spark, odd):
     assert all(rows[n].status == "info" for n in quality.LISTINGS)
     assert all(rows[n].status == "fail" for n in FIRING_ON_IRREGULAR_DATA)
     assert rows["check_customer_key_unique"].status == "pass"
+
+
+def test_reference_count_sums_lines_of_a_customer_over_products(spark, monkeypatch):
+    customers = spark.createDataFrame([(1, 10), (2, 11), (3, 11)], "customer_key long, customer_id long")
+    products = spark.range(40).selectExpr("id AS product_key", "concat('p', id) AS product_number")
+    sales = spark.range(100).selectExpr("IF(id < 90, 10 + id % 2, 99) AS sls_cust_id", "concat('P', id % 50) AS sls_prd_key",
+                                        "1 AS sls_sales", "1 AS sls_quantity")
+    summed = []
+    line_totals = gold.Star.line_totals
+
+    def watched(*args, **options):
+        summed.append(line_totals(*args, **options))
+        return summed[-1]
+
+    monkeypatch.setattr(gold.Star, "line_totals", watched)
+    found = quality.fact_reference_count(gold.Star(customers, products, sales)).first()["violations"]
+    # Ten lines have an unknown customer. Ten others have an unknown product; five of them match two customer rows.
+    assert found == 10 + 5 + 5 * 2
+    assert summed[0].count() <= 8  # known and unknown products of four customer rows
