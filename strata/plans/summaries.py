@@ -17,6 +17,8 @@ from strata.sources.warehouse import Warehouse
 LAYER = "summaries"
 #: Sketches of this size place quantiles within about half a percent of all ranks.
 SKETCH_SIZE = 400
+#: Groups that the lines without an order number are spread over, so that they don't all meet in one task.
+UNNUMBERED_GROUPS = 1_000
 SUMMARY_COLUMNS = ["summary", "entity", "lines", "orders", "units", "revenue", "first_order", "last_order"]
 
 
@@ -38,11 +40,14 @@ def apply_batch(warehouse: Warehouse, lines: DataFrame, batch: str) -> int:
 
     The shares of the batch and the new summaries are committed together.
     """
-    orders = lines.select(F.explode(_entities()).alias("e"), "sls_ord_num", "sls_quantity", "sls_sales", "sls_order_dt") \
-        .groupBy("e.summary", "e.entity", "sls_ord_num").agg(
-            F.count(F.lit(1)).alias("lines"), F.sum("sls_quantity").alias("units"), F.sum("sls_sales").alias("revenue"),
-            F.min("sls_order_dt").alias("first_order"), F.max("sls_order_dt").alias("last_order")) \
-        .withColumn("orders", F.when(F.col("sls_ord_num").isNotNull(), 1).otherwise(0).cast("long"))
+    columns = ["sls_ord_num", "sls_cust_id", "sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales"]
+    group = F.when(F.col("sls_ord_num").isNull(), F.pmod(F.xxhash64(*columns), F.lit(UNNUMBERED_GROUPS)))
+    # The lines of an order meet in one task before they are repeated for each entity, so they are shuffled only once.
+    by_order = lines.select(*columns, group.alias("_group")).repartition("sls_ord_num", "_group")
+    orders = by_order.select("*", F.explode(_entities()).alias("e")).groupBy("e.summary", "e.entity", "sls_ord_num", "_group").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sls_quantity").alias("units"), F.sum("sls_sales").alias("revenue"),
+        F.min("sls_order_dt").alias("first_order"), F.max("sls_order_dt").alias("last_order")) \
+        .withColumn("orders", F.when(F.col("sls_ord_num").isNotNull(), 1).otherwise(0).cast("long")).drop("_group")
     amounts = lines.where(F.col("sls_sales").isNotNull()).groupBy(match_key("sls_prd_key").alias("product")).agg(
         F.kll_sketch_agg_bigint(F.col("sls_sales").cast("long"), SKETCH_SIZE).alias("sketch"))
     with warehouse.transaction(f"summaries of batch {batch}"):

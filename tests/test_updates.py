@@ -233,3 +233,23 @@ def test_merged_sketches_place_quartiles_closely(spark, warehouse):
         summaries.apply_batch(warehouse, sales.where(f"sls_cust_id % 3 = {batch}"), str(batch))
     quartiles = summaries.product_quartiles(warehouse).first()
     assert abs(quartiles.q1 / 60_000 - 0.25) < 0.01 and abs(quartiles.q3 / 60_000 - 0.75) < 0.01
+
+
+def test_lines_meet_by_order_before_they_are_repeated_for_each_entity(spark, warehouse, monkeypatch):
+    from strata.plans import summaries
+    plans = {}
+    publish = warehouse.publish
+
+    def watched(df, layer, name, **options):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return publish(df, layer, name, **options)
+
+    monkeypatch.setattr(warehouse, "publish", watched)
+    lines = spark.range(100).selectExpr(
+        "IF(id < 50, NULL, CAST(id % 7 AS STRING)) AS sls_ord_num", "'p' AS sls_prd_key", "id % 3 AS sls_cust_id",
+        "DATE '2024-01-01' AS sls_order_dt", "1 AS sls_sales", "1 AS sls_quantity")
+    summaries.apply_batch(warehouse, lines, "1")
+    shares = plans["order_shares"]
+    assert shares.count("Exchange") == 1 and shares.index("Generate") < shares.index("Exchange")  # the scan comes last
+    product = summaries.sales_totals(warehouse).where("summary = 'product'").first()
+    assert (product.lines, product.orders, product.units) == (100, 7, 100)
